@@ -164,3 +164,11 @@ def facility_block_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def facilities_outside_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
     return facilities_outside_blocks(tables.facilities(spark, folder), tables.census_blocks(spark, folder))
+
+
+def canada_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Canadian school blocks; stops when no facility survives cleaning or no block matches."""
+    fac = tables.facilities(spark, folder)
+    cleaning.require_rows(clean_facilities(fac), "no facility survives cleaning")
+    out = canada_school_blocks(fac, tables.census_blocks(spark, folder))
+    return cleaning.require_rows(out, "no Canadian block holds a facility")

@@ -18,6 +18,7 @@ central meridian is wrapped to [-180, 180) before projecting.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -52,6 +53,12 @@ def wrap_degrees(d) -> Column:
     return F.pmod(d + 180.0, F.lit(360.0)) - 180.0
 
 
+# A projection is a list of stages. A stage maps the fields of one vertex struct to the
+# fields of the next, so every intermediate (a latitude, a radius) is computed once and then
+# read by name: written as one nested expression, each reuse would copy its whole subtree.
+Stage = Callable[[Column], dict]
+
+
 @dataclass(frozen=True)
 class Albers:
     """Albers equal-area conic on an ellipsoid (Snyder 14-3 to 14-12 and 14-18 to 14-21)."""
@@ -91,39 +98,62 @@ class Albers:
         qp = (1 - e2) * (1 / (1 - e2) - (1 / (2 * e)) * math.log((1 - e) / (1 + e)))
         object.__setattr__(self, "_qp", qp)
 
-    def forward(self, lon, lat):
+    def forward(self) -> list[Stage]:
         e, e2, n = self._e, self._e2, self._n
-        s = F.sin(F.radians(lat))
-        q = (1 - e2) * (s / (1 - e2 * s * s) - (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
-        rho = self.a * F.sqrt(self._c - n * q) / n
-        theta = n * F.radians(wrap_degrees(lon - self.lon0))
-        return self.x0 + rho * F.sin(theta), self.y0 + self._rho0 - rho * F.cos(theta)
 
-    def inverse(self, x, y):
-        e2, n = self._e2, self._n
-        dx = x - self.x0
-        dy = self._rho0 - (y - self.y0)
-        rho = F.sqrt(dx * dx + dy * dy)
-        theta = F.atan2(dx, dy) if n > 0 else F.atan2(-dx, -dy)
-        q = (self._c - (rho * n / self.a) * (rho * n / self.a)) / n
-        beta = F.asin(F.least(F.greatest(q / self._qp, _lit(-1.0)), _lit(1.0)))
-        e4, e6 = e2 * e2, e2 * e2 * e2
-        phi = (
-            beta
-            + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * beta)
-            + (23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * beta)
-            + (761 * e6 / 45360) * F.sin(6 * beta)
-        )
-        # Two Newton steps on Snyder 3-16 refine the series start to full double precision.
-        e = self._e
-        for _ in range(2):
-            s = F.sin(phi)
-            w = 1 - e2 * s * s
-            phi = phi + (w * w) / (2 * F.cos(phi)) * (
-                q / (1 - e2) - s / w + (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s))
+        def sines(v):
+            return {"s": F.sin(F.radians(v["y"])), "dl": wrap_degrees(v["x"] - self.lon0)}
+
+        def radius(v):
+            s = v["s"]
+            q = (1 - e2) * (s / (1 - e2 * s * s) - (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
+            return {"rho": self.a * F.sqrt(self._c - n * q) / n, "theta": n * F.radians(v["dl"])}
+
+        def plane(v):
+            rho, theta = v["rho"], v["theta"]
+            return {"x": self.x0 + rho * F.sin(theta), "y": self.y0 + self._rho0 - rho * F.cos(theta)}
+
+        return [sines, radius, plane]
+
+    def inverse(self) -> list[Stage]:
+        e, e2, n = self._e, self._e2, self._n
+
+        def polar(v):
+            dx = v["x"] - self.x0
+            dy = self._rho0 - (v["y"] - self.y0)
+            theta = F.atan2(dx, dy) if n > 0 else F.atan2(-dx, -dy)
+            return {"rho": F.sqrt(dx * dx + dy * dy), "theta": theta}
+
+        def authalic(v):
+            k = v["rho"] * n / self.a
+            q = (self._c - k * k) / n
+            return {"q": q, "beta": F.asin(F.least(F.greatest(q / self._qp, _lit(-1.0)), _lit(1.0))), "theta": v["theta"]}
+
+        def series(v):
+            beta = v["beta"]
+            e4, e6 = e2 * e2, e2 * e2 * e2
+            phi = (
+                beta
+                + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * beta)
+                + (23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * beta)
+                + (761 * e6 / 45360) * F.sin(6 * beta)
             )
-        lon = wrap_degrees(F.degrees(theta / n) + self.lon0)
-        return lon, F.degrees(phi)
+            return {"phi": phi, "q": v["q"], "theta": v["theta"]}
+
+        def sine(v):
+            return {"phi": v["phi"], "s": F.sin(v["phi"]), "q": v["q"], "theta": v["theta"]}
+
+        def newton(v):
+            # One Newton step on Snyder 3-16, refining the series start to double precision.
+            phi, s, q = v["phi"], v["s"], v["q"]
+            w = 1 - e2 * s * s
+            step = (w * w) / (2 * F.cos(phi)) * (q / (1 - e2) - s / w + (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
+            return {"phi": phi + step, "q": q, "theta": v["theta"]}
+
+        def degrees(v):
+            return {"x": wrap_degrees(F.degrees(v["theta"] / n) + self.lon0), "y": F.degrees(v["phi"])}
+
+        return [polar, authalic, series, sine, newton, sine, newton, degrees]
 
 
 @dataclass(frozen=True)
@@ -164,50 +194,83 @@ class LambertConformal:
         object.__setattr__(self, "_f", big_f)
         object.__setattr__(self, "_rho0", self.a * big_f * t(p0) ** n)
 
-    def forward(self, lon, lat):
+    def forward(self) -> list[Stage]:
         e, n = self._e, self._n
-        phi = F.radians(lat)
-        s = F.sin(phi)
-        t = F.tan(math.pi / 4 - phi / 2) / F.pow((1 - e * s) / (1 + e * s), e / 2)
-        rho = self.a * self._f * F.pow(t, n)
-        theta = n * F.radians(wrap_degrees(lon - self.lon0))
-        return self.x0 + rho * F.sin(theta), self.y0 + self._rho0 - rho * F.cos(theta)
-
-    def inverse(self, x, y):
+
+        def sines(v):
+            phi = F.radians(v["y"])
+            return {"phi": phi, "s": F.sin(phi), "dl": wrap_degrees(v["x"] - self.lon0)}
+
+        def radius(v):
+            s = v["s"]
+            t = F.tan(math.pi / 4 - v["phi"] / 2) / F.pow((1 - e * s) / (1 + e * s), e / 2)
+            return {"rho": self.a * self._f * F.pow(t, n), "theta": n * F.radians(v["dl"])}
+
+        def plane(v):
+            rho, theta = v["rho"], v["theta"]
+            return {"x": self.x0 + rho * F.sin(theta), "y": self.y0 + self._rho0 - rho * F.cos(theta)}
+
+        return [sines, radius, plane]
+
+    def inverse(self) -> list[Stage]:
         e2, n = self._e2, self._n
-        dx = x - self.x0
-        dy = self._rho0 - (y - self.y0)
         sign = 1.0 if n > 0 else -1.0
-        rho = sign * F.sqrt(dx * dx + dy * dy)
-        theta = F.atan2(sign * dx, sign * dy)
-        t = F.pow(rho / (self.a * self._f), 1.0 / n)
-        chi = math.pi / 2 - 2 * F.atan(t)
-        e4, e6, e8 = e2 * e2, e2**3, e2**4
-        # Series for latitude from the conformal latitude (Snyder 3-5).
-        phi = (
-            chi
-            + (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(2 * chi)
-            + (7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520) * F.sin(4 * chi)
-            + (7 * e6 / 120 + 81 * e8 / 1120) * F.sin(6 * chi)
-            + (4279 * e8 / 161280) * F.sin(8 * chi)
-        )
-        lon = wrap_degrees(F.degrees(theta / n) + self.lon0)
-        return lon, F.degrees(phi)
+
+        def polar(v):
+            dx = v["x"] - self.x0
+            dy = self._rho0 - (v["y"] - self.y0)
+            return {"rho": sign * F.sqrt(dx * dx + dy * dy), "theta": F.atan2(sign * dx, sign * dy)}
+
+        def conformal(v):
+            t = F.pow(v["rho"] / (self.a * self._f), 1.0 / n)
+            return {"t": t, "chi": math.pi / 2 - 2 * F.atan(t), "theta": v["theta"]}
+
+        def series(v):
+            chi = v["chi"]
+            e4, e6, e8 = e2 * e2, e2**3, e2**4
+            # Series for latitude from the conformal latitude (Snyder 3-5).
+            phi = (
+                chi
+                + (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(2 * chi)
+                + (7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520) * F.sin(4 * chi)
+                + (7 * e6 / 120 + 81 * e8 / 1120) * F.sin(6 * chi)
+                + (4279 * e8 / 161280) * F.sin(8 * chi)
+            )
+            return {"t": v["t"], "phi": phi, "theta": v["theta"]}
+
+        def refine(v):
+            # One fixed-point step of Snyder 7-9, which the series start makes converge at once.
+            es = self._e * F.sin(v["phi"])
+            phi = math.pi / 2 - 2 * F.atan(v["t"] * F.pow((1 - es) / (1 + es), self._e / 2))
+            return {"t": v["t"], "phi": phi, "theta": v["theta"]}
+
+        def degrees(v):
+            return {"x": wrap_degrees(F.degrees(v["theta"] / n) + self.lon0), "y": F.degrees(v["phi"])}
+
+        return [polar, conformal, series, refine, refine, degrees]
 
 
 @dataclass(frozen=True)
 class SphericalMercator:
     radius: float = MERCATOR_RADIUS
 
-    def forward(self, lon, lat):
-        x = self.radius * F.radians(wrap_degrees(lon))
-        y = self.radius * F.log(F.tan(math.pi / 4 + F.radians(lat) / 2))
-        return x, y
+    def forward(self) -> list[Stage]:
+        def plane(v):
+            return {
+                "x": self.radius * F.radians(wrap_degrees(v["x"])),
+                "y": self.radius * F.log(F.tan(math.pi / 4 + F.radians(v["y"]) / 2)),
+            }
+
+        return [plane]
 
-    def inverse(self, x, y):
-        lon = wrap_degrees(F.degrees(x / self.radius))
-        lat = F.degrees(2 * F.atan(F.exp(y / self.radius)) - math.pi / 2)
-        return lon, lat
+    def inverse(self) -> list[Stage]:
+        def degrees(v):
+            return {
+                "x": wrap_degrees(F.degrees(v["x"] / self.radius)),
+                "y": F.degrees(2 * F.atan(F.exp(v["y"] / self.radius)) - math.pi / 2),
+            }
+
+        return [degrees]
 
 
 PROJECTIONS = {
@@ -224,34 +287,62 @@ def _check(srid: int) -> None:
         raise UnsupportedCRS(f"EPSG:{srid} is not supported; supported: {SUPPORTED_SRIDS}")
 
 
-def transform_xy(x, y, source: int, target: int):
-    """Projects coordinate columns between two supported EPSG codes given as literals."""
+def stages(source: int, target: int) -> list[Stage]:
+    """The vertex stages from ``source`` to ``target``; empty when no coordinate moves."""
     _check(source)
     _check(target)
-    x, y = G._c(x), G._c(y)
     if source == target or (source in DEGREE_SRIDS and target in DEGREE_SRIDS):
-        return x, y
+        return []
+    out: list[Stage] = []
     if source not in DEGREE_SRIDS:
-        x, y = PROJECTIONS[source].inverse(x, y)
+        out += PROJECTIONS[source].inverse()
     if target not in DEGREE_SRIDS:
-        x, y = PROJECTIONS[target].forward(x, y)
-    return x, y
+        out += PROJECTIONS[target].forward()
+    return out
+
+
+def apply_stages(ring: Column, steps: list[Stage]) -> Column:
+    """Runs the stages over an array of vertex structs, one ``transform`` per stage."""
+
+    def as_struct(step: Stage):
+        return lambda v: F.struct(*[c.alias(k) for k, c in step(v).items()])
+
+    for step in steps:
+        ring = F.transform(ring, as_struct(step))
+    return ring
+
+
+def transform_point(x, y, source: int, target: int) -> Column:
+    """``struct<x, y>`` of one point projected between two EPSG codes given as literals."""
+    x, y = G._c(x), G._c(y)
+    point = F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"))
+    steps = stages(source, target)
+    if not steps:
+        return point
+    return apply_stages(F.array(point), steps)[0]
+
+
+def transform_xy(x, y, source: int, target: int):
+    """Projects coordinate columns between two supported EPSG codes given as literals."""
+    p = transform_point(x, y, source, target)
+    return p["x"], p["y"]
 
 
 def to_crs(geom, source: int, target: int) -> Column:
     """Reprojects every vertex of a geometry column from ``source`` to ``target``."""
-    _check(source)
-    _check(target)
-    if source == target or (source in DEGREE_SRIDS and target in DEGREE_SRIDS):
+    steps = stages(source, target)
+    if not steps:
         return G._c(geom)
-    return G.map_vertices(geom, lambda x, y: transform_xy(x, y, source, target))
+    g = G._c(geom)
+    parts = F.transform(g["parts"], lambda p: F.transform(p, lambda r: apply_stages(r, steps)))
+    return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), parts.alias("parts")))
 
 
-def ensure_crs(geom, source_srid, target: int) -> Column:
+def ensure_crs(geom, source_srid, target: int, sources=SUPPORTED_SRIDS) -> Column:
     """Reprojects rows whose SRID is held in a column; null for unsupported or null SRIDs."""
     src = G._c(source_srid)
     out = None
-    for srid in SUPPORTED_SRIDS:
+    for srid in sources:
         branch = to_crs(geom, srid, target)
         out = F.when(src == srid, branch) if out is None else out.when(src == srid, branch)
     return out

@@ -44,3 +44,26 @@ def tile_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LEDGER_LINES)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reads ``<folder>/<name>.parquet`` as a stream of its files, with the batch schema.
+
+    A folder of part files streams file by file as files are added to it. A single Parquet
+    file is picked out of its folder by a file-name filter, since a file stream watches a
+    folder.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

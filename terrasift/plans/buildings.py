@@ -309,13 +309,7 @@ def tile_srid_detection(footprints: DataFrame) -> DataFrame:
 
 
 def _blocks(spark: SparkSession, folder: str) -> sb.SchoolBlocks:
-    return sb.prepared_school_blocks(
-        spark,
-        tables.facilities(spark, folder),
-        tables.public_schools(spark, folder),
-        tables.private_schools(spark, folder),
-        tables.census_blocks(spark, folder),
-    )
+    return sb.prepared_job_layer(spark, folder)
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,3 +385,23 @@ def undecodable_footprints_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tile_srid_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     return tile_srid_detection(tables.footprints(spark, folder))
+
+
+def dedupe_footprints(footprints: DataFrame) -> DataFrame:
+    """One row per distinct footprint row, all columns compared (files appended twice)."""
+    return footprints.distinct()
+
+
+def replayed_tiles(footprints: DataFrame) -> DataFrame:
+    """Files with a row occurring more than once: all rows, distinct rows and the repeats."""
+    from terrasift.operators.dedupe import repeated_rows_per
+
+    return repeated_rows_per(footprints, "source_tile")
+
+
+def dedupe_footprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dedupe_footprints(tables.footprints(spark, folder))
+
+
+def replayed_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return replayed_tiles(tables.footprints(spark, folder))

@@ -130,14 +130,23 @@ def _inputs(spark: SparkSession, folder: str):
     )
 
 
+def both_countries(layer: DataFrame) -> DataFrame:
+    return layer.select("region", "geoid", "source_file", "srid", "min_lon", "min_lat", "max_lon", "max_lat")
+
+
+def prepared_job_layer(spark: SparkSession, folder: str) -> SchoolBlocks:
+    return prepared_school_blocks(spark, *_inputs(spark, folder))
+
+
 def school_blocks_both_countries_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = school_blocks_both_countries(*_inputs(spark, folder))
-    counts = out.groupBy("region", "srid").count().collect()
-    if not counts:
-        raise NoRegionLayer("no school-block layer has rows in either country")
-    for r in counts:
-        log.info("school blocks %s: %d rows, EPSG:%d", r["region"], r["count"], r["srid"])
-    return out
+    prepared = prepared_job_layer(spark, folder)
+    if prepared.rows is None:
+        counts = prepared.layer.groupBy("region", "srid").count().collect()
+        if not counts:
+            raise NoRegionLayer("no school-block layer has rows in either country")
+        for r in counts:
+            log.info("school blocks %s: %d rows, EPSG:%d", r["region"], r["count"], r["srid"])
+    return both_countries(prepared.layer)
 
 
 def school_block_area_summary_job(spark: SparkSession, folder: str) -> DataFrame:

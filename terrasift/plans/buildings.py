@@ -405,3 +405,20 @@ def dedupe_footprints_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def replayed_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return replayed_tiles(tables.footprints(spark, folder))
+
+
+# DuckDB SQL over ``footprints`` stating the footprint-only reports, used to check them.
+DEDUPE_FOOTPRINTS_SQL = "SELECT DISTINCT * FROM footprints"
+REPLAYED_TILES_SQL = """
+WITH c AS (
+  SELECT source_tile, count(*) AS copies FROM footprints
+  GROUP BY building_id, source_tile, feature_index, height, srid, geometry, ingested_at
+)
+SELECT source_tile, sum(copies)::BIGINT AS n_rows, count(*) AS n_distinct, (sum(copies) - count(*))::BIGINT AS n_repeated
+FROM c GROUP BY source_tile HAVING max(copies) > 1
+"""
+TILE_SRID_DETECTION_SQL = """
+SELECT source_tile, arg_min(srid, feature_index) FILTER (WHERE srid IS NOT NULL) AS srid,
+  coalesce(arg_min(srid, feature_index) FILTER (WHERE srid IS NOT NULL) IN (4326, 4269, 3857, 5070, 3347), false) AS supported
+FROM footprints GROUP BY source_tile
+"""

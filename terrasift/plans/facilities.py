@@ -172,3 +172,56 @@ def canada_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
     cleaning.require_rows(clean_facilities(fac), "no facility survives cleaning")
     out = canada_school_blocks(fac, tables.census_blocks(spark, folder))
     return cleaning.require_rows(out, "no Canadian block holds a facility")
+
+
+# DuckDB SQL over the ``facilities`` table stating the cleaning reports, used to check them.
+_PARSED_FACILITIES_SQL = """
+WITH t AS (
+  SELECT *,
+    {isced010} AS f010, {isced020} AS f020, {isced1} AS f1, {isced2} AS f2, {isced3} AS f3,
+    {isced4} AS f4, {lat} AS lat, {lon} AS lon
+  FROM facilities
+), p AS (
+  SELECT *, (f4 IS NOT DISTINCT FROM 1.0 AND f010 IS NOT DISTINCT FROM 0.0 AND f020 IS NOT DISTINCT FROM 0.0
+             AND f1 IS NOT DISTINCT FROM 0.0 AND f2 IS NOT DISTINCT FROM 0.0 AND f3 IS NOT DISTINCT FROM 0.0) AS excl
+  FROM t
+)
+"""
+
+
+def _sql_number(col: str) -> str:
+    trimmed = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    pattern = DECIMAL_SQL_PATTERN
+    return f"CASE WHEN regexp_matches({trimmed}, '{pattern}') THEN TRY_CAST({trimmed} AS DOUBLE) END"
+
+
+DECIMAL_SQL_PATTERN = cleaning.DECIMAL_PATTERN
+PARSED_FACILITIES_SQL = _PARSED_FACILITIES_SQL.format(
+    isced010=_sql_number("ISCED010"),
+    isced020=_sql_number("ISCED020"),
+    isced1=_sql_number("ISCED1"),
+    isced2=_sql_number("ISCED2"),
+    isced3=_sql_number("ISCED3"),
+    isced4=_sql_number("ISCED4Plus"),
+    lat=_sql_number("Latitude"),
+    lon=_sql_number("Longitude"),
+)
+CLEANING_FUNNEL_SQL = PARSED_FACILITIES_SQL + """
+SELECT count(*) AS total,
+  count(*) FILTER (WHERE f4 = 1.0) AS post_secondary,
+  count(*) FILTER (WHERE excl) AS exclusive_post_secondary,
+  count(*) FILTER (WHERE NOT excl) AS kept,
+  count(*) FILTER (WHERE NOT excl AND (lat IS NULL OR lon IS NULL)) AS invalid_coordinates,
+  count(*) FILTER (WHERE NOT excl AND lat IS NOT NULL AND lon IS NOT NULL) AS final
+FROM p
+"""
+FACILITY_TYPE_COUNT_SQL = PARSED_FACILITIES_SQL + """
+SELECT count(*) AS n_types FROM (SELECT DISTINCT Facility_Type FROM p WHERE NOT excl)
+"""
+EXCLUSIVE_POST_SECONDARY_SQL = PARSED_FACILITIES_SQL + """
+SELECT "Index", Facility_Name, Facility_Type FROM p WHERE excl
+"""
+INVALID_COORDINATES_SQL = PARSED_FACILITIES_SQL + """
+SELECT "Index", Latitude AS raw_latitude, Longitude AS raw_longitude
+FROM p WHERE NOT excl AND (lat IS NULL OR lon IS NULL)
+"""

@@ -56,3 +56,25 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise EmptyStageError(f"no rows: {what}")
     return df
+
+
+# Names a layer's geometry column may have, in order of preference; compared without case.
+GEOMETRY_NAMES = ["geometry", "geom", "wkb_geometry", "geom_wkb", "shape"]
+
+
+class NoGeometryColumn(ValueError):
+    pass
+
+
+def detect_geometry_column(df: DataFrame) -> str:
+    """The first column, in table order, whose name is a geometry name in any case."""
+    for f in df.schema.fields:
+        if f.name.lower() in GEOMETRY_NAMES:
+            return f.name
+    raise NoGeometryColumn(f"no geometry column among {df.columns}")
+
+
+def normalize_geometry_column(df: DataFrame) -> DataFrame:
+    """Renames the detected geometry column to ``geometry``."""
+    name = detect_geometry_column(df)
+    return df if name == "geometry" else df.withColumnRenamed(name, "geometry")

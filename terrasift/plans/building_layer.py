@@ -61,3 +61,21 @@ def tile_admission_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     listing = tables.stream_table(spark, folder, tables.TILE_LISTING)
     admission.start_admission(listing, f"{root}/admitted", f"{root}/_checkpoints/admission").awaitTermination()
     return admission.read_admitted(spark, f"{root}/admitted")
+
+
+def grow_building_layer(spark: SparkSession, footprints: DataFrame, path: str) -> DataFrame:
+    """Adds every usable file's footprints, in EPSG:4326, to the growing layer at ``path``.
+
+    Each file's rows replace that file's partition, so adding a file again leaves one copy,
+    and the layer is read back with the columns of all its partitions merged.
+    """
+    from terrasift.sources.layer_files import append_layer, read_growing_layer
+
+    rows = B.usable_footprints(footprints)
+    extra = [c for c in footprints.columns if c not in B.FOOTPRINT_ATTRIBUTES and c not in ("geometry", "srid")]
+    append_layer(rows.select(*B.FOOTPRINT_ATTRIBUTES, *extra, B.degrees_wkb().alias("geometry")), path)
+    return read_growing_layer(spark, path)
+
+
+def grow_building_layer_job(spark: SparkSession, folder: str) -> DataFrame:
+    return grow_building_layer(spark, tables.footprints(spark, folder), f"{session.run_folder(spark, 'building-layer')}/buildings")

@@ -48,3 +48,33 @@ def point_box(x: str, y: str):
     return F.struct(
         F.col(x).alias("xmin"), F.col(y).alias("ymin"), F.col(x).alias("xmax"), F.col(y).alias("ymax")
     )
+
+
+def geometry_column_report(named: dict[str, DataFrame]) -> DataFrame:
+    """Per input table: the detected geometry column, its position, and rows with and without a value."""
+    from terrasift.operators.cleaning import detect_geometry_column
+
+    outs = []
+    for table, df in named.items():
+        col = detect_geometry_column(df)
+        outs.append(
+            df.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.col(col)).alias("n_with_geometry")).select(
+                F.lit(table).alias("table"),
+                F.lit(col).alias("geometry_column"),
+                F.lit(df.columns.index(col) + 1).alias("position"),
+                "n_rows",
+                "n_with_geometry",
+            )
+        )
+    out = outs[0]
+    for o in outs[1:]:
+        out = out.unionByName(o)
+    return out
+
+
+def geometry_column_detection_job(spark, folder: str) -> DataFrame:
+    from terrasift.sources import tables
+
+    return geometry_column_report(
+        {t: tables.read_table(spark, folder, t) for t in (tables.FOOTPRINTS, tables.CENSUS_BLOCKS, tables.PUBLIC_SCHOOLS, tables.PRIVATE_SCHOOLS)}
+    )

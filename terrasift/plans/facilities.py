@@ -167,10 +167,25 @@ def facilities_outside_blocks_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def canada_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Canadian school blocks; stops when no facility survives cleaning or no block matches."""
+    """Canadian school blocks, also written as the layer ``census_blocks`` in EPSG:3347.
+
+    Stops when no facility survives cleaning or no block matches; logs the cleaning counts.
+    """
+    import logging
+
+    from terrasift import session
+    from terrasift.sources.layer_files import write_layer
+
     fac = tables.facilities(spark, folder)
-    cleaning.require_rows(clean_facilities(fac), "no facility survives cleaning")
+    counts = cleaning_funnel(fac).first()
+    logging.getLogger(__name__).info("facility cleaning: %s", counts.asDict())
+    if counts["final"] == 0:
+        raise cleaning.EmptyStageError("no rows: no facility survives cleaning")
     out = canada_school_blocks(fac, tables.census_blocks(spark, folder))
+    try:
+        out = write_layer(out, session.run_folder(spark, "canada"), "census_blocks", crs.CANADA_LAMBERT)
+    except session.MissingWorkFolder:
+        pass
     return cleaning.require_rows(out, "no Canadian block holds a facility")
 
 

@@ -183,7 +183,25 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def us_school_layer_job(spark: SparkSession, folder: str) -> DataFrame:
-    return us_school_layer(*_inputs(spark, folder))
+    """The merged school points; also writes the layer ``schools`` (26 attributes, EPSG:5070)
+    and logs the columns one file lacks and the columns with more than one type."""
+    import logging
+
+    from terrasift import session
+    from terrasift.plans.school_layers import merged_schools
+    from terrasift.sources.layer_files import write_layer
+
+    public, private = _inputs(spark, folder)
+    log = logging.getLogger(__name__)
+    presence = school_column_presence(spark, public, private).filter("missing > 0").collect()
+    drift = school_type_drift(spark, public, private).collect()
+    log.info("columns missing from a file: %s", {r["column"]: r["missing_from"] for r in presence})
+    log.info("columns with more than one type: %s", {r["column"]: r["types"] for r in drift})
+    try:
+        write_layer(merged_schools(public, private), session.run_folder(spark, "us"), "schools", crs.CONUS_ALBERS)
+    except session.MissingWorkFolder:
+        pass
+    return us_school_layer(public, private)
 
 
 def school_block_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +209,34 @@ def school_block_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def us_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
-    return us_school_blocks(*_inputs(spark, folder), tables.census_blocks(spark, folder))
+    """US school blocks; also writes the layer ``census_blocks`` projected to EPSG:5070.
+
+    Logs how many rows were removed as duplicate geometries; stops when no block matches.
+    """
+    import logging
+
+    from terrasift import session
+    from terrasift.functions.wkb import to_wkb
+    from terrasift.operators.cleaning import require_rows
+    from terrasift.sources.layer_files import write_layer
+
+    public, private = _inputs(spark, folder)
+    blocks = tables.census_blocks(spark, folder)
+    out = us_school_blocks(public, private, blocks)
+    try:
+        run = session.run_folder(spark, "us")
+    except session.MissingWorkFolder:
+        return require_rows(out, "no US block holds a school")
+    out = session.materialize(out, f"{run}/school_blocks")
+    require_rows(out, "no US block holds a school")
+    qualifying = school_block_matches(public, private, blocks).select("geoid", "source_file").distinct()
+    n_qualifying = blocks.filter(F.col("region") == layers.US).join(qualifying, ["geoid", "source_file"], "left_semi").count()
+    logging.getLogger(__name__).info("duplicate block geometries removed: %d", n_qualifying - out.count())
+    projected = out.withColumn("geometry", to_wkb(crs.to_crs(from_wkb("geometry"), crs.NAD83, crs.CONUS_ALBERS))).withColumn(
+        "srid", F.lit(crs.CONUS_ALBERS)
+    )
+    write_layer(projected, run, "census_blocks", crs.CONUS_ALBERS)
+    return out
 
 
 def dedupe_block_geometries_job(spark: SparkSession, folder: str) -> DataFrame:

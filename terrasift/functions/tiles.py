@@ -70,6 +70,11 @@ def exact_cover(min_lon, min_lat, max_lon, max_lat) -> Column:
     )
 
 
+def tile_key(south, west) -> Column:
+    """One integer per exact tile: ``south * 1000 + west + 500``."""
+    return (_c(south) * 1000 + _c(west) + 500).cast("int")
+
+
 def legacy_filename(tile) -> Column:
     """Server file name of a legacy tile: N45_W075 -> w075_n50_w070_n45.geojson.
 

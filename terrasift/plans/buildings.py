@@ -73,19 +73,31 @@ def usable_footprints(footprints: DataFrame) -> DataFrame:
     )
 
 
-def _per_region(fp: DataFrame, regions: list[str]) -> DataFrame:
-    """One row per (footprint, region): the footprint in the region's system and its box."""
-    options = [
-        F.struct(
-            F.lit(r).alias("region"),
-            crs.ensure_crs("_raw", "_fsrid", layers.REGION_SRID[r]).alias("g"),
+def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] | None = None) -> DataFrame:
+    """One row per (footprint, region): the footprint in the region's system and its box.
+
+    With ``tiles`` (per region, the tile keys its school blocks touch, with a margin), a
+    footprint is kept for a region only when one of the 5-degree tiles its degree box
+    touches is among them, so most footprints go to one country's join instead of both.
+    """
+    from terrasift.functions import tiles as T
+
+    def option(r: str, keep) -> Column:
+        return F.struct(F.lit(r).alias("region"), keep.alias("keep"), crs.ensure_crs("_raw", "_fsrid", layers.REGION_SRID[r]).alias("g"))
+
+    if tiles is None:
+        options = F.array(*[option(r, F.lit(True)) for r in regions])
+    else:
+        cover = F.transform(
+            T.exact_cover(F.col("_dbox.xmin"), F.col("_dbox.ymin"), F.col("_dbox.xmax"), F.col("_dbox.ymax")),
+            lambda t: T.tile_key(t["south"], t["west"]),
         )
-        for r in regions
-    ]
-    exploded = fp.select("*", F.explode(F.array(*options)).alias("_r"))
-    return exploded.select(
-        "*", F.col("_r.region").alias("region"), F.col("_r.g").alias("_fgeom")
-    ).drop("_r").withColumn("_fbox", G.bounds("_fgeom"))
+        fp = fp.withColumn("_dbox", G.bounds(crs.ensure_crs("_raw", "_fsrid", crs.WGS84)))
+        keep = {r: F.coalesce(F.arrays_overlap(cover, F.array(*[F.lit(k) for k in tiles.get(r, [])])), F.lit(False)) for r in regions}
+        options = F.filter(F.array(*[option(r, keep[r]) for r in regions if tiles.get(r)]), lambda o: o["keep"])
+    exploded = fp.select("*", F.explode(options).alias("_r"))
+    out = exploded.select("*", F.col("_r.region").alias("region"), F.col("_r.g").alias("_fgeom")).drop("_r", "_dbox")
+    return out.withColumn("_fbox", G.bounds("_fgeom"))
 
 
 def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks) -> DataFrame:
@@ -98,7 +110,7 @@ def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks) -> DataFra
         "region", "geoid", F.col("source_file").alias("block_source_file"), "_geom", "_gbox"
     )
     regions = sorted(blocks.rows) if blocks.rows else [layers.US, layers.CA]
-    probe = _per_region(usable_footprints(footprints), regions)
+    probe = _per_region(usable_footprints(footprints), regions, blocks.tiles)
     pairs = grid_join(probe, "_fbox", layer, "_gbox", keys=["region"], levels=blocks.levels)
     return pairs.filter(polygons_intersect("_fgeom", "_geom")).drop("_fgeom", "_fbox", "_geom", "_gbox")
 

@@ -73,6 +73,7 @@ class SchoolBlocks:
     layer: DataFrame
     levels: list[int] | None  # grid levels in use, when measured
     rows: dict[str, int] | None  # rows per region, when measured
+    tiles: dict[str, list[int]] | None = None  # per region, tile keys its blocks touch, when measured
 
 
 def prepared_school_blocks(spark: SparkSession, facilities, public, private, blocks, label: str = "school-blocks") -> SchoolBlocks:
@@ -95,7 +96,36 @@ def prepared_school_blocks(spark: SparkSession, facilities, public, private, blo
         log.info("school blocks %s: %d rows, EPSG:%d", r["region"], r["n"], r["srid"])
     levels = sorted({int(v) for r in stats for v in r["levels"]})
     assert len(levels) <= LEVELS
-    return SchoolBlocks(layer, levels, {r["region"]: r["n"] for r in stats})
+    return SchoolBlocks(layer, levels, {r["region"]: r["n"] for r in stats}, region_tiles(layer))
+
+
+def region_tiles(layer: DataFrame) -> dict[str, list[int]]:
+    """Per region, the keys of the 5-degree tiles its blocks' degree boxes touch, with each
+    tile's eight neighbours as a margin for edges that curve between vertices.
+
+    One distinct aggregation over the layer; the result is bounded by the tile grid (at most
+    2,592 tiles per region), so it is small enough to hold on the driver.
+    """
+    from terrasift.functions import tiles as T
+
+    finite = F.col("min_lon").isNotNull() & F.col("min_lat").isNotNull() & F.col("max_lon").isNotNull() & F.col("max_lat").isNotNull()
+    cover = T.exact_cover("min_lon", "min_lat", "max_lon", "max_lat")
+    keys = (
+        layer.filter(finite)
+        .select("region", F.explode(cover).alias("t"))
+        .select("region", T.tile_key("t.south", "t.west").alias("k"))
+        .distinct()
+        .collect()
+    )
+    out: dict[str, set[int]] = {}
+    for r in keys:
+        south, west = divmod(r["k"], 1000)
+        west -= 500
+        for ds in (-5, 0, 5):
+            for dw in (-5, 0, 5):
+                w = (west + dw + 180) % 360 - 180
+                out.setdefault(r["region"], set()).add((south + ds) * 1000 + (w + 500))
+    return {k: sorted(v) for k, v in out.items()}
 
 
 def school_block_area_summary(facilities, public, private, blocks) -> DataFrame:

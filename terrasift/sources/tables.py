@@ -18,16 +18,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partitions a scan over the cluster's cores when it has fewer input partitions.
+
+    Geometry decoding, projection and exact predicates are per-row work that should use every
+    core. A large table already has more input splits than cores and is returned unchanged,
+    so no shuffle is added at scale; a table stored as a few large row groups (one split each)
+    is spread on its row keys, which keeps a hot tile or file spread over many tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def census_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CENSUS_BLOCKS)
+    return spread(read_table(spark, folder, CENSUS_BLOCKS), ["geoid", "source_file"])
 
 
 def public_schools(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PUBLIC_SCHOOLS)
+    return spread(read_table(spark, folder, PUBLIC_SCHOOLS), ["NCESSCH"])
 
 
 def private_schools(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PRIVATE_SCHOOLS)
+    return spread(read_table(spark, folder, PRIVATE_SCHOOLS), ["PPIN"])
 
 
 def facilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +49,7 @@ def facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def footprints(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FOOTPRINTS)
+    return spread(read_table(spark, folder, FOOTPRINTS), ["source_tile", "feature_index"])
 
 
 def tile_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -312,6 +312,7 @@ def apply_stages(ring: Column, steps: list[Stage]) -> Column:
     return ring
 
 
+@G.by_name
 def transform_point(x, y, source: int, target: int) -> Column:
     """``struct<x, y>`` of one point projected between two EPSG codes given as literals."""
     x, y = G._c(x), G._c(y)
@@ -328,6 +329,7 @@ def transform_xy(x, y, source: int, target: int):
     return p["x"], p["y"]
 
 
+@G.by_name
 def to_crs(geom, source: int, target: int) -> Column:
     """Reprojects every vertex of a geometry column from ``source`` to ``target``."""
     steps = stages(source, target)
@@ -338,6 +340,7 @@ def to_crs(geom, source: int, target: int) -> Column:
     return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), parts.alias("parts")))
 
 
+@G.by_name
 def ensure_crs(geom, source_srid, target: int, sources=SUPPORTED_SRIDS) -> Column:
     """Reprojects rows whose SRID is held in a column; null for unsupported or null SRIDs."""
     src = G._c(source_srid)

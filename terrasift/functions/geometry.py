@@ -8,10 +8,34 @@ longitude or easting. Everything here stays inside the JVM.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def by_name(fn):
+    """Reuses the expression a function builds when every argument is a name or a number.
+
+    Large expressions (projections, predicates) take thousands of calls to the JVM to build;
+    a Column is an immutable description, so one built for the same column names is shared.
+    The cache is keyed by the running JVM, so a new Spark context starts afresh.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args):
+        if not all(isinstance(a, (str, int, float, tuple)) for a in args):
+            return fn(*args)
+        key = (id(SparkContext._jvm), args)
+        if key not in cache:
+            cache[key] = fn(*args)
+        return cache[key]
+
+    return wrapper
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -65,6 +89,7 @@ def finite_vertices(geom) -> Column:
     return F.filter(vertices(geom), lambda v: _finite(v["x"]) & _finite(v["y"]))
 
 
+@by_name
 def bounds(geom) -> Column:
     """``struct<xmin, ymin, xmax, ymax>`` over the finite vertices; null when there are none."""
     vs = finite_vertices(geom)

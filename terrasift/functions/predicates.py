@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terrasift.functions.geometry import _c
+from terrasift.functions.geometry import _c, by_name
 
 
 def _orient(ax, ay, bx, by, px, py) -> Column:
@@ -69,6 +69,7 @@ def point_in_part(rings, px, py) -> Column:
     return on_edge | (F.pmod(crossings, F.lit(2)) == 1)
 
 
+@by_name
 def point_in_polygon(geom, px, py) -> Column:
     """True when (px, py) lies inside or on the boundary of any part, and not in a hole."""
     px, py = _c(px), _c(py)
@@ -119,6 +120,7 @@ def _any_vertex_inside(geom_a, geom_b) -> Column:
     )
 
 
+@by_name
 def polygons_intersect(geom_a, geom_b) -> Column:
     """True when two polygonal geometries share at least one point (boundaries count).
 

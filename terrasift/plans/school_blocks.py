@@ -83,12 +83,17 @@ def prepared_school_blocks(spark: SparkSession, facilities, public, private, blo
     and the grid levels in use (at most ``LEVELS`` values), reported to the log. Without a
     work folder the layer stays a lazy plan and every grid level is probed.
     """
-    layer = school_block_layer(facilities, public, private, blocks)
     try:
-        path = session.run_folder(spark, label)
+        folder = session.work_folder(spark)
     except session.MissingWorkFolder:
-        return SchoolBlocks(layer, None, None)
-    layer = session.materialize(layer, path)
+        return SchoolBlocks(school_block_layer(facilities, public, private, blocks), None, None)
+    # The layer depends only on the four input tables: one written for the same input files
+    # is read back instead of being computed again.
+    path = f"{folder}/{label}-{session.input_signature(facilities, public, private, blocks)}"
+    if session.stage_exists(spark, path):
+        layer = spark.read.parquet(path)
+    else:
+        layer = session.materialize(school_block_layer(facilities, public, private, blocks), path)
     stats = layer.groupBy("region", "srid").agg(F.count(F.lit(1)).alias("n"), F.collect_set("level").alias("levels")).collect()
     if not stats:
         raise NoRegionLayer("no school-block layer has rows in either country")

@@ -40,3 +40,30 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def input_signature(*dfs: DataFrame) -> str:
+    """A digest of the files behind the given scans: names, sizes and modification times.
+
+    Two runs over unchanged input files get the same signature, so a stage derived only from
+    them can be written once and read by later jobs.
+    """
+    import hashlib
+
+    spark = dfs[0].sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256()
+    for df in dfs:
+        for f in sorted(df.inputFiles()):
+            p = jvm.org.apache.hadoop.fs.Path(f)
+            st = p.getFileSystem(conf).getFileStatus(p)
+            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+    return h.hexdigest()[:20]
+
+
+def stage_exists(spark: SparkSession, path: str) -> bool:
+    """True when a stage written by ``materialize`` committed completely at ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

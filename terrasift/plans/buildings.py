@@ -61,12 +61,14 @@ def tile_status(footprints: DataFrame) -> DataFrame:
     return per_file.withColumn("error", error)
 
 
-def usable_footprints(footprints: DataFrame) -> DataFrame:
+def usable_footprints(footprints: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Rows of usable files with non-null geometry: attributes, WKB, ``_fsrid`` and ``_raw``.
 
-    The status table has one row per file, so the optimizer broadcasts it once measured.
+    ``status`` is ``tile_status`` of the same rows when it is already known. The status
+    table has one row per file, so the optimizer broadcasts it once measured.
     """
-    ok = tile_status(footprints).filter(F.col("error").isNull()).select("source_tile", F.col("srid").alias("_fsrid"))
+    status = tile_status(footprints) if status is None else status
+    ok = status.filter(F.col("error").isNull()).select("source_tile", F.col("srid").alias("_fsrid"))
     rows = footprints.filter(F.col("geometry").isNotNull()).join(ok, "source_tile")
     return rows.select(*FOOTPRINT_ATTRIBUTES, "geometry", "_fsrid", from_wkb("geometry").alias("_raw")).filter(
         F.col("_raw").isNotNull()
@@ -100,7 +102,7 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
     return out.withColumn("_fbox", G.bounds("_fgeom"))
 
 
-def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks) -> DataFrame:
+def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks, status: DataFrame | None = None) -> DataFrame:
     """Every (usable footprint row, touching school-block row) pair.
 
     Columns: the footprint attributes, its original ``geometry`` bytes, ``_fsrid`` and the
@@ -110,7 +112,7 @@ def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks) -> DataFra
         "region", "geoid", F.col("source_file").alias("block_source_file"), "_geom", "_gbox"
     )
     regions = sorted(blocks.rows) if blocks.rows else [layers.US, layers.CA]
-    probe = _per_region(usable_footprints(footprints), regions, blocks.tiles)
+    probe = _per_region(usable_footprints(footprints, status), regions, blocks.tiles)
     pairs = grid_join(probe, "_fbox", layer, "_gbox", keys=["region"], levels=blocks.levels)
     return pairs.filter(polygons_intersect("_fgeom", "_geom")).drop("_fgeom", "_fbox", "_geom", "_gbox")
 
@@ -127,10 +129,12 @@ def footprint_block_pairs(footprints: DataFrame, blocks: sb.SchoolBlocks) -> Dat
     )
 
 
-def buildings_near_schools(footprints: DataFrame, blocks: sb.SchoolBlocks, ledger_lines: DataFrame | None = None) -> DataFrame:
+def buildings_near_schools(
+    footprints: DataFrame, blocks: sb.SchoolBlocks, ledger_lines: DataFrame | None = None, status: DataFrame | None = None
+) -> DataFrame:
     """Whole footprints in EPSG:4326, once per school block they touch, from unlisted files."""
     fp = footprints if ledger_lines is None else not_in_ledger(footprints, "source_tile", ledger_lines)
-    m = footprint_matches(fp, blocks)
+    m = footprint_matches(fp, blocks, status)
     return m.select(*FOOTPRINT_ATTRIBUTES, degrees_wkb().alias("geometry"))
 
 

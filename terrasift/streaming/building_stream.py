@@ -118,32 +118,40 @@ class BuildingStream:
     def rows(self) -> DataFrame:
         return self.source if self.source is not None else self.landing.rows()
 
-    def pending(self) -> list[str]:
+    def pending(self, status: list | None = None) -> list[str]:
         """Admitted, landed files not in the input ledger and not done with all their rows.
 
-        The result is a list of file names, one per tile file, bounded by the tile grid.
+        Works on the per-file status rows (one per file, bounded by the tile grid), so the
+        footprint rows are scanned once for it.
         """
-        todo = self.rows().groupBy("source_tile").agg(F.count(F.lit(1)).alias("n_input"))
+        status = self.file_status() if status is None else status
+        names = {r["source_tile"]: r["n_input"] for r in status}
         if self.source is None:
-            names = admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path))
-            todo = todo.join(names, todo["source_tile"] == names["name"], "left_semi")
+            admitted = admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()
+            allowed = {r["name"] for r in admitted}
+            names = {k: v for k, v in names.items() if k in allowed}
         if self.ledger_lines is not None:
-            listed = ledger_names(self.ledger_lines).select(F.col("name").alias("_listed"))
-            todo = todo.join(listed, todo["source_tile"] == listed["_listed"], "left_anti")
-        done = self.outcomes().filter(F.col("status").isin(B.MATCHED, B.EMPTY)).select(
-            F.col("name").alias("source_tile"), F.col("n_input").alias("_done_input")
-        )
-        todo = todo.join(done, "source_tile", "left").filter(
-            F.col("_done_input").isNull() | (F.col("_done_input") != F.col("n_input"))
-        )
-        return sorted(r["source_tile"] for r in todo.select("source_tile").collect())
+            listed = {r["name"] for r in ledger_names(self.ledger_lines).select("name").collect()}
+            names = {k: v for k, v in names.items() if k not in listed}
+        done = {
+            r["name"]: r["n_input"]
+            for r in self.outcomes().filter(F.col("status").isin(B.MATCHED, B.EMPTY)).select("name", "n_input").collect()
+        }
+        return sorted(k for k, v in names.items() if done.get(k) != v)
+
+    def file_status(self) -> list:
+        """``tile_status`` of every landed (or given) file, collected: one row per file."""
+        return B.tile_status(self.rows()).collect()
 
     def process_pending(self, batch_id: int = -1) -> list[str]:
-        names = self.pending()
+        status = self.file_status()
+        names = self.pending(status)
         if not names:
             return []
+        chosen = [r for r in status if r["source_tile"] in set(names)]
+        status_df = self.spark.createDataFrame(chosen, B.tile_status(self.rows()).schema)
         rows = self.rows().filter(F.col("source_tile").isin(names))
-        matched = B.buildings_near_schools(rows, self.blocks)
+        matched = B.buildings_near_schools(rows, self.blocks, status=status_df)
         # Data first: one partition per file, replaced as a whole.
         matched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(
             self.output_path
@@ -151,9 +159,9 @@ class BuildingStream:
         # Then the ledger of outcomes, computed from the committed rows.
         written = _read_or_empty(self.spark, self.output_path, "source_tile string").filter(F.col("source_tile").isin(names))
         n_out = written.groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n"))
-        status = B.tile_status(rows).join(n_out, "source_tile", "left")
+        joined = status_df.join(n_out, "source_tile", "left")
         n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-        outcome = status.select(
+        outcome = joined.select(
             F.col("source_tile").alias("name"),
             F.when(F.col("error").isNotNull(), F.lit(B.ERROR)).when(n > 0, F.lit(B.MATCHED)).otherwise(F.lit(B.EMPTY)).alias("status"),
             F.when(F.col("error").isNull(), n).otherwise(F.lit(0).cast("long")).alias("n_rows"),

@@ -211,34 +211,39 @@ def border_buildings(pairs: DataFrame) -> DataFrame:
     return per.filter((F.col("us_blocks") > 0) & (F.col("ca_blocks") > 0))
 
 
-def building_heights(footprints: DataFrame, pairs: DataFrame, positive_only: bool) -> DataFrame:
+def _known(h, positive_only: bool) -> Column:
+    ok = h.isNotNull() & ~F.isnan(h)
+    return ok & (h > 0) if positive_only else ok
+
+
+def building_heights(pairs: DataFrame, positive_only: bool) -> DataFrame:
     """Distinct (building_id, region) of the pairs with the building's height.
 
-    A building's height is the largest non-null height over its footprint rows (restricted
-    to positive values when ``positive_only``), null when there is none. Heights are taken
-    per building in one aggregation, then joined to the distinct pair keys.
+    A building's height is the largest known height over its pair rows (restricted to
+    positive values when ``positive_only``), null when there is none. One aggregation per
+    building gives both the height and the (at most two) regions it touches.
     """
     h = F.col("height")
-    keep = h.isNotNull() & ~F.isnan(h) & ((h > 0) if positive_only else F.lit(True))
-    heights = footprints.groupBy("building_id").agg(F.max(F.when(keep, h)).alias("height"))
-    keys = pairs.select("building_id", "region").distinct()
-    return keys.join(heights, "building_id", "left")
+    per = pairs.groupBy("building_id").agg(
+        F.max(F.when(_known(h, positive_only), h)).alias("height"), F.collect_set("region").alias("_regions")
+    )
+    return per.select("building_id", F.explode("_regions").alias("region"), "height")
 
 
-def buildings_per_school_block(footprints: DataFrame, pairs: DataFrame) -> DataFrame:
+def buildings_per_school_block(pairs: DataFrame) -> DataFrame:
     """Per school block with a pair: distinct buildings, pair rows and mean building height."""
     per_block = pairs.groupBy("region", "geoid").agg(
         F.count_distinct("building_id").alias("n_buildings"), F.count(F.lit(1)).alias("n_pairs")
     )
     h = F.col("height")
-    heights = footprints.groupBy("building_id").agg(F.max(F.when(h.isNotNull() & ~F.isnan(h), h)).alias("height"))
+    heights = pairs.groupBy("building_id").agg(F.max(F.when(_known(h, False), h)).alias("height"))
     per_building = pairs.select("region", "geoid", "building_id").distinct().join(heights, "building_id", "left")
     mean = per_building.groupBy("region", "geoid").agg(F.avg("height").alias("mean_height"))
     return per_block.join(mean, ["region", "geoid"]).select("region", "geoid", "n_buildings", "n_pairs", "mean_height")
 
 
-def height_by_region(footprints: DataFrame, pairs: DataFrame) -> DataFrame:
-    per = building_heights(footprints, pairs, positive_only=True)
+def height_by_region(pairs: DataFrame) -> DataFrame:
+    per = building_heights(pairs, positive_only=True)
     return per.groupBy("region").agg(
         F.count(F.lit(1)).alias("n_buildings"),
         F.count("height").alias("n_known"),
@@ -248,9 +253,9 @@ def height_by_region(footprints: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def approx_height_quantiles(footprints: DataFrame, pairs: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_height_quantiles(pairs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per region, height quartiles from Spark's mergeable percentile sketch (error 1/accuracy)."""
-    per = building_heights(footprints, pairs, positive_only=True)
+    per = building_heights(pairs, positive_only=True)
     q = per.groupBy("region").agg(F.percentile_approx("height", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("region", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("q25", "q50", "q75"))])
 
@@ -329,11 +334,13 @@ def _blocks(spark: SparkSession, folder: str) -> sb.SchoolBlocks:
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint_block_pairs(tables.footprints(spark, folder), _blocks(spark, folder))
+    """The pairs with the footprint's height, for the reports built on them."""
+    m = footprint_matches(tables.footprints(spark, folder), _blocks(spark, folder))
+    return m.select("building_id", "source_tile", "feature_index", "region", "geoid", "height")
 
 
 def footprint_block_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _pairs(spark, folder)
+    return footprint_block_pairs(tables.footprints(spark, folder), _blocks(spark, folder))
 
 
 def tile_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,15 +368,15 @@ def border_buildings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def buildings_per_school_block_job(spark: SparkSession, folder: str) -> DataFrame:
-    return buildings_per_school_block(tables.footprints(spark, folder), _pairs(spark, folder))
+    return buildings_per_school_block(_pairs(spark, folder))
 
 
 def height_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return height_by_region(tables.footprints(spark, folder), _pairs(spark, folder))
+    return height_by_region(_pairs(spark, folder))
 
 
 def approx_height_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_height_quantiles(tables.footprints(spark, folder), _pairs(spark, folder))
+    return approx_height_quantiles(_pairs(spark, folder))
 
 
 def buildings_per_school_job(spark: SparkSession, folder: str) -> DataFrame:

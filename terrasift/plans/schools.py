@@ -69,13 +69,20 @@ def school_block_pairs(public: DataFrame, private: DataFrame, blocks: DataFrame)
     )
 
 
-def us_school_blocks(public: DataFrame, private: DataFrame, blocks: DataFrame) -> DataFrame:
-    """US block rows holding a school, one per distinct geometry (smallest source_file, geoid)."""
+def qualifying_us_blocks(public: DataFrame, private: DataFrame, blocks: DataFrame) -> DataFrame:
+    """US block rows holding at least one school, repeats included."""
     keys = school_block_matches(public, private, blocks).select("geoid", "source_file").distinct()
     us = blocks.filter(F.col("region") == layers.US)
-    qualifying = us.join(keys, on=["geoid", "source_file"], how="left_semi")
-    kept = first_per_geometry(qualifying, order=["source_file", "geoid"])
-    return kept.select(*layers.BLOCK_COLUMNS)
+    return us.join(keys, on=["geoid", "source_file"], how="left_semi")
+
+
+def first_block_per_geometry(qualifying: DataFrame) -> DataFrame:
+    return first_per_geometry(qualifying, order=["source_file", "geoid"]).select(*layers.BLOCK_COLUMNS)
+
+
+def us_school_blocks(public: DataFrame, private: DataFrame, blocks: DataFrame) -> DataFrame:
+    """US block rows holding a school, one per distinct geometry (smallest source_file, geoid)."""
+    return first_block_per_geometry(qualifying_us_blocks(public, private, blocks))
 
 
 def dedupe_block_geometries(blocks: DataFrame) -> DataFrame:
@@ -222,16 +229,14 @@ def us_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
 
     public, private = _inputs(spark, folder)
     blocks = tables.census_blocks(spark, folder)
-    out = us_school_blocks(public, private, blocks)
     try:
         run = session.run_folder(spark, "us")
     except session.MissingWorkFolder:
-        return require_rows(out, "no US block holds a school")
-    out = session.materialize(out, f"{run}/school_blocks")
+        return require_rows(us_school_blocks(public, private, blocks), "no US block holds a school")
+    qualifying = session.materialize(qualifying_us_blocks(public, private, blocks), f"{run}/qualifying_blocks")
+    out = session.materialize(first_block_per_geometry(qualifying), f"{run}/school_blocks")
     require_rows(out, "no US block holds a school")
-    qualifying = school_block_matches(public, private, blocks).select("geoid", "source_file").distinct()
-    n_qualifying = blocks.filter(F.col("region") == layers.US).join(qualifying, ["geoid", "source_file"], "left_semi").count()
-    logging.getLogger(__name__).info("duplicate block geometries removed: %d", n_qualifying - out.count())
+    logging.getLogger(__name__).info("duplicate block geometries removed: %d", qualifying.count() - out.count())
     projected = out.withColumn("geometry", to_wkb(crs.to_crs(from_wkb("geometry"), crs.NAD83, crs.CONUS_ALBERS))).withColumn(
         "srid", F.lit(crs.CONUS_ALBERS)
     )

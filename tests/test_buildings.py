@@ -114,3 +114,37 @@ def test_running_counts_equal_batch(spark, sf001, blocks):
     fp = tables.footprints(spark, sf001)
     cols = ["source_tile", "region", "pairs", "blocks", "buildings"]
     assert bag(counts.result(), cols) == bag(B.match_counts(fp, B.footprint_block_pairs(fp, blocks)), cols)
+
+
+def test_height_reports_equal_pandas(spark, sf001, blocks):
+    import math
+
+    fp = tables.footprints(spark, sf001)
+    pairs = B.footprint_matches(fp, blocks).select("building_id", "source_tile", "feature_index", "region", "geoid", "height")
+    pdf = pairs.toPandas()
+
+    def tallest(h, positive):
+        h = h.dropna()
+        h = h[h > 0] if positive else h
+        return h.max() if len(h) else None
+
+    per_building = pdf.groupby("building_id")["height"].apply(lambda h: tallest(h, True))
+    want = {}
+    for region, grp in pdf.groupby("region"):
+        hs = [per_building[b] for b in grp["building_id"].unique()]
+        known = [h for h in hs if h is not None and not math.isnan(h)]
+        want[region] = (len(hs), len(known), round(sum(known) / len(known), 6) if known else None)
+    got = {r.region: (r.n_buildings, r.n_known, None if r.mean_height is None else round(r.mean_height, 6)) for r in B.height_by_region(pairs).collect()}
+    assert got == want
+
+    tallest_any = pdf.groupby("building_id")["height"].apply(lambda h: tallest(h, False))
+    blocks_want = {}
+    for (region, geoid), grp in pdf.groupby(["region", "geoid"]):
+        hs = [tallest_any[b] for b in grp["building_id"].unique()]
+        known = [h for h in hs if h is not None and not math.isnan(h)]
+        blocks_want[(region, geoid)] = (grp["building_id"].nunique(), len(grp), round(sum(known) / len(known), 6) if known else None)
+    blocks_got = {
+        (r.region, r.geoid): (r.n_buildings, r.n_pairs, None if r.mean_height is None else round(r.mean_height, 6))
+        for r in B.buildings_per_school_block(pairs).collect()
+    }
+    assert blocks_got == blocks_want

@@ -26,6 +26,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrasift.operators.ledger import ledger_names
 from terrasift.plans import buildings as B
@@ -35,6 +36,7 @@ from terrasift.streaming import admission
 log = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = "name string, status string, n_rows bigint, error string, n_input bigint, batch_id bigint"
+STATUS_SCHEMA = "source_tile string, srid int, n_input bigint, n_bad bigint, error string"
 COUNT_SCHEMA = "source_tile string, region string, pairs bigint, blocks bigint, buildings bigint"
 
 
@@ -48,23 +50,33 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class Landing:
-    """Footprint rows as they arrived, one folder per micro-batch, replay-safe."""
+    """Footprint rows as they arrived: ``batch_id=N/source_tile=<file>/``, replay-safe.
 
-    def __init__(self, spark: SparkSession, path: str, schema):
+    A replayed micro-batch overwrites its own folder. Reading the rows of some files prunes
+    to those files' folders, so the work of a batch grows with the files it touches, not
+    with everything landed so far.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._read_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("source_tile").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def rows(self) -> DataFrame:
+    def rows(self, names: list[str] | None = None) -> DataFrame:
+        """Landed rows, of the named files only when ``names`` is given."""
         try:
-            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+            df = self.spark.read.schema(self._read_schema).option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return self.spark.createDataFrame([], self.schema)
             raise
+        if names is not None:
+            df = df.filter(F.col("source_tile").isin(sorted(names)))
+        return df.select(*self.schema.fieldNames())
 
 
 class BuildingStream:
@@ -104,8 +116,9 @@ class BuildingStream:
         return writer.start()
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        touched = [r["source_tile"] for r in batch.select("source_tile").distinct().collect()]
         self.landing.land(batch, batch_id)
-        self.process_pending(batch_id)
+        self.process_pending(batch_id, touched)
 
     # Per-file processing.
 
@@ -115,42 +128,58 @@ class BuildingStream:
         latest = all_.groupBy("name").agg(F.max_by(F.struct(*[c for c in all_.columns if c != "name"]), "batch_id").alias("o"))
         return latest.select("name", "o.*")
 
-    def rows(self) -> DataFrame:
-        return self.source if self.source is not None else self.landing.rows()
+    def rows(self, names: list[str] | None = None) -> DataFrame:
+        if self.source is None:
+            return self.landing.rows(names)
+        return self.source if names is None else self.source.filter(F.col("source_tile").isin(sorted(names)))
+
+    def _recorded(self) -> dict:
+        """Latest outcome per file name: (status, rows the file had then). One row per file."""
+        return {r["name"]: (r["status"], r["n_input"]) for r in self.outcomes().select("name", "status", "n_input").collect()}
+
+    def _listed(self) -> set:
+        if self.ledger_lines is None:
+            return set()
+        return {r["name"] for r in ledger_names(self.ledger_lines).select("name").collect()}
 
-    def pending(self, status: list | None = None) -> list[str]:
-        """Admitted, landed files not in the input ledger and not done with all their rows.
+    def candidates(self, touched: list[str] | None) -> list[str] | None:
+        """Files worth checking now: those the batch touched, and admitted files with no outcome.
 
-        Works on the per-file status rows (one per file, bounded by the tile grid), so the
-        footprint rows are scanned once for it.
+        ``None`` means every file of a given source table. Every set here holds file names,
+        bounded by the tile grid.
         """
-        status = self.file_status() if status is None else status
+        if self.source is not None:
+            return None
+        recorded = self._recorded()
+        admitted = {r["name"] for r in admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()}
+        out = (set(touched or []) & admitted) | {a for a in admitted if a not in recorded}
+        return sorted(out - self._listed())
+
+    def pending(self, status: list) -> list[str]:
+        """Files of ``status`` that are admitted, not in the input ledger, and not done with all
+        the rows they have now."""
         names = {r["source_tile"]: r["n_input"] for r in status}
         if self.source is None:
-            admitted = admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()
-            allowed = {r["name"] for r in admitted}
-            names = {k: v for k, v in names.items() if k in allowed}
-        if self.ledger_lines is not None:
-            listed = {r["name"] for r in ledger_names(self.ledger_lines).select("name").collect()}
-            names = {k: v for k, v in names.items() if k not in listed}
-        done = {
-            r["name"]: r["n_input"]
-            for r in self.outcomes().filter(F.col("status").isin(B.MATCHED, B.EMPTY)).select("name", "n_input").collect()
-        }
-        return sorted(k for k, v in names.items() if done.get(k) != v)
-
-    def file_status(self) -> list:
-        """``tile_status`` of every landed (or given) file, collected: one row per file."""
-        return B.tile_status(self.rows()).collect()
-
-    def process_pending(self, batch_id: int = -1) -> list[str]:
-        status = self.file_status()
+            admitted = {r["name"] for r in admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()}
+            names = {k: v for k, v in names.items() if k in admitted}
+        listed = self._listed()
+        recorded = self._recorded()
+        return sorted(
+            k for k, v in names.items() if k not in listed and recorded.get(k) not in ((B.MATCHED, v), (B.EMPTY, v))
+        )
+
+    def process_pending(self, batch_id: int = -1, touched: list[str] | None = None) -> list[str]:
+        """Processes the pending files among the candidates; returns their names."""
+        candidates = self.candidates(touched)
+        if candidates is not None and not candidates:
+            return []
+        status = B.tile_status(self.rows(candidates)).collect()
         names = self.pending(status)
         if not names:
             return []
         chosen = [r for r in status if r["source_tile"] in set(names)]
-        status_df = self.spark.createDataFrame(chosen, B.tile_status(self.rows()).schema)
-        rows = self.rows().filter(F.col("source_tile").isin(names))
+        status_df = self.spark.createDataFrame(chosen, STATUS_SCHEMA)
+        rows = self.rows(names)
         matched = B.buildings_near_schools(rows, self.blocks, status=status_df)
         # Data first: one partition per file, replaced as a whole.
         matched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(
@@ -212,11 +241,11 @@ class MatchCountStream:
         return writer.start()
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.landing.land(batch, batch_id)
         names = sorted(r["source_tile"] for r in batch.select("source_tile").distinct().collect())
+        self.landing.land(batch, batch_id)
         if not names:
             return
-        rows = self.landing.rows().filter(F.col("source_tile").isin(names))
+        rows = self.landing.rows(names)
         counts = B.match_counts(rows, B.footprint_block_pairs(rows, self.blocks))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(
             self.counts_path

@@ -57,7 +57,7 @@ def test_layer_equals_plan_and_replay_adds_nothing(spark, sf001, blocks):
     layer = BuildingStream(spark, root, blocks, fp.schema, ledger_lines=ledger, source=fp)
     layer.process_pending()
     assert bag(layer.result(), B.OUTPUT_COLUMNS) == expected
-    assert layer.pending() == []
+    assert layer.process_pending() == []  # nothing left to do
     # A crash after the rows were written and before the outcomes were recorded: the outcome
     # table made by this test is removed, and the files are processed again.
     shutil.rmtree(os.path.join(root, "outcomes"))

@@ -7,6 +7,8 @@ batch job returns the same rows as a plan and the streaming jobs cannot run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terrasift import session
@@ -14,6 +16,8 @@ from terrasift.plans import buildings as B
 from terrasift.sources import tables
 from terrasift.streaming.building_stream import BuildingStream, MatchCountStream
 
+log = logging.getLogger(__name__)
+
 
 def buildings_near_schools_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every footprint of an unlisted file touching a school block, once per block, in degrees."""
@@ -57,9 +61,13 @@ def stream_match_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def tile_admission_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     from terrasift.streaming import admission
 
+    from terrasift.plans.downloads import held_back_files
+
     root = session.run_folder(spark, "admission")
     listing = tables.stream_table(spark, folder, tables.TILE_LISTING)
     admission.start_admission(listing, f"{root}/admitted", f"{root}/_checkpoints/admission").awaitTermination()
+    held = held_back_files(tables.tile_listing(spark, folder)).groupBy("reason").count().collect()
+    log.info("tile files held back: %s", {r["reason"]: r["count"] for r in held})
     return admission.read_admitted(spark, f"{root}/admitted")
 
 

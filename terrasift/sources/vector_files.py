@@ -406,3 +406,54 @@ def ingest_layers(files: DataFrame, kind: str, target_srid: int, layer: str | No
     if errors.select("source_file").distinct().count() >= n_files:
         raise NoReadableFile(f"none of the {n_files} files could be read")
     return out, errors
+
+
+def read_facility_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """A CSV with a header row, every value kept as text (codes keep their leading zeros)."""
+    return spark.read.option("header", "true").option("encoding", encoding).option("inferSchema", "false").csv(path)
+
+
+# GeoJSON coordinates nest differently per geometry type; each is parsed with its own shape.
+_COORD_DEPTH = {"Point": 1, "LineString": 2, "MultiPoint": 2, "Polygon": 3, "MultiLineString": 3, "MultiPolygon": 4}
+
+
+def _coords(text, depth: int):
+    t: T.DataType = T.DoubleType()
+    for _ in range(depth):
+        t = T.ArrayType(t)
+    return F.from_json(text, t)
+
+
+def _vertex(c):
+    return F.struct(c[0].alias("x"), c[1].alias("y"))
+
+
+def geojson_geometry(geometry_json) -> F.Column:
+    """The geometry struct of a GeoJSON geometry object given as JSON text, built in the JVM."""
+    g = F.from_json(geometry_json, "type string, coordinates string")
+    kind, text = g["type"], g["coordinates"]
+    parts = (
+        F.when(kind == "Point", F.array(F.array(F.array(_vertex(_coords(text, 1))))))
+        .when(kind == "LineString", F.array(F.array(F.transform(_coords(text, 2), _vertex))))
+        .when(kind == "MultiPoint", F.transform(_coords(text, 2), lambda p: F.array(F.array(_vertex(p)))))
+        .when(kind == "Polygon", F.array(F.transform(_coords(text, 3), lambda r: F.transform(r, _vertex))))
+        .when(kind == "MultiLineString", F.transform(_coords(text, 3), lambda r: F.array(F.transform(r, _vertex))))
+        .when(kind == "MultiPolygon", F.transform(_coords(text, 4), lambda p: F.transform(p, lambda r: F.transform(r, _vertex))))
+    )
+    return F.when(kind.isin(*_COORD_DEPTH), F.struct(kind.alias("kind"), parts.alias("parts")))
+
+
+def read_geojson_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Features of GeoJSON files that hold one feature per line (GeoJSON text sequences, or
+    collections written a feature per line), split across tasks like any text file.
+
+    Columns: source_file, properties (JSON text) and geometry (the geometry struct). Lines
+    that are not features (the collection's opening and closing lines) are skipped.
+    """
+    lines = spark.read.text(paths).select(F.input_file_name().alias("source_file"), F.col("value"))
+    body = F.regexp_replace(F.regexp_replace("value", r"^[\s\x1e]+", ""), r"[\s,]+$", "")
+    features = lines.select("source_file", body.alias("line")).filter(F.col("line").rlike(r'^\{.*"type"\s*:\s*"Feature"'))
+    parsed = features.select("source_file", F.from_json("line", "type string, properties string, geometry string").alias("f"))
+    return parsed.filter(F.col("f.type") == "Feature").select(
+        "source_file", F.col("f.properties").alias("properties"), geojson_geometry(F.col("f.geometry")).alias("geometry")
+    )

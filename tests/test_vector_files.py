@@ -138,3 +138,28 @@ def test_ingest_layers_isolates_bad_files(spark):
     x, y = struct.unpack_from("<dd", bytes(got[0].geometry), 5)
     assert abs(x) < 1e-6 and abs(y) < 1e-6  # the Albers origin
     assert [os.path.basename(r.source_file) for r in errors.collect()] == ["b.geojson"]
+
+
+def test_geojson_lines_parse_every_geometry_type(spark):
+    folder = tempfile.mkdtemp(prefix="geojsonl-")
+    square = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]
+    geoms = [
+        {"type": "Point", "coordinates": [1.0, 2.0]},
+        {"type": "Polygon", "coordinates": square},
+        {"type": "MultiPolygon", "coordinates": [square, square]},
+        {"type": "MultiPoint", "coordinates": [[1.0, 2.0], [3.0, 4.0]]},
+        None,
+    ]
+    with open(os.path.join(folder, "tile.geojson"), "w") as f:
+        f.write('{"type": "FeatureCollection", "features": [\n')
+        for i, g in enumerate(geoms):
+            f.write(json.dumps({"type": "Feature", "properties": {"i": i}, "geometry": g}) + (",\n" if i < len(geoms) - 1 else "\n"))
+        f.write("]}\n")
+    from terrasift.functions import geometry as G
+
+    df = V.read_geojson_lines(spark, [folder])
+    got = sorted(
+        (json.loads(r.properties)["i"], r.kind, r.n_parts, r.n_vertices)
+        for r in df.select("properties", G.geometry_type("geometry").alias("kind"), G.n_parts("geometry").alias("n_parts"), G.n_vertices("geometry").alias("n_vertices")).collect()
+    )
+    assert got == [(0, "Point", 1, 1), (1, "Polygon", 1, 4), (2, "MultiPolygon", 2, 8), (3, "MultiPoint", 2, 2), (4, None, None, None)]

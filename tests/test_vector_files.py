@@ -28,7 +28,7 @@ def test_geojson_feature_collection(spark):
     }
     with open(os.path.join(folder, "w075_n50_w070_n45.geojson"), "w") as f:
         json.dump(doc, f, indent=1)
-    # A file cut off in the middle of a feature, as a download in progress leaves it.
+    # A file cut off in the middle of a feature, made up for the test as a download in progress leaves it.
     with open(os.path.join(folder, "w080_n50_w075_n45.geojson"), "w") as f:
         f.write(json.dumps(doc)[:200])
     files = V.list_files(spark, [folder], "*.geojson")
@@ -79,6 +79,7 @@ def _write_shapefile(base, shapes, records, fields, prj):
 
 
 def test_shapefile_polygons_with_holes(spark):
+    # Blocks, ids and names below are made up for the test.
     folder = tempfile.mkdtemp(prefix="shp-")
     outer = [(0.0, 0.0), (0.0, 10.0), (10.0, 10.0), (10.0, 0.0), (0.0, 0.0)]  # clockwise
     hole = [(4.0, 4.0), (6.0, 4.0), (6.0, 6.0), (4.0, 6.0), (4.0, 4.0)]  # counter-clockwise

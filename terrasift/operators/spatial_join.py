@@ -83,6 +83,15 @@ def _finite_box(bbox: str) -> Column:
     return out
 
 
+def _probe_cells(bbox: str, level: int, base: float, keys, levels_by_key: dict | None) -> Column:
+    cells = box_cells(bbox, level, base)
+    if not levels_by_key or not keys:
+        return cells
+    users = [k for k, used in levels_by_key.items() if level in used]
+    keep = F.col(keys[0]).isin(*users) if users else F.lit(False)
+    return F.filter(cells, lambda c: keep)
+
+
 def grid_join(
     probe: DataFrame,
     probe_bbox: str,
@@ -92,13 +101,18 @@ def grid_join(
     keys: Sequence[str] = (),
     base: float = DEFAULT_CELL,
     levels: Sequence[int] | None = None,
+    levels_by_key: dict | None = None,
+    broadcast_indexed: bool = False,
 ) -> DataFrame:
     """Candidate pairs whose boxes overlap, each pair once.
 
     ``probe`` and ``indexed`` must have disjoint column names apart from ``keys``, extra
     equality keys such as the region. ``levels`` lists the indexed side's levels in use when
     known (a small, bounded list); otherwise the probe side is expanded to every level.
-    Rows with a null or non-finite box never match.
+    ``levels_by_key`` narrows that per value of the first key: a probe row is expanded only to
+    the levels the indexed rows with its key use. ``broadcast_indexed`` is for a caller that
+    has measured the indexed side and found it small. Rows with a null or non-finite box
+    never match.
     """
     probe_levels = list(levels) if levels is not None else list(range(LEVELS))
     # Rows without a finite box get no cell. It is a conditional and an outer explode, then a
@@ -113,7 +127,7 @@ def grid_join(
         F.explode_outer(
             F.when(
                 _finite_box(probe_bbox),
-                F.flatten(F.array(*[box_cells(probe_bbox, k, base) for k in probe_levels])),
+                F.flatten(F.array(*[_probe_cells(probe_bbox, k, base, keys, levels_by_key) for k in probe_levels])),
             )
         ),
     )
@@ -121,7 +135,7 @@ def grid_join(
     pr = pr.filter(F.col("_cell").isNotNull())
     ix = ix.select("*", F.col("_cell.level").alias("_level"), F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
     pr = pr.select("*", F.col("_cell.level").alias("_level"), F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
-    joined = pr.join(ix, on=[*keys, "_level", "_cx", "_cy"], how="inner")
+    joined = pr.join(F.broadcast(ix) if broadcast_indexed else ix, on=[*keys, "_level", "_cx", "_cy"], how="inner")
     s = cell_size(F.col("_level"), base)
     ref_x = F.greatest(F.col(f"{probe_bbox}.xmin"), F.col(f"{indexed_bbox}.xmin"))
     ref_y = F.greatest(F.col(f"{probe_bbox}.ymin"), F.col(f"{indexed_bbox}.ymin"))

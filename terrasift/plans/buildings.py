@@ -38,6 +38,10 @@ FOOTPRINT_ATTRIBUTES = ["building_id", "source_tile", "feature_index", "height",
 OUTPUT_COLUMNS = ["building_id", "source_tile", "feature_index", "height", "ingested_at", "geometry"]
 MATCHED, EMPTY, ERROR = "matched", "empty", "error"
 UNKNOWN_CRS, BAD_GEOMETRY = "unknown_crs", "bad_geometry"
+# The school-block layer is broadcast to the footprint join only when its written files are
+# at most this large (decoded in memory it takes a few times more); otherwise both sides
+# are shuffled on the grid cell.
+BROADCAST_BYTES = 64 << 20
 
 
 def file_srid() -> Column:
@@ -113,7 +117,17 @@ def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks, status: Da
     )
     regions = sorted(blocks.rows) if blocks.rows else [layers.US, layers.CA]
     probe = _per_region(usable_footprints(footprints, status), regions, blocks.tiles)
-    pairs = grid_join(probe, "_fbox", layer, "_gbox", keys=["region"], levels=blocks.levels)
+    small = blocks.bytes is not None and blocks.bytes <= BROADCAST_BYTES
+    pairs = grid_join(
+        probe,
+        "_fbox",
+        layer,
+        "_gbox",
+        keys=["region"],
+        levels=blocks.levels,
+        levels_by_key=blocks.levels_by_region,
+        broadcast_indexed=small,
+    )
     return pairs.filter(polygons_intersect("_fgeom", "_geom")).drop("_fgeom", "_fbox", "_geom", "_gbox")
 
 

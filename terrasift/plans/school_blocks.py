@@ -74,6 +74,8 @@ class SchoolBlocks:
     levels: list[int] | None  # grid levels in use, when measured
     rows: dict[str, int] | None  # rows per region, when measured
     tiles: dict[str, list[int]] | None = None  # per region, tile keys its blocks touch, when measured
+    levels_by_region: dict[str, list[int]] | None = None  # grid levels each region's blocks use
+    bytes: int | None = None  # size of the written layer
 
 
 def prepared_school_blocks(spark: SparkSession, facilities, public, private, blocks, label: str = "school-blocks") -> SchoolBlocks:
@@ -101,7 +103,17 @@ def prepared_school_blocks(spark: SparkSession, facilities, public, private, blo
         log.info("school blocks %s: %d rows, EPSG:%d", r["region"], r["n"], r["srid"])
     levels = sorted({int(v) for r in stats for v in r["levels"]})
     assert len(levels) <= LEVELS
-    return SchoolBlocks(layer, levels, {r["region"]: r["n"] for r in stats}, region_tiles(layer))
+    by_region: dict[str, set[int]] = {}
+    for r in stats:
+        by_region.setdefault(r["region"], set()).update(int(v) for v in r["levels"])
+    return SchoolBlocks(
+        layer,
+        levels,
+        {r["region"]: r["n"] for r in stats},
+        region_tiles(layer),
+        {k: sorted(v) for k, v in by_region.items()},
+        session.stage_bytes(spark, path),
+    )
 
 
 def region_tiles(layer: DataFrame) -> dict[str, list[int]]:

@@ -457,3 +457,25 @@ def read_geojson_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return parsed.filter(F.col("f.type") == "Feature").select(
         "source_file", F.col("f.properties").alias("properties"), geojson_geometry(F.col("f.geometry")).alias("geometry")
     )
+
+
+def file_srids(features: DataFrame) -> DataFrame:
+    """Per file: its coordinate system, the first known ``srid`` in feature order, else null."""
+    srid = F.min_by(F.col("srid"), F.when(F.col("srid").isNotNull(), F.col("feature_index")))
+    return features.groupBy("source_file").agg(srid.alias("srid"))
+
+
+def layer_summary(features: DataFrame) -> DataFrame:
+    """Feature rows, distinct systems and attribute names per file, and a total row (null file).
+
+    Attribute names are the keys of each row's JSON properties; the count per file is of the
+    distinct names over its rows.
+    """
+    keys = F.map_keys(F.from_json("properties", "map<string,string>"))
+    rows = features.select("source_file", "srid", F.coalesce(keys, F.array().cast("array<string>")).alias("_k"))
+    exploded = rows.select("source_file", "srid", F.explode_outer("_k").alias("_key"))
+    per = features.rollup("source_file").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("srid").alias("n_srids"))
+    cols = exploded.rollup("source_file").agg(F.count_distinct("_key").alias("n_columns"))
+    return per.join(cols, per["source_file"].eqNullSafe(cols["source_file"])).select(
+        per["source_file"], "n_rows", "n_columns", "n_srids"
+    )

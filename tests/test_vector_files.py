@@ -164,3 +164,15 @@ def test_geojson_lines_parse_every_geometry_type(spark):
         for r in df.select("properties", G.geometry_type("geometry").alias("kind"), G.n_parts("geometry").alias("n_parts"), G.n_vertices("geometry").alias("n_vertices")).collect()
     )
     assert got == [(0, "Point", 1, 1), (1, "Polygon", 1, 4), (2, "MultiPolygon", 2, 8), (3, "MultiPoint", 2, 2), (4, None, None, None)]
+
+
+def test_file_srids_and_summary(spark):
+    rows = [
+        ("a", 0, '{"x": 1}', None, None, None),
+        ("a", 1, '{"x": 2, "y": 3}', 4326, None, None),
+        ("b", 0, "{}", 3857, None, None),
+    ]
+    df = spark.createDataFrame(rows, V.FEATURE_SCHEMA)
+    assert sorted(tuple(r) for r in V.file_srids(df).collect()) == [("a", 4326), ("b", 3857)]
+    got = sorted((r.source_file or "", r.n_rows, r.n_columns, r.n_srids) for r in V.layer_summary(df).collect())
+    assert got == [("", 3, 2, 2), ("a", 2, 2, 1), ("b", 1, 0, 1)]

@@ -215,6 +215,31 @@ def school_block_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return school_block_pairs(*_inputs(spark, folder), tables.census_blocks(spark, folder))
 
 
+class NoReadableBlockFile(RuntimeError):
+    pass
+
+
+def readable_block_files(blocks: DataFrame) -> DataFrame:
+    """Block rows of the files whose every geometry decodes; other files are logged and skipped.
+
+    One aggregation per block file (map-side combined); the list of bad files is bounded by
+    the number of block files. Stops when no file is readable.
+    """
+    import logging
+
+    from terrasift.functions.wkb import wkb_decodes
+
+    checked = blocks.select("source_file", (F.col("geometry").isNull() | ~wkb_decodes("geometry")).alias("_bad"))
+    per_file = checked.groupBy("source_file").agg(F.count_if("_bad").alias("n_bad")).collect()
+    bad = sorted(r["source_file"] for r in per_file if r["n_bad"] > 0)
+    if per_file and len(bad) == len(per_file):
+        raise NoReadableBlockFile(f"none of the {len(per_file)} block files could be read")
+    if bad:
+        logging.getLogger(__name__).warning("skipped unreadable block files: %s", bad)
+        return blocks.filter(~F.col("source_file").isin(bad))
+    return blocks
+
+
 def us_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
     """US school blocks; also writes the layer ``census_blocks`` projected to EPSG:5070.
 
@@ -228,7 +253,7 @@ def us_school_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
     from terrasift.sources.layer_files import write_layer
 
     public, private = _inputs(spark, folder)
-    blocks = tables.census_blocks(spark, folder)
+    blocks = readable_block_files(tables.census_blocks(spark, folder).filter(F.col("region") == layers.US))
     try:
         run = session.run_folder(spark, "us")
     except session.MissingWorkFolder:

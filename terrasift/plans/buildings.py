@@ -400,9 +400,10 @@ def buildings_per_school_job(spark: SparkSession, folder: str) -> DataFrame:
     public, private = tables.public_schools(spark, folder), tables.private_schools(spark, folder)
     blocks = tables.census_blocks(spark, folder)
     facilities = tables.facilities(spark, folder)
+    kept = _blocks(spark, folder).layer.filter(F.col("region") == layers.US)
     return buildings_per_school(
         schools.school_block_pairs(public, private, blocks),
-        schools.us_school_blocks(public, private, blocks),
+        kept,
         fac.facility_block_pairs(facilities, blocks),
         _pairs(spark, folder),
     )

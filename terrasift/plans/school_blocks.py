@@ -145,18 +145,17 @@ def region_tiles(layer: DataFrame) -> dict[str, list[int]]:
     return {k: sorted(v) for k, v in out.items()}
 
 
-def school_block_area_summary(facilities, public, private, blocks) -> DataFrame:
-    """Per region: all block rows and school-block rows, with their summed land area."""
+def school_block_area_summary(blocks: DataFrame, school_layer: DataFrame) -> DataFrame:
+    """Per region: all block rows and school-block rows, with their summed land area.
+
+    ``school_layer`` is the school-block layer of both countries (its US rows carry the land
+    area of the row kept for each geometry).
+    """
     allb = blocks.groupBy("region").agg(
         F.count(F.lit(1)).alias("all_blocks"), F.sum("land_area").cast("long").alias("all_land")
     )
-    ca = fac.canada_school_blocks(facilities, blocks)
-    us = schools.us_school_blocks(public, private, blocks)
-    sb = (
-        ca.select("region", "land_area")
-        .unionByName(us.select("region", "land_area"))
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("school_blocks"), F.sum("land_area").cast("long").alias("school_land"))
+    sb = school_layer.groupBy("region").agg(
+        F.count(F.lit(1)).alias("school_blocks"), F.sum("land_area").cast("long").alias("school_land")
     )
     out = allb.join(sb, "region", "left")
     return out.select(
@@ -197,4 +196,4 @@ def school_blocks_both_countries_job(spark: SparkSession, folder: str) -> DataFr
 
 
 def school_block_area_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return school_block_area_summary(*_inputs(spark, folder))
+    return school_block_area_summary(tables.census_blocks(spark, folder), prepared_job_layer(spark, folder).layer)

@@ -107,14 +107,19 @@ def schools_per_block(public: DataFrame, private: DataFrame, blocks: DataFrame)
     )
 
 
-def schools_per_state(public: DataFrame, private: DataFrame, blocks: DataFrame) -> DataFrame:
+def schools_per_state(public: DataFrame, private: DataFrame, blocks: DataFrame, kept_blocks: DataFrame | None = None) -> DataFrame:
+    """Per state code: schools, schools placed in a block, and kept US school blocks.
+
+    ``kept_blocks`` is ``us_school_blocks`` when it is already at hand.
+    """
     pts = school_points(public, private, ["STFIP"])
     placed = school_block_pairs(public, private, blocks).select("school_id", "source").distinct().withColumn("_in", F.lit(True))
     per_school = pts.join(placed, on=["school_id", "source"], how="left")
     counts = per_school.groupBy("STFIP").agg(
         F.count(F.lit(1)).alias("n_schools"), F.count_if(F.col("_in").isNotNull()).alias("n_in_block")
     )
-    kept = us_school_blocks(public, private, blocks).groupBy("state_code").agg(F.count(F.lit(1)).alias("n_blocks"))
+    kept_blocks = us_school_blocks(public, private, blocks) if kept_blocks is None else kept_blocks
+    kept = kept_blocks.groupBy("state_code").agg(F.count(F.lit(1)).alias("n_blocks"))
     out = counts.join(kept, counts["STFIP"].eqNullSafe(kept["state_code"]), "left")
     return out.select("STFIP", "n_schools", "n_in_block", F.coalesce("n_blocks", F.lit(0)).cast("long").alias("n_blocks"))
 
@@ -282,7 +287,10 @@ def schools_per_block_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schools_per_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    return schools_per_state(*_inputs(spark, folder), tables.census_blocks(spark, folder))
+    from terrasift.plans import school_blocks as sb
+
+    kept = sb.prepared_job_layer(spark, folder).layer.filter(F.col("region") == layers.US)
+    return schools_per_state(*_inputs(spark, folder), tables.census_blocks(spark, folder), kept)
 
 
 def school_geometry_types_job(spark: SparkSession, folder: str) -> DataFrame:

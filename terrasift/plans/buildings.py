@@ -460,3 +460,30 @@ SELECT source_tile, arg_min(srid, feature_index) FILTER (WHERE srid IS NOT NULL)
   coalesce(arg_min(srid, feature_index) FILTER (WHERE srid IS NOT NULL) IN (4326, 4269, 3857, 5070, 3347), false) AS supported
 FROM footprints GROUP BY source_tile
 """
+
+
+def tile_edge_buildings(footprints: DataFrame) -> DataFrame:
+    """Buildings listed in more than one tile file, as footprints crossing a tile edge are.
+
+    One aggregation per building: the number of files, the first and last file name in binary
+    order, and all its rows (repeats included).
+    """
+    per = footprints.groupBy("building_id").agg(
+        F.count_distinct("source_tile").alias("n_tiles"),
+        F.min("source_tile").alias("first_tile"),
+        F.max("source_tile").alias("last_tile"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    return per.filter(F.col("n_tiles") > 1)
+
+
+def tile_edge_buildings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tile_edge_buildings(tables.footprints(spark, folder))
+
+
+# DuckDB SQL over ``footprints`` stating the same report, used to check it.
+TILE_EDGE_BUILDINGS_SQL = """
+SELECT building_id, count(DISTINCT source_tile) AS n_tiles, min(source_tile) AS first_tile,
+  max(source_tile) AS last_tile, count(*) AS n_rows
+FROM footprints GROUP BY building_id HAVING count(DISTINCT source_tile) > 1
+"""

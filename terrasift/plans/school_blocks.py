@@ -197,3 +197,17 @@ def school_blocks_both_countries_job(spark: SparkSession, folder: str) -> DataFr
 
 def school_block_area_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return school_block_area_summary(tables.census_blocks(spark, folder), prepared_job_layer(spark, folder).layer)
+
+
+def school_blocks_by_county(school_layer: DataFrame) -> DataFrame:
+    """Per US state and county code: kept school blocks and their land and water area."""
+    us = school_layer.filter(F.col("region") == layers.US)
+    return us.groupBy("state_code", "county_code").agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.sum("land_area").cast("long").alias("land_area"),
+        F.sum("water_area").cast("long").alias("water_area"),
+    )
+
+
+def school_blocks_by_county_job(spark: SparkSession, folder: str) -> DataFrame:
+    return school_blocks_by_county(prepared_job_layer(spark, folder).layer)

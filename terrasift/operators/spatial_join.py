@@ -29,8 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CELLS = 16
-DEFAULT_CELL = 1000.0  # metres at level 0 in a projected system
-LEVELS = 7  # level k has cells of DEFAULT_CELL * 4**k: 1 km up to 4,096 km
+# Level 0 cells are 250 m: a city block covers a few of them and a dense cell holds tens of
+# buildings, so few candidate pairs fail the box test. Level k has cells of
+# DEFAULT_CELL * 4**k, up to 4,096 km for the largest northern blocks.
+DEFAULT_CELL = 250.0  # metres, in a projected system
+LEVELS = 8
 GROWTH = 4.0
 
 

@@ -275,7 +275,12 @@ def approx_height_quantiles(pairs: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def buildings_per_school(school_pairs: DataFrame, us_kept: DataFrame, facility_pairs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per school or facility placed in a school block: its blocks and the buildings touching them."""
+    """Per school or facility placed in a school block: its blocks and the buildings touching them.
+
+    A school in one block takes that block's distinct building count, an aggregate per block,
+    so the schools of a campus are never multiplied by the buildings of their block. Only
+    schools in several blocks (on a shared boundary) union their blocks' buildings.
+    """
     us = school_pairs.join(us_kept.select("geoid").distinct(), "geoid", "left_semi").select(
         "school_id", "source", F.lit(layers.US).alias("region"), "geoid"
     )
@@ -283,11 +288,24 @@ def buildings_per_school(school_pairs: DataFrame, us_kept: DataFrame, facility_p
         F.col("Index").alias("school_id"), F.lit("facility").alias("source"), F.lit(layers.CA).alias("region"), "geoid"
     )
     placed = us.unionByName(ca).distinct()
+    per_school = placed.groupBy("school_id", "source").agg(
+        F.count(F.lit(1)).alias("n_blocks"), F.min(F.struct("region", "geoid")).alias("_only")
+    )
     block_buildings = pairs.select("region", "geoid", "building_id").distinct()
-    per_school_blocks = placed.groupBy("school_id", "source").agg(F.count_distinct("region", "geoid").alias("n_blocks"))
-    touching = placed.join(block_buildings, ["region", "geoid"]).select("school_id", "source", "building_id").distinct()
-    per_school_buildings = touching.groupBy("school_id", "source").agg(F.count(F.lit(1)).alias("n_buildings"))
-    out = per_school_blocks.join(per_school_buildings, ["school_id", "source"], "left")
+    per_block = block_buildings.groupBy("region", "geoid").agg(F.count(F.lit(1)).alias("_nb"))
+    single = (
+        per_school.filter(F.col("n_blocks") == 1)
+        .select("school_id", "source", "n_blocks", F.col("_only.region").alias("region"), F.col("_only.geoid").alias("geoid"))
+        .join(per_block, ["region", "geoid"], "left")
+        .select("school_id", "source", "n_blocks", F.col("_nb").alias("n_buildings"))
+    )
+    multi_schools = per_school.filter(F.col("n_blocks") > 1).select("school_id", "source", "n_blocks")
+    multi_blocks = placed.join(multi_schools.select("school_id", "source"), ["school_id", "source"], "left_semi")
+    touching = multi_blocks.join(block_buildings, ["region", "geoid"]).select("school_id", "source", "building_id").distinct()
+    multi = multi_schools.join(
+        touching.groupBy("school_id", "source").agg(F.count(F.lit(1)).alias("n_buildings")), ["school_id", "source"], "left"
+    )
+    out = single.unionByName(multi)
     return out.select("school_id", "source", "n_blocks", F.coalesce("n_buildings", F.lit(0)).cast("long").alias("n_buildings"))
 
 

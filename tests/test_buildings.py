@@ -148,3 +148,53 @@ def test_height_reports_equal_pandas(spark, sf001, blocks):
         for r in B.buildings_per_school_block(pairs).collect()
     }
     assert blocks_got == blocks_want
+
+
+def test_stream_error_and_ledger_files(spark, sf001, blocks):
+    import pyarrow as pa
+
+    fp_all = pq.read_table(os.path.join(sf001, "footprints.parquet"))
+    outcomes = {r.name: r for r in B.tile_outcomes(tables.footprints(spark, sf001), blocks).collect()}
+    matched = sorted(n for n, r in outcomes.items() if r.status == "matched")
+    assert len(matched) >= 3
+    good, broken, listed = matched[:3]
+    stage = tempfile.mkdtemp(prefix="arrivals-")
+    os.makedirs(os.path.join(stage, "footprints.parquet"))
+    os.makedirs(os.path.join(stage, "tile_listing.parquet"))
+    names = fp_all.column("source_tile").to_pylist()
+    parts = []
+    for name in (good, broken, listed):
+        part = fp_all.filter(pa.array([n == name for n in names]))
+        if name == broken:
+            # The file's coordinate system is removed: made up for the test.
+            part = part.set_column(part.schema.get_field_index("srid"), "srid", pa.nulls(part.num_rows, pa.int32()))
+        parts.append(part)
+    pq.write_table(pa.concat_tables(parts), os.path.join(stage, "footprints.parquet", "part-000.parquet"))
+    # Two equal listings of 5,000 bytes admit each file (made-up listings).
+    t0 = 1_770_000_000_000_000
+    listing = pa.table(
+        {
+            "entry_id": pa.array(range(6), pa.int64()),
+            "listed_at": pa.array([t0 + i * 15_000_000 for i in range(6)], pa.timestamp("us", tz="UTC")),
+            "path": [f"/incoming/{n}" for n in (good, broken, listed) for _ in range(2)],
+            "name": [n for n in (good, broken, listed) for _ in range(2)],
+            "length": pa.array([5000] * 6, pa.int64()),
+            "modified_at": pa.array([t0] * 6, pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(listing, os.path.join(stage, "tile_listing.parquet", "part-000.parquet"))
+    ledger = spark.createDataFrame([(1, f"  {listed}\r"), (2, "   ")], "line_no long, line string")
+    root = tempfile.mkdtemp(prefix="stream-")
+    schema = tables.footprints(spark, sf001).schema
+    stream = BuildingStream(spark, root, blocks, schema, ledger_lines=ledger)
+    stream.start_admission(tables.stream_table(spark, stage, tables.TILE_LISTING)).awaitTermination()
+    stream.start_processing(tables.stream_table(spark, stage, tables.FOOTPRINTS)).awaitTermination()
+    stream.process_pending()
+    got = {r.name: r.status for r in stream.outcomes().collect()}
+    assert got == {good: "matched", broken: "error"}
+    assert {r.source_tile for r in stream.result().select("source_tile").distinct().collect()} == {good}
+    assert {r.name for r in stream.retirable().collect()} == {good}
+    before = bag(stream.result(), B.OUTPUT_COLUMNS)
+    # Replaying the processing of the last batch adds nothing.
+    stream.process_pending(batch_id=0, touched=[good, broken])
+    assert bag(stream.result(), B.OUTPUT_COLUMNS) == before

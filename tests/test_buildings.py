@@ -198,3 +198,21 @@ def test_stream_error_and_ledger_files(spark, sf001, blocks):
     # Replaying the processing of the last batch adds nothing.
     stream.process_pending(batch_id=0, touched=[good, broken])
     assert bag(stream.result(), B.OUTPUT_COLUMNS) == before
+
+
+def test_sketches_within_their_error(spark, sf001, blocks):
+    fp = tables.footprints(spark, sf001)
+    pairs = B.footprint_matches(fp, blocks).select("building_id", "source_tile", "feature_index", "region", "geoid", "height")
+    exact = {(r.source_tile, r.region): r.buildings for r in B.match_counts(fp, pairs).collect()}
+    approx = {(r.source_tile, r.region): r.approx_buildings for r in B.approx_match_counts(fp, pairs).collect()}
+    assert approx.keys() == exact.keys()
+    close = [abs(approx[k] - v) <= 0.05 * v for k, v in exact.items()]
+    assert sum(close) >= 0.95 * len(close)
+    assert all(approx[k] == 0 for k, v in exact.items() if v == 0)
+    heights = B.building_heights(pairs, positive_only=True).toPandas().dropna()
+    for r in B.approx_height_quantiles(pairs).collect():
+        h = sorted(heights[heights.region == r.region].height)
+        n = len(h)
+        for q, value in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            ranks = [i for i, x in enumerate(h, 1) if x == value]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= max(1, 0.01 * n)

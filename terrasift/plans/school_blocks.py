@@ -92,10 +92,24 @@ def prepared_school_blocks(spark: SparkSession, facilities, public, private, blo
     # The layer depends only on the four input tables: one written for the same input files
     # is read back instead of being computed again.
     path = f"{folder}/{label}-{session.input_signature(facilities, public, private, blocks)}"
+    known = _PROFILED.get((id(spark.sparkContext._jvm), path))
+    if known is not None and session.stage_exists(spark, path):
+        return known
     if session.stage_exists(spark, path):
         layer = spark.read.parquet(path)
     else:
         layer = session.materialize(school_block_layer(facilities, public, private, blocks), path)
+    prepared = _profile(spark, layer, path)
+    _PROFILED[(id(spark.sparkContext._jvm), path)] = prepared
+    return prepared
+
+
+# Profiles of written layers already measured in this process, by layer path.
+_PROFILED: dict = {}
+
+
+def _profile(spark: SparkSession, layer: DataFrame, path: str) -> SchoolBlocks:
+    """Rows, systems and grid levels per region, tiles touched and bytes of a written layer."""
     stats = layer.groupBy("region", "srid").agg(F.count(F.lit(1)).alias("n"), F.collect_set("level").alias("levels")).collect()
     if not stats:
         raise NoRegionLayer("no school-block layer has rows in either country")

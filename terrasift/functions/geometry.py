@@ -91,17 +91,26 @@ def finite_vertices(geom) -> Column:
 
 @by_name
 def bounds(geom) -> Column:
-    """``struct<xmin, ymin, xmax, ymax>`` over the finite vertices; null when there are none."""
-    vs = finite_vertices(geom)
-    xs = F.transform(vs, lambda v: v["x"])
-    ys = F.transform(vs, lambda v: v["y"])
-    box = F.struct(
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
+    """``struct<xmin, ymin, xmax, ymax>`` over the finite vertices; null when there are none.
+
+    One ``aggregate`` pass over the vertices: the running box is a lambda variable, so the
+    vertex list is walked once per row.
+    """
+    inf = float("inf")
+    start = F.struct(
+        F.lit(inf).alias("xmin"), F.lit(inf).alias("ymin"), F.lit(-inf).alias("xmax"), F.lit(-inf).alias("ymax")
     )
-    return F.when(F.size(vs) > 0, box)
+
+    def step(box, v):
+        grown = F.struct(
+            F.least(box["xmin"], v["x"]).alias("xmin"),
+            F.least(box["ymin"], v["y"]).alias("ymin"),
+            F.greatest(box["xmax"], v["x"]).alias("xmax"),
+            F.greatest(box["ymax"], v["y"]).alias("ymax"),
+        )
+        return F.when(_finite(v["x"]) & _finite(v["y"]), grown).otherwise(box)
+
+    return F.aggregate(vertices(geom), start, step, lambda box: F.when(box["xmin"] <= box["xmax"], box))
 
 
 def map_vertices(geom, fn) -> Column:

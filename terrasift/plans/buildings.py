@@ -89,7 +89,9 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
     from terrasift.functions import tiles as T
 
     def option(r: str, keep) -> Column:
-        return F.struct(F.lit(r).alias("region"), keep.alias("keep"), crs.ensure_crs("_raw", "_fsrid", layers.REGION_SRID[r]).alias("g"))
+        # The projection is evaluated only for a kept region.
+        g = F.when(keep, crs.ensure_crs("_raw", "_fsrid", layers.REGION_SRID[r]))
+        return F.struct(F.lit(r).alias("region"), keep.alias("keep"), g.alias("g"))
 
     if tiles is None:
         options = F.array(*[option(r, F.lit(True)) for r in regions])

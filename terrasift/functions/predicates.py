@@ -30,43 +30,52 @@ def _ring_edges(r, fn) -> Column:
     )
 
 
-def _on_segment(ax, ay, bx, by, px, py) -> Column:
-    return (
-        (_orient(ax, ay, bx, by, px, py) == 0)
-        & (px >= F.least(ax, bx))
-        & (px <= F.greatest(ax, bx))
-        & (py >= F.least(ay, by))
-        & (py <= F.greatest(ay, by))
-    )
-
-
-def _crossings(r, px, py) -> Column:
-    """Number of ring edges crossed by the ray from p towards +x."""
-    n = F.size(r)
-
-    def step(acc, i):
-        ax, ay = r[i]["x"], r[i]["y"]
-        bx, by = r[F.pmod(i + 1, n)]["x"], r[F.pmod(i + 1, n)]["y"]
-        straddles = (ay > py) != (by > py)
-        right = (_orient(ax, ay, bx, by, px, py) > 0) == (by > ay)
-        return acc + F.when(straddles & right, F.lit(1)).otherwise(F.lit(0))
+def _nonempty(r) -> Column:
+    return F.size(r) > 0
 
-    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), step)
 
+def _ring_scan(r, px, py) -> Column:
+    """One pass over a ring's edges: ``struct<c: crossings of the +x ray, on: p on an edge>``.
 
-def _nonempty(r) -> Column:
-    return F.size(r) > 0
+    The running state carries the previous vertex, starting from the last one, so every edge
+    (the closing one included) is visited once and each vertex is read once.
+    """
+    last = F.element_at(r, -1)
+    start = F.struct(last["x"].alias("x"), last["y"].alias("y"), F.lit(0).alias("c"), F.lit(False).alias("on"))
+
+    def step(acc, v):
+        ax, ay, bx, by = acc["x"], acc["y"], v["x"], v["y"]
+        o = _orient(ax, ay, bx, by, px, py)
+        on = (
+            (o == 0)
+            & (px >= F.least(ax, bx))
+            & (px <= F.greatest(ax, bx))
+            & (py >= F.least(ay, by))
+            & (py <= F.greatest(ay, by))
+        )
+        crosses = ((ay > py) != (by > py)) & ((o > 0) == (by > ay))
+        return F.struct(
+            bx.alias("x"),
+            by.alias("y"),
+            (acc["c"] + F.when(crosses, F.lit(1)).otherwise(F.lit(0))).alias("c"),
+            (acc["on"] | on).alias("on"),
+        )
+
+    scanned = F.aggregate(r, start, step, lambda acc: F.struct(acc["c"].alias("c"), acc["on"].alias("on")))
+    return F.when(_nonempty(r), scanned).otherwise(F.struct(F.lit(0).alias("c"), F.lit(False).alias("on")))
 
 
 def point_in_part(rings, px, py) -> Column:
-    """Point in one polygon (shell and holes), boundary inclusive."""
-    on_edge = F.exists(
-        rings, lambda r: _nonempty(r) & _ring_edges(r, lambda ax, ay, bx, by: _on_segment(ax, ay, bx, by, px, py))
-    )
-    crossings = F.aggregate(
-        rings, F.lit(0), lambda acc, r: acc + F.when(_nonempty(r), _crossings(r, px, py)).otherwise(F.lit(0))
+    """Point in one polygon (shell and holes), boundary inclusive: on an edge of any ring, or
+    inside an odd number of rings."""
+    scans = F.transform(rings, lambda r: _ring_scan(r, px, py))
+    total = F.aggregate(
+        scans,
+        F.struct(F.lit(0).alias("c"), F.lit(False).alias("on")),
+        lambda acc, s: F.struct((acc["c"] + s["c"]).alias("c"), (acc["on"] | s["on"]).alias("on")),
+        lambda acc: acc["on"] | (F.pmod(acc["c"], F.lit(2)) == 1),
     )
-    return on_edge | (F.pmod(crossings, F.lit(2)) == 1)
+    return total
 
 
 @by_name

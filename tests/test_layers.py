@@ -63,3 +63,16 @@ def test_grow_building_layer_from_footprints(spark, sf001):
     once = building_layer.grow_building_layer(spark, fp, path).count()
     again = building_layer.grow_building_layer(spark, fp, path).count()
     assert once == again > 0
+
+
+def test_geometry_column_detection_order_and_case(spark):
+    import pytest
+
+    from terrasift.operators.cleaning import NoGeometryColumn, detect_geometry_column, normalize_geometry_column
+
+    df = spark.createDataFrame([(1, b"a", b"b")], "id int, SHAPE binary, geom binary")
+    assert detect_geometry_column(df) == "SHAPE"
+    assert normalize_geometry_column(df).columns == ["id", "geometry", "geom"]
+    assert detect_geometry_column(spark.createDataFrame([(b"x",)], "Wkb_Geometry binary")) == "Wkb_Geometry"
+    with pytest.raises(NoGeometryColumn):
+        detect_geometry_column(spark.createDataFrame([(1,)], "id int"))

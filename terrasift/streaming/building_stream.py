@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from terrasift.operators.ledger import ledger_names
 from terrasift.plans import buildings as B
 from terrasift.plans import school_blocks as sb
+from terrasift.sources import tables
 from terrasift.streaming import admission
 
 log = logging.getLogger(__name__)
@@ -76,7 +77,8 @@ class Landing:
             raise
         if names is not None:
             df = df.filter(F.col("source_tile").isin(sorted(names)))
-        return df.select(*self.schema.fieldNames())
+        # Landed batches are many small files, which a scan packs into few tasks.
+        return tables.spread(df.select(*self.schema.fieldNames()), ["source_tile", "feature_index"])
 
 
 class BuildingStream:
@@ -142,39 +144,51 @@ class BuildingStream:
             return set()
         return {r["name"] for r in ledger_names(self.ledger_lines).select("name").collect()}
 
-    def candidates(self, touched: list[str] | None) -> list[str] | None:
+    def _admitted(self) -> set:
+        return {r["name"] for r in admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()}
+
+    def _sets(self) -> dict:
+        """The small per-file sets a pass decides with: admitted names (none for a given
+        table), recorded outcomes and ledger names. Each holds file names only, bounded by the
+        tile grid."""
+        return {
+            "admitted": None if self.source is not None else self._admitted(),
+            "recorded": self._recorded(),
+            "listed": self._listed(),
+        }
+
+    def candidates(self, touched: list[str] | None, sets: dict | None = None) -> list[str] | None:
         """Files worth checking now: those the batch touched, and admitted files with no outcome.
 
-        ``None`` means every file of a given source table. Every set here holds file names,
-        bounded by the tile grid.
+        ``None`` means every file of a given source table.
         """
         if self.source is not None:
             return None
-        recorded = self._recorded()
-        admitted = {r["name"] for r in admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()}
+        sets = self._sets() if sets is None else sets
+        admitted, recorded = sets["admitted"], sets["recorded"]
         out = (set(touched or []) & admitted) | {a for a in admitted if a not in recorded}
-        return sorted(out - self._listed())
+        return sorted(out - sets["listed"])
 
-    def pending(self, status: list) -> list[str]:
+    def pending(self, status: list, sets: dict | None = None) -> list[str]:
         """Files of ``status`` that are admitted, not in the input ledger, and not done with all
         the rows they have now."""
+        sets = self._sets() if sets is None else sets
         names = {r["source_tile"]: r["n_input"] for r in status}
-        if self.source is None:
-            admitted = {r["name"] for r in admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()}
-            names = {k: v for k, v in names.items() if k in admitted}
-        listed = self._listed()
-        recorded = self._recorded()
+        if sets["admitted"] is not None:
+            names = {k: v for k, v in names.items() if k in sets["admitted"]}
+        recorded = sets["recorded"]
         return sorted(
-            k for k, v in names.items() if k not in listed and recorded.get(k) not in ((B.MATCHED, v), (B.EMPTY, v))
+            k for k, v in names.items() if k not in sets["listed"] and recorded.get(k) not in ((B.MATCHED, v), (B.EMPTY, v))
         )
 
     def process_pending(self, batch_id: int = -1, touched: list[str] | None = None) -> list[str]:
         """Processes the pending files among the candidates; returns their names."""
-        candidates = self.candidates(touched)
+        sets = self._sets()
+        candidates = self.candidates(touched, sets)
         if candidates is not None and not candidates:
             return []
         status = B.tile_status(self.rows(candidates)).collect()
-        names = self.pending(status)
+        names = self.pending(status, sets)
         if not names:
             return []
         chosen = [r for r in status if r["source_tile"] in set(names)]

@@ -13,15 +13,28 @@ class MissingWorkFolder(RuntimeError):
     pass
 
 
+# One folder per Spark context in local mode when the setting is absent.
+_LOCAL_FOLDERS: dict = {}
+
+
 def work_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their materialised stages, manifests, layers and ledgers below it, so that a
-    lost executor never takes the only copy of a stage with it.
+    lost executor never takes the only copy of a stage with it. A session in local mode (one
+    machine, every task in one JVM) without the setting gets a folder of its own; on a
+    cluster the setting is required.
     """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
     if not folder:
         folder = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        key = spark.sparkContext.applicationId
+        if key not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="terrasift-work-")
+        folder = _LOCAL_FOLDERS[key]
     if not folder:
         raise MissingWorkFolder(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     return folder.rstrip("/")

@@ -35,7 +35,8 @@ def _admit(min_bytes: int):
                 out.append((key[0], name, length, listed_at))
             last = length
         state.update((last, admitted))
-        yield pd.DataFrame(out, columns=["path", "name", "length", "admitted_at"])
+        if out:
+            yield pd.DataFrame(out, columns=["path", "name", "length", "admitted_at"])
 
     return step
 

@@ -72,3 +72,27 @@ def test_manifests(spark):
 def test_format_size(spark):
     df = spark.createDataFrame([(1024**3,), (5 * 1024**2 + 5243,), (0,), (1536 * 1024**3,)], "b long")
     assert [r[0] for r in df.select(T.format_size("b")).collect()] == ["1.00 GB", "5.01 MB", "0.00 MB", "1536.00 GB"]
+
+
+def test_plans_equal_python_loops(spark, sf001):
+    import math
+    from collections import Counter
+
+    from terrasift.plans import school_blocks as sb
+
+    blocks = sb.both_countries(sb.prepared_job_layer(spark, sf001).layer)
+    boxes = [(r.min_lon, r.min_lat, r.max_lon, r.max_lat) for r in blocks.collect()]
+    boxes = [b for b in boxes if all(v is not None and math.isfinite(v) for v in b)]
+    legacy, exact = Counter(), Counter()
+    for x0, y0, x1, y1 in boxes:
+        names = set()
+        for lat in range(int(y0), int(y1) + 2):
+            for lon in range(int(x0), int(x1) + 2):
+                names.add(f"N{math.floor(lat / 5) * 5:02d}_W{abs(math.floor(lon / 5) * 5):03d}")
+        legacy.update(names)
+        for s in range(math.floor(y0 / 5) * 5, math.floor(y1 / 5) * 5 + 1, 5):
+            for w in range(math.floor(x0 / 5) * 5, math.floor(x1 / 5) * 5 + 1, 5):
+                exact[f"{'N' if s >= 0 else 'S'}{abs(s):02d}_{'W' if w < 0 else 'E'}{abs(w):03d}"] += 1
+    assert {r.tile: r.n_blocks for r in P.required_tiles_legacy(blocks).collect()} == dict(legacy)
+    assert {r.tile: r.n_blocks for r in P.required_tiles_exact(blocks).collect()} == dict(exact)
+    assert {r.tile for r in P.tile_plan(blocks).collect()} == set(legacy)

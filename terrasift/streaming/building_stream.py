@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,14 +195,18 @@ class BuildingStream:
         chosen = [r for r in status if r["source_tile"] in set(names)]
         status_df = self.spark.createDataFrame(chosen, STATUS_SCHEMA)
         rows = self.rows(names)
-        matched = B.buildings_near_schools(rows, self.blocks, status=status_df)
-        # Data first: one partition per file, replaced as a whole.
-        matched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(
-            self.output_path
-        )
-        # Then the ledger of outcomes, computed from the committed rows.
-        written = _read_or_empty(self.spark, self.output_path, "source_tile string").filter(F.col("source_tile").isin(names))
-        n_out = written.groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n"))
+        # The pass's matched rows are kept (memory, then disk) so that their per-file counts
+        # come from the rows just written instead of a second match or a re-read.
+        matched = B.buildings_near_schools(rows, self.blocks, status=status_df).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Data first: one partition per file, replaced as a whole.
+            matched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(
+                self.output_path
+            )
+            n_out = matched.groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n")).collect()
+        finally:
+            matched.unpersist()
+        n_out = self.spark.createDataFrame([tuple(r) for r in n_out], "source_tile string, _n bigint")
         joined = status_df.join(n_out, "source_tile", "left")
         n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
         outcome = joined.select(

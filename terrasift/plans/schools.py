@@ -315,3 +315,21 @@ def missing_column_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def school_layer_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return school_layer_summary(spark, *_inputs(spark, folder))
+
+
+# DuckDB SQL over the two school tables stating the schema reports, used to check them.
+_SCHOOL_COLUMNS_SQL = """
+WITH c AS (
+  SELECT 'public' AS file, column_name AS col FROM (DESCRIBE public_schools)
+  UNION ALL SELECT 'private' AS file, column_name AS col FROM (DESCRIBE private_schools)
+), presence AS (
+  SELECT col AS "column", count(*)::INTEGER AS present, (2 - count(*))::INTEGER AS missing,
+    list_sort(list_filter(['private', 'public'], lambda x: NOT list_contains(list(file), x))) AS missing_from
+  FROM c GROUP BY col
+)
+"""
+SCHOOL_COLUMN_PRESENCE_SQL = _SCHOOL_COLUMNS_SQL + 'SELECT "column", present, missing, missing_from FROM presence'
+MISSING_COLUMN_RANKING_SQL = _SCHOOL_COLUMNS_SQL + """
+SELECT "column", missing, (row_number() OVER (ORDER BY missing DESC, "column"))::INTEGER AS rank
+FROM presence WHERE missing > 0
+"""

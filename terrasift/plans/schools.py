@@ -333,3 +333,7 @@ MISSING_COLUMN_RANKING_SQL = _SCHOOL_COLUMNS_SQL + """
 SELECT "column", missing, (row_number() OVER (ORDER BY missing DESC, "column"))::INTEGER AS rank
 FROM presence WHERE missing > 0
 """
+DEDUPE_BLOCK_GEOMETRIES_SQL = """
+SELECT arg_min(geoid, (source_file, geoid)) AS geoid, min(source_file) AS source_file, (count(*) - 1)::BIGINT AS n_removed
+FROM census_blocks WHERE region = 'US' GROUP BY geometry
+"""

@@ -7,13 +7,13 @@ agree on at least ``MATCHES`` of them but for about one pair in five million, so
 2. every (coordinate, value) that two sets share is a posting list. A pair that agrees often
    enough must meet in the lists that remain when each document skips its ``MATCHES - 1``
    longest ones; documents that share fewer coordinates than that leave here;
-3. within a list, collisions with a central member gather canopies. A pair at distance 0.2 or
-   less is always in one canopy, by the triangle inequality of the Jaccard distance;
-4. within a canopy, links are confirmed on the full shingle sets, from linked documents to those
+3. within a list, documents that collide often enough are chained to the smallest of them, and the
+   chains of all lists are merged into blocks: each document is in one block at most;
+4. within a block, links are confirmed on the full shingle sets, from linked documents to those
    not yet reached, so a group of thousands of copies isn't compared pair by pair;
-5. connected components of the links are found by star contraction in Spark.
+5. connected components, of chains and then of links, are found by star contraction in Spark.
 
-Lists and canopies above ``BLOCK`` members are dealt out as pairs of blocks.
+Lists and blocks above ``BLOCK`` members are dealt out as pairs of blocks.
 
 Documents without words (null, empty or white-space texts) have an empty set and link with
 nothing. A text shorter than a shingle is one shingle. Rows that share an id are one document
@@ -36,10 +36,6 @@ from terrasift.session import materialize, run_folder
 COORDINATES = 48
 MATCHES = 22
 BLOCK = 4096
-# Canopies: a member this near to the centre needs no canopy of its own; all this near belong to it.
-NEAR_MATCHES = 30
-CANOPY_MATCHES = 15
-
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -81,7 +77,7 @@ def with_signatures(docs: DataFrame, doc_id: str, text: str, words: int) -> Data
     return docs.select(F.col(doc_id).alias("doc"), features(F.col(text)).alias("f")).select("doc", "f.*")
 
 
-def in_blocks(rows: DataFrame, key: str, item: Column) -> DataFrame:
+def in_parts(rows: DataFrame, key: str, item: Column) -> DataFrame:
     """Adds ``part``: groups above ``BLOCK`` rows are dealt out so that any two rows meet in some part."""
     sizes = rows.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / BLOCK).cast("int").alias("_n"))
     own = F.pmod(item, F.col("_n")).cast("int")
@@ -128,32 +124,24 @@ def whole_runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.D
         yield pd.concat(rest, ignore_index=True)
 
 
-def list_canopies(docs: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Centre and members of each canopy of a posting list; lone documents have none."""
-    left = np.ones(len(docs), dtype=bool)
-    while left.any():
-        centre = int(np.argmax(left))
-        matches = (signatures == signatures[centre]).sum(axis=1)
-        left &= matches < NEAR_MATCHES
-        left[centre] = False
-        members = matches >= CANOPY_MATCHES
-        if members.sum() > 1:
-            yield int(docs[centre]), docs[members]
+def list_chains(docs: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(doc, first) of the documents of a posting list that collide often enough, over others too."""
+    left = np.arange(len(docs))
+    while len(left) > 1:
+        first, queue, left = left[0], [left[0]], left[1:]
+        while queue and len(left):
+            near = (signatures[left] == signatures[queue.pop()]).sum(axis=1) >= MATCHES
+            yield from ((int(docs[i]), int(docs[first])) for i in left[near])
+            queue += left[near].tolist()
+            left = left[~near]
 
 
-def canopies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def chains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in whole_runs(frames, ["token", "part"]):
-        frame = frame.sort_values(["token", "part", "doc"])
         docs, signatures = frame["doc"].to_numpy(), np.stack(frame["signature"].to_numpy())
         bounds = runs([frame["token"].to_numpy(), frame["part"].to_numpy()])
-        found = {
-            (centre, doc)
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-            if b - a > 1
-            for centre, members in list_canopies(docs[a:b], signatures[a:b])
-            for doc in members.tolist()
-        }
-        yield pd.DataFrame(list(found), columns=["centre", "doc"], dtype="int64")
+        found = {pair for a, b in zip(bounds[:-1], bounds[1:], strict=True) for pair in list_chains(docs[a:b], signatures[a:b])}
+        yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
 
 def confirmed_links(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -211,9 +199,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     features = materialize(with_signatures(docs, doc_id, text, words), run_folder(spark, "signatures"))
     equal = features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.first("signature").alias("signature"))
     equal = materialize(equal, run_folder(spark, "shingle-sets"))
-    lists = in_blocks(posting_lists(equal.select(F.col("first").alias("doc"), "signature")), "token", F.xxhash64("doc"))
-    lists = lists.repartition("token", "part").sortWithinPartitions("token", "part")
-    members = materialize(lists.mapInPandas(canopies, "centre bigint, doc bigint").distinct(), run_folder(spark, "canopies"))
+    lists = in_parts(posting_lists(equal.select(F.col("first").alias("doc"), "signature")), "token", F.xxhash64("doc"))
+    lists = lists.repartition("token", "part").sortWithinPartitions("token", "part", "doc")
+    pairs = materialize(lists.mapInPandas(chains, "a bigint, b bigint").distinct(), run_folder(spark, "chains"))
+    blocks = components(pairs)
+    members = blocks.union(blocks.select("component", "component")).distinct().select("doc", F.col("component").alias("block"))
+    members = materialize(members, run_folder(spark, "blocks"))
 
     @F.arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -221,20 +212,20 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             yield pa.array([shingle_hashes(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_runs(frames, ["centre", "part"]):
-            bounds = runs([frame["centre"].to_numpy(), frame["part"].to_numpy()])
+        for frame in whole_runs(frames, ["block", "part"]):
+            bounds = runs([frame["block"].to_numpy(), frame["part"].to_numpy()])
             found: list[tuple[int, int]] = []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 found += confirmed_links(frame["doc"].to_numpy()[a:b], frame["shingles"].tolist()[a:b], percent)
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    wanted = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(members.select("doc").distinct(), "doc")
+    wanted = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(members.select("doc"), "doc")
     sets = wanted.select("doc", shingles("text").alias("shingles"))
-    groups = in_blocks(members, "centre", F.xxhash64("doc")).join(sets, "doc").repartition("centre", "part").sortWithinPartitions("centre", "part")
-    near = groups.mapInPandas(links, "a bigint, b bigint")
-    same = features.join(equal.select("digest", "first"), "digest").select(F.col("doc").alias("a"), F.col("first").alias("b")).where("a <> b")
-    labels = components(near.union(same))
-    found = features.select("doc", "n_shingles").join(labels, "doc", "left")
+    groups = in_parts(members, "block", F.xxhash64("doc")).join(sets, "doc").repartition("block", "part").sortWithinPartitions("block", "part")
+    near = materialize(groups.mapInPandas(links, "a bigint, b bigint"), run_folder(spark, "links"))
+    labels = components(near).select(F.col("doc").alias("first"), "component")
+    firsts = equal.select("digest", "first").join(labels, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
+    found = features.join(firsts, "digest", "left")
     component = F.coalesce("component", "doc")
     return found.select(F.col("doc").alias(doc_id), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc")).alias("kept"))
 

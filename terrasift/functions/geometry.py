@@ -131,8 +131,13 @@ def first_point(geom) -> Column:
 
 
 def _ring_area2(r) -> Column:
-    """Twice the signed shoelace area of a ring (closing edge included)."""
+    """Twice the signed shoelace area of a ring (closing edge included).
+
+    Vertices are taken relative to the first: products of projected coordinates in the
+    millions would lose the digits that a small building's area needs.
+    """
     n = F.size(r)
+    r = F.transform(r, lambda v: F.struct((v["x"] - r[0]["x"]).alias("x"), (v["y"] - r[0]["y"]).alias("y")))
     total = F.aggregate(
         F.sequence(F.lit(0), n - 1),
         F.lit(0.0),

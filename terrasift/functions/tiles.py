@@ -107,9 +107,11 @@ def is_urban(tile) -> Column:
 
 def format_size(nbytes) -> Column:
     """Readable size: GB of 1024**3 bytes from one GB up, otherwise MB of 1024**2; two decimals, half up."""
-    b = _c(nbytes).cast("decimal(38,0)")
-    gb = F.lit(1024**3).cast("decimal(38,0)")
-    mb = F.lit(1024**2).cast("decimal(38,0)")
-    as_gb = F.format_string("%s GB", F.round(b / gb, 2).cast("decimal(38,2)").cast("string"))
-    as_mb = F.format_string("%s MB", F.round(b / mb, 2).cast("decimal(38,2)").cast("string"))
-    return F.when(b >= gb, as_gb).otherwise(as_mb)
+    b = _c(nbytes).cast("long")
+
+    def rounded(unit: int, name: str) -> Column:
+        # Hundredths in whole numbers, so that the value is rounded once.
+        hundredths = F.floor((200 * b.cast("decimal(38,0)") + unit) / F.lit(2 * unit).cast("decimal(38,0)")).cast("long")
+        return F.format_string(f"%d.%02d {name}", F.floor(hundredths / 100), hundredths % 100)
+
+    return F.when(b >= 1024**3, rounded(1024**3, "GB")).otherwise(rounded(1024**2, "MB"))

@@ -68,8 +68,10 @@ class _Reader:
         code &= 0x0FFFFFFF
         if code >= 1000:
             iso = code // 1000
+            if iso not in (1, 2, 3):
+                raise WKBError(f"unsupported geometry type {code}")
             code %= 1000
-            dims = 2 + {1: 1, 2: 1, 3: 2}.get(iso, 0)
+            dims = 2 + {1: 1, 2: 1, 3: 2}[iso]
         if has_srid:
             self.count(prefix)
         if code not in TYPE_NAMES:

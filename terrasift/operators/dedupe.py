@@ -21,13 +21,14 @@ def first_per_geometry(
     Identical rows tie and one of them is kept. With ``count_as`` the group size is added.
     """
     rest = [c for c in df.columns if c != geometry and c not in order]
-    key = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    key = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest], F.col(geometry))
     aggs = [F.min(key).alias("_first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    grouped = df.groupBy(geometry).agg(*aggs)
+    # A digest stands for the shape, so that no exchange or sort compares whole shapes.
+    grouped = df.groupBy(F.sha2(geometry, 256).alias("_shape")).agg(*aggs)
     extra = [count_as] if count_as else []
-    return grouped.select(*[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]], geometry, *extra)
+    return grouped.select(*[F.col(f"_first.{c}").alias(c) for c in [*order, *rest, geometry]], *extra)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift import session
 from terrasift.functions import crs
 from terrasift.functions import geometry as G
 from terrasift.functions.predicates import polygons_intersect
@@ -68,10 +69,13 @@ def tile_status(footprints: DataFrame) -> DataFrame:
 def usable_footprints(footprints: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Rows of usable files with non-null geometry: attributes, WKB, ``_fsrid`` and ``_raw``.
 
-    ``status`` is ``tile_status`` of the same rows when it is already known. The status
-    table has one row per file, so the optimizer broadcasts it once measured.
+    ``status`` is ``tile_status`` of the same rows when it is already known. It is written
+    first: one row per file, of measured size, is broadcast from the start, so the footprints
+    aren't shuffled on their file.
     """
-    status = tile_status(footprints) if status is None else status
+    if status is None:
+        spark = footprints.sparkSession
+        status = session.materialize(tile_status(footprints), session.run_folder(spark, "tile-status"))
     ok = status.filter(F.col("error").isNull()).select("source_tile", F.col("srid").alias("_fsrid"))
     rows = footprints.filter(F.col("geometry").isNotNull()).join(ok, "source_tile")
     return rows.select(*FOOTPRINT_ATTRIBUTES, "geometry", "_fsrid", from_wkb("geometry").alias("_raw")).filter(
@@ -98,7 +102,8 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
     else:
         cover = F.transform(
             T.exact_cover(F.col("_dbox.xmin"), F.col("_dbox.ymin"), F.col("_dbox.xmax"), F.col("_dbox.ymax")),
-            lambda t: T.tile_key(t["south"], t["west"]),
+            # Block tiles lie in [-180, 180); a footprint's box may reach past it.
+            lambda t: T.tile_key(t["south"], F.pmod(t["west"] + 180, F.lit(360)) - 180),
         )
         fp = fp.withColumn("_dbox", G.bounds(crs.ensure_crs("_raw", "_fsrid", crs.WGS84)))
         keep = {r: F.coalesce(F.arrays_overlap(cover, F.array(*[F.lit(k) for k in tiles.get(r, [])])), F.lit(False)) for r in regions}

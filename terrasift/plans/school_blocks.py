@@ -10,7 +10,7 @@ building join then reads a measured, lineage-free table instead of recomputing t
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +56,8 @@ def school_block_layer(facilities: DataFrame, public: DataFrame, private: DataFr
     level the spatial join indexes the block at.
     """
     ca = _with_shapes(fac.canada_school_blocks(facilities, blocks), layers.CA)
-    us = _with_shapes(schools.us_school_blocks(public, private, blocks), layers.US)
+    readable = schools.readable_block_files(blocks.filter(F.col("region") == layers.US))
+    us = _with_shapes(schools.us_school_blocks(public, private, readable), layers.US)
     both = ca.unionByName(us)
     return both.select("*", *degree_box_columns("_dbox"), fit_level("_gbox").alias("level")).drop("_dbox")
 
@@ -79,32 +80,29 @@ class SchoolBlocks:
 
 
 def prepared_school_blocks(spark: SparkSession, facilities, public, private, blocks, label: str = "school-blocks") -> SchoolBlocks:
-    """The layer, written once to the shared work folder when there is one, and profiled.
+    """The layer, written once to the shared work folder and profiled.
 
-    The profile is one small aggregation over the written table: rows and SRID per region
-    and the grid levels in use (at most ``LEVELS`` values), reported to the log. Without a
-    work folder the layer stays a lazy plan and every grid level is probed.
+    The layer depends on the four input tables and on this code: one written for the same input
+    files by the same version is read back. A new one is written under a name of its own and then
+    published by a rename, so two jobs that start together never write into one folder. The
+    profile is one small aggregation over the written table.
     """
-    try:
-        folder = session.work_folder(spark)
-    except session.MissingWorkFolder:
-        return SchoolBlocks(school_block_layer(facilities, public, private, blocks), None, None)
-    # The layer depends only on the four input tables: one written for the same input files
-    # is read back instead of being computed again.
-    path = f"{folder}/{label}-{session.input_signature(facilities, public, private, blocks)}"
-    known = _PROFILED.get((id(spark.sparkContext._jvm), path))
-    if known is not None and session.stage_exists(spark, path):
-        return known
-    if session.stage_exists(spark, path):
-        layer = spark.read.parquet(path)
-    else:
-        layer = session.materialize(school_block_layer(facilities, public, private, blocks), path)
-    prepared = _profile(spark, layer, path)
-    _PROFILED[(id(spark.sparkContext._jvm), path)] = prepared
-    return prepared
-
-
-# Profiles of written layers already measured in this process, by layer path.
+    signature = session.input_signature(facilities, public, private, blocks)
+    path = f"{session.work_folder(spark)}/{label}-v{LAYER_VERSION}-{signature}"
+    if not session.stage_exists(spark, path):
+        draft = session.run_folder(spark, f"{label}-draft")
+        school_block_layer(facilities, public, private, blocks).write.parquet(draft)
+        path = session.publish(spark, draft, path)
+    layer = spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _PROFILED:
+        _PROFILED[key] = _profile(spark, layer, path)
+    return replace(_PROFILED[key], layer=layer)
+
+
+# To be raised with every change to what the stored layer holds.
+LAYER_VERSION = 2
+# Profiles of written layers already measured for a Spark application, by layer path.
 _PROFILED: dict = {}
 
 

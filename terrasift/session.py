@@ -87,3 +87,16 @@ def stage_bytes(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> str:
+    """Gives a finished stage its lasting name; returns where it can be read.
+
+    When another job has published there meanwhile, the draft stays and is read where it is.
+    """
+    if stage_exists(spark, path):
+        return path
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    moved = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target)
+    return path if moved and stage_exists(spark, path) else draft

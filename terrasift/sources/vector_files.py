@@ -210,6 +210,32 @@ def _signed_area2(xy: list) -> float:
     return sum(xy[i][0] * xy[i + 1][1] - xy[i + 1][0] * xy[i][1] for i in range(len(xy) - 1))
 
 
+def _ring_holds(ring: list, point: tuple) -> bool:
+    """Whether a ray from the point to the right crosses the ring an odd number of times."""
+    x, y = point
+    crossed = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            crossed = not crossed
+    return crossed
+
+
+def _polygons(rings: list[list]) -> list[list]:
+    """Shells, each with its holes: a hole joins the smallest shell around it, in whatever order rings come.
+
+    A shell runs clockwise (negative signed area), a hole the other way. A hole that no shell
+    holds is taken as a shell.
+    """
+    shells = [[r] for r in rings if _signed_area2(r) <= 0]
+    for hole in (r for r in rings if _signed_area2(r) > 0):
+        around = [s for s in shells if 2 * sum(_ring_holds(s[0], p) for p in hole) > len(hole)]
+        if around:
+            min(around, key=lambda s: abs(_signed_area2(s[0]))).append(hole)
+        else:
+            shells.append([hole])
+    return shells
+
+
 def _shape_wkb(content: bytes) -> bytes | None:
     (shape_type,) = struct.unpack_from("<i", content, 0)
     if shape_type == 0:
@@ -229,14 +255,7 @@ def _shape_wkb(content: bytes) -> bytes | None:
         if shape_type in (3, 13, 23):
             lines = [struct.pack("<BI", 1, 2) + _ring(r) for r in rings]
             return lines[0] if len(lines) == 1 else struct.pack("<BII", 1, 5, len(lines)) + b"".join(lines)
-        # An outer ring runs clockwise (negative signed area); holes run the other way and
-        # belong to the outer ring before them.
-        polys: list[list] = []
-        for r in rings:
-            if _signed_area2(r) <= 0 or not polys:
-                polys.append([r])
-            else:
-                polys[-1].append(r)
+        polys = _polygons(rings)
         body = [struct.pack("<BII", 1, 3, len(p)) + b"".join(_ring(r) for r in p) for p in polys]
         return body[0] if len(body) == 1 else struct.pack("<BII", 1, 6, len(body)) + b"".join(body)
     raise ValueError(f"unsupported shape type {shape_type}")

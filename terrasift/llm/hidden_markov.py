@@ -16,7 +16,7 @@ count once in a few hundred corpora.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,21 +38,22 @@ FREQUENT_WORDS = 1 << 18
 TOKENS_AT_ONCE = 400_000
 SUM_BLOCK = 512
 
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 @lru_cache(1 << 18)
 def word_code(word: bytes) -> int:
-    """Ten bits for the word's ending, then 54 bits of its hash."""
-    return (xxhash.xxh32_intdigest(word.rstrip(b".,;:!?")[-3:]) % ENDING_CLASSES) << 54 | xxhash.xxh64_intdigest(word) >> 10
+    """Ten bits for the word's ending, then 54 bits of its hash; above the ranks of frequent words."""
+    code = (xxhash.xxh32_intdigest(word.rstrip(b".,;:!?")[-3:]) % ENDING_CLASSES) << 54 | xxhash.xxh64_intdigest(word) >> 10
+    return code | FREQUENT_WORDS
 
 
 END = word_code(b" ")  # no word holds a space
 
 
-def token_codes(text: str | None) -> np.ndarray:
-    words = (text or "").translate(LOWER).encode("utf-8", "surrogatepass").split()
-    return np.fromiter((*map(word_code, words), END), dtype=np.uint64, count=len(words) + 1).view(np.int64)
+def token_codes(text: str | None, code: Callable[[bytes], int] = word_code) -> np.ndarray:
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # of bytes, A-Z only
+    words.append(b" ")
+    return np.fromiter(map(code, words), dtype=np.uint64, count=len(words)).view(np.int64)
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,26 +197,33 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     np.subtract.at(mass, OWN_CLASSES + (own_codes.view(np.uint64) >> np.uint64(54)).astype(int), own_mass)
     log_mass = np.log10(mass)
 
-    order = np.argsort(frequent["code"].to_numpy(), kind="stable")
-    codes, code_counts = frequent["code"].to_numpy()[order], frequent["n"].to_numpy()[order]
-    ranks = order.astype(np.int64)
+    codes = frequent["code"].to_numpy().view(np.uint64)
+    count_logs = np.log10(frequent["n"].to_numpy() + 1.0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = dict(zip(codes.tolist(), range(len(codes)), strict=True))
+
+        @lru_cache(FREQUENT_WORDS)
+        def rank_or_code(word: bytes) -> int:
+            code = word_code.__wrapped__(word)
+            return ranks.get(code, code)
+
         for batch in batches:
             out: dict[str, list] = {k: [] for k in ("classes", "n_tokens", "known", "logs", "class_logs", "rare", "rare_n")}
             for t in batch.column(2):
-                own = token_codes(t.as_py())
-                at = np.minimum(np.searchsorted(codes, own), max(len(codes) - 1, 0))
-                seen = codes[at] == own if len(codes) else np.zeros(len(own), dtype=bool)
-                classes = OWN_CLASSES + (own.view(np.uint64) >> np.uint64(54)).astype(np.int64)
-                single = seen.copy()
-                single[seen] = ranks[at[seen]] < OWN_CLASSES
-                classes[single] = ranks[at[single]]
-                rare, rare_n = np.unique(own[~seen], return_counts=True)
+                own = token_codes(t.as_py(), rank_or_code).view(np.uint64)
+                seen = own < FREQUENT_WORDS
+                classes = own.astype(np.int64)
+                other = own >= OWN_CLASSES
+                theirs = own[other]
+                frequent_too = seen[other]
+                theirs[frequent_too] = codes[theirs[frequent_too]]
+                classes[other] = OWN_CLASSES + (theirs >> np.uint64(54)).astype(np.int64)
+                rare, rare_n = np.unique(own[~seen].view(np.int64), return_counts=True)
                 out["classes"].append(classes.astype(np.uint16).tobytes())
                 out["n_tokens"].append(len(own))
                 out["known"].append(int(seen.sum()))
-                out["logs"].append(float(np.log10(code_counts[at[seen]] + 1.0).sum()))
+                out["logs"].append(float(count_logs[own[seen]].sum()))
                 out["class_logs"].append(float(log_mass[classes].sum()))
                 out["rare"].append(rare)
                 out["rare_n"].append(rare_n)

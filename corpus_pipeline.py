@@ -21,8 +21,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Later copies of long passages go, and documents of which nothing else is left."""
     cut = line_runs.without_repeated_runs(docs)
-    emptied = (F.col("n_deleted_lines") > 0) & ~F.col("text").rlike(r"[^ \t-\r]")
-    shorter = F.when(F.col("n_deleted_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    emptied = (F.col("_deleted") > 0) & ~F.col("text").rlike(r"[^ \t-\r]")
+    shorter = F.when(F.col("_deleted") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where(~emptied).withColumn("n_chars", shorter.cast("long")).select(*docs.columns)
 
 
@@ -39,7 +39,7 @@ def drop_leaked_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """What is left, with its token ids in place of the text."""
     coded = sentencepiece_codec.encode_and_decode(docs)
-    return coded.select(*[c for c in docs.columns if c != "text"], "token_ids")
+    return coded.select(*[c for c in docs.columns if c not in ("text", "token_ids")], "token_ids")
 
 
 STAGES = [

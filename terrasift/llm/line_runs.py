@@ -87,15 +87,16 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def without_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with later copies of passages deleted from ``text``, and ``n_deleted_lines``."""
+    """``docs`` with later copies of passages deleted from ``text``, and ``_deleted``, the number of lines gone."""
     cuts = repeated_lines(docs, doc_id, text).select("doc.*", F.col("lines").alias("_cut"))
     mine = docs.withColumn("_sig", F.xxhash64(text))
     joined = mine.join(cuts, mine[doc_id].eqNullSafe(cuts["id"]) & (mine["_sig"] == cuts["sig"]), "left")
     kept = F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_cut", i))
     shorter = F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[shorter.alias(c) if c == text else mine[c] for c in docs.columns], F.coalesce(F.size("_cut"), F.lit(0)).alias("n_deleted_lines"))
+    return joined.select(*[shorter.alias(c) if c == text else mine[c] for c in docs.columns], F.coalesce(F.size("_cut"), F.lit(0)).alias("_deleted"))
 
 
 def documents_without_repeated_runs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages that an earlier document, or place, already has."""
-    return without_repeated_runs(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text"))
+    cut = without_repeated_runs(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text"))
+    return cut.withColumnRenamed("_deleted", "n_deleted_lines")

@@ -135,31 +135,28 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def judge(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Measured documents with ``measures``, ``base_failed``, ``host_rate`` and the verdict ``kept``.
+    """Measured documents with ``_host_rate`` and the verdict ``_kept`` (further columns may have any other name).
 
     The measured rows are written once to the shared work folder: the host rates and the final
     verdict both read them, and a lost executor doesn't cause a second measuring pass.
     """
-    own = [c for c in measured.columns if c not in ("_m", "_hard", "_soft")]
     measured = materialize(measured, run_folder(measured.sparkSession, "quality"))
-    rates = host_rates(measured, host).select("_host", "host_rate")
+    rates = host_rates(measured, host).select("_host", F.col("host_rate").alias("_host_rate"))
     joined = measured.join(rates, measured[host].eqNullSafe(rates["_host"]), "left")
     return joined.select(
-        *[measured[c] for c in own],
-        F.col("_m").alias("measures"),
-        F.col("_hard").alias("base_failed"),
-        "host_rate",
-        (~F.col("_hard") & ~(F.col("_soft") & (F.col("host_rate") > BAD_HOST_RATE))).alias("kept"),
+        *[measured[c] for c in measured.columns],
+        "_host_rate",
+        (~F.col("_hard") & ~(F.col("_soft") & (F.col("_host_rate") > BAD_HOST_RATE))).alias("_kept"),
     )
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with the columns they had."""
-    return judge(measure(docs)).where("kept").select(*docs.columns)
+    return judge(measure(docs)).where("_kept").select(*docs.columns)
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures and verdict."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     judged = judge(measure(docs).drop("text"))
-    return judged.select("doc_id", "measures.*", "base_failed", "kept", "source", "host_rate")
+    return judged.select("doc_id", "_m.*", F.col("_hard").alias("base_failed"), F.col("_kept").alias("kept"), "source", F.col("_host_rate").alias("host_rate"))

@@ -13,7 +13,7 @@ agree on at least ``MATCHES`` of them but for about one pair in five million, so
    not yet reached, so a group of thousands of copies isn't compared pair by pair;
 5. connected components, of chains and then of links, are found by star contraction in Spark.
 
-Lists and blocks above ``BLOCK`` members are dealt out as pairs of blocks.
+Lists and blocks above ``BLOCK`` members are dealt out as pairs of parts.
 
 Documents without words (null, empty or white-space texts) have an empty set and link with
 nothing. A text shorter than a shingle is one shingle. Rows that share an id are one document

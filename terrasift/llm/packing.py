@@ -18,9 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from terrasift.llm.sentencepiece_codec import codec, model_bytes
+from terrasift.llm.sentencepiece_codec import model_bytes
 
 ROW_LENGTH = 2048
 TOKENS_AT_ONCE = 4_000_000
@@ -98,8 +99,8 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row_length
         return pa.RecordBatch.from_pydict(columns, schema=out)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, pieces, held = codec(model), [], 0
-        kind = np.dtype("<u2" if max(own.library.get_piece_size(), row_length) <= 1 << 16 else "<u4")
+        own, pieces, held = sentencepiece.SentencePieceProcessor(model_proto=model), [], 0
+        kind = np.dtype("<u2" if max(own.get_piece_size(), row_length) <= 1 << 16 else "<u4")
         out = None
         for batch in batches:
             out = out or pa.schema(
@@ -111,7 +112,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row_length
                 ]
             )
             for doc, content in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.append(own.encode(content.as_py() or ""), np.int32(own.end_id)).astype(kind)
+                ids = np.array(own.encode(content.as_py() or "", add_eos=True), dtype=kind)
                 pieces += [(doc.as_py(), k, ids[at : at + row_length]) for k, at in enumerate(range(0, len(ids), row_length))]
                 held += len(ids)
                 if held >= TOKENS_AT_ONCE:

@@ -13,6 +13,9 @@ agree on at least ``MATCHES`` of them but for about one pair in five million, so
    not yet reached, so a group of thousands of copies isn't compared pair by pair;
 5. connected components, of chains and then of links, are found by star contraction in Spark.
 
+Posting lists carry one byte of each coordinate: equal coordinates stay equal, so no pair is lost,
+and the few pairs that are alike by chance fail on the full sets.
+
 Lists and blocks above ``BLOCK`` members are dealt out as pairs of parts.
 
 Documents without words (null, empty or white-space texts) have an empty set and link with
@@ -61,32 +64,34 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def with_signatures(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    @F.arrow_udf("struct<n_shingles: bigint, digest: binary, signature: array<int>>")
+    @F.arrow_udf("struct<n_shingles: bigint, digest: binary, signature: array<int>, sketch: binary>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sets = [shingle_hashes(t.as_py(), words) for t in texts]
+            signatures = [signature(s) if len(s) else None for s in sets]
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
+                    pa.array(signatures, pa.list_(pa.int32())),
+                    pa.array([None if s is None else s.astype(np.uint8).tobytes() for s in signatures], pa.binary()),
                 ],
-                ["n_shingles", "digest", "signature"],
+                ["n_shingles", "digest", "signature", "sketch"],
             )
 
     return docs.select(F.col(doc_id).alias("doc"), features(F.col(text)).alias("f")).select("doc", "f.*")
 
 
 def in_parts(rows: DataFrame, key: str, item: Column) -> DataFrame:
-    """Adds ``part``: groups above ``BLOCK`` rows are dealt out so that any two rows meet in some part."""
+    """Adds ``parts``, for groups of two or more: those above ``BLOCK`` rows are dealt out so that any two rows meet in some part."""
     sizes = rows.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / BLOCK).cast("int").alias("_n"))
     own = F.pmod(item, F.col("_n")).cast("int")
     parts = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda i: F.least(i, own) * F.col("_n") + F.greatest(i, own))
-    return rows.join(sizes, key).withColumn("part", F.explode(parts)).drop("_n")
+    return rows.join(sizes, key).withColumn("parts", parts).drop("_n")
 
 
 def posting_lists(sets: DataFrame) -> DataFrame:
-    """(token, doc, signature) under the coordinate values that each document can't skip."""
+    """(token, doc) under the coordinate values that each document can't skip."""
     tokens = sets.select("doc", F.posexplode("signature").alias("at", "value"))
     tokens = tokens.select("doc", F.xxhash64("at", "value").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1")
@@ -94,7 +99,7 @@ def posting_lists(sets: DataFrame) -> DataFrame:
     # Values that no other set has are the shortest lists: they count among those posted first.
     posted = F.size("own") - (MATCHES - 1)
     kept = ordered.where(posted > 0).select("doc", F.explode(F.slice("own", F.lit(1), posted)).alias("post"))
-    return kept.select("doc", F.col("post.token").alias("token")).join(sets.select("doc", "signature"), "doc")
+    return kept.select("doc", F.col("post.token").alias("token"))
 
 
 def runs(keys: list[np.ndarray]) -> np.ndarray:
@@ -124,13 +129,13 @@ def whole_runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.D
         yield pd.concat(rest, ignore_index=True)
 
 
-def list_chains(docs: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
+def list_chains(docs: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
     """(doc, first) of the documents of a posting list that collide often enough, over others too."""
     left = np.arange(len(docs))
     while len(left) > 1:
         first, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
-            near = (signatures[left] == signatures[queue.pop()]).sum(axis=1) >= MATCHES
+            near = (sketches[left] == sketches[queue.pop()]).sum(axis=1) >= MATCHES
             yield from ((int(docs[i]), int(docs[first])) for i in left[near])
             queue += left[near].tolist()
             left = left[~near]
@@ -138,9 +143,9 @@ def list_chains(docs: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int,
 
 def chains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in whole_runs(frames, ["token", "part"]):
-        docs, signatures = frame["doc"].to_numpy(), np.stack(frame["signature"].to_numpy())
+        docs, sketches = frame["doc"].to_numpy(), np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, COORDINATES)
         bounds = runs([frame["token"].to_numpy(), frame["part"].to_numpy()])
-        found = {pair for a, b in zip(bounds[:-1], bounds[1:], strict=True) for pair in list_chains(docs[a:b], signatures[a:b])}
+        found = {pair for a, b in zip(bounds[:-1], bounds[1:], strict=True) for pair in list_chains(docs[a:b], sketches[a:b])}
         yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
 
@@ -197,9 +202,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     features = materialize(with_signatures(docs, doc_id, text, words), run_folder(spark, "signatures"))
-    equal = features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.first("signature").alias("signature"))
+    equal = features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     equal = materialize(equal, run_folder(spark, "shingle-sets"))
-    lists = in_parts(posting_lists(equal.select(F.col("first").alias("doc"), "signature")), "token", F.xxhash64("doc"))
+    posts = materialize(posting_lists(equal.select(F.col("first").alias("doc"), "signature")), run_folder(spark, "posting-lists"))
+    lists = in_parts(posts, "token", F.xxhash64("doc")).join(equal.select(F.col("first").alias("doc"), "sketch"), "doc")
+    lists = lists.select("token", F.explode("parts").alias("part"), "doc", "sketch")
     lists = lists.repartition("token", "part").sortWithinPartitions("token", "part", "doc")
     pairs = materialize(lists.mapInPandas(chains, "a bigint, b bigint").distinct(), run_folder(spark, "chains"))
     blocks = components(pairs)
@@ -219,9 +226,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 found += confirmed_links(frame["doc"].to_numpy()[a:b], frame["shingles"].tolist()[a:b], percent)
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    wanted = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(members.select("doc"), "doc")
-    sets = wanted.select("doc", shingles("text").alias("shingles"))
-    groups = in_parts(members, "block", F.xxhash64("doc")).join(sets, "doc").repartition("block", "part").sortWithinPartitions("block", "part")
+    wanted = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(in_parts(members, "block", F.xxhash64("doc")), "doc")
+    sets = wanted.select("block", "parts", "doc", shingles("text").alias("shingles"))
+    groups = sets.select("block", F.explode("parts").alias("part"), "doc", "shingles").repartition("block", "part").sortWithinPartitions("block", "part")
     near = materialize(groups.mapInPandas(links, "a bigint, b bigint"), run_folder(spark, "links"))
     labels = components(near).select(F.col("doc").alias("first"), "component")
     firsts = equal.select("digest", "first").join(labels, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))

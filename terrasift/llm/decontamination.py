@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.batches import few_rows
 from terrasift.session import materialize, run_folder
 
 WINDOW = 5
@@ -46,7 +47,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 WINDOWS = "array<struct<hash: bigint, at: int, slots: array<string>>>"
 
 
-@lru_cache(1 << 18)
+@lru_cache(1 << 17)
 def word_code(word: str) -> int:
     """A hash of the bare word, with what the context needs to know in its last four bits."""
     bare = word.strip(EDGES)
@@ -96,7 +97,7 @@ def windows_of(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None
     @F.arrow_udf(WINDOWS)
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bits = None if packed is None else np.unpackbits(packed).astype(bool)
-        for batch in batches:
+        for batch in few_rows(batches):
             yield pa.array([text_windows(t.as_py(), bits) for t in batch], kind)
 
     return texts.select(key, F.explode(windows(F.col(text))).alias("w")).select(key, "w.*")

@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.batches import few_rows
 from terrasift.session import materialize, run_folder
 
 COORDINATES = 48
@@ -66,7 +67,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 def with_signatures(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
     @F.arrow_udf("struct<n_shingles: bigint, digest: binary, signature: array<int>, sketch: binary>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in few_rows(batches):
             sets = [shingle_hashes(t.as_py(), words) for t in texts]
             signatures = [signature(s) if len(s) else None for s in sets]
             yield pa.StructArray.from_arrays(
@@ -215,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     @F.arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in few_rows(batches):
             yield pa.array([shingle_hashes(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

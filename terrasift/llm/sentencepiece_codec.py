@@ -26,10 +26,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.batches import few_rows
+
 MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_CHUNKS = 1 << 19
-CACHED_PAIRS = 1 << 19
+# Entries of some 250 bytes, kept for the life of a Python worker.
+CACHED_CHUNKS = 1 << 17
+CACHED_PAIRS = 1 << 17
 
 
 class PieceCodec:
@@ -148,7 +151,7 @@ def encode_and_decode(docs: DataFrame, text: str = "text", model_path: str | Non
     @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
-        for texts in batches:
+        for texts in few_rows(batches):
             ids, back = [], []
             for t in texts:
                 row = np.append(own.encode(t.as_py() or ""), np.int32(own.end_id))

@@ -31,7 +31,7 @@ from terrasift.llm.batches import few_rows
 MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
 # Entries of some 250 bytes, kept for the life of a Python worker.
-CACHED_CHUNKS = 1 << 17
+CACHED_CHUNKS = 1 << 18
 CACHED_PAIRS = 1 << 17
 
 

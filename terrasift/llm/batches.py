@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-def few_rows(batches: Iterator[pa.Array], rows: int = 512) -> Iterator[pa.Array]:
+def few_rows(batches: Iterator[pa.Array | pa.RecordBatch], rows: int = 512) -> Iterator[pa.Array | pa.RecordBatch]:
     """The same rows in slices, so that a task holds the results of few texts at a time."""
     for batch in batches:
         for at in range(0, max(len(batch), 1), rows):

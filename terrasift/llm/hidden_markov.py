@@ -22,10 +22,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.batches import few_rows
 from terrasift.session import materialize, run_folder
 
 STATES = 8
@@ -36,10 +38,10 @@ CLASSES = OWN_CLASSES + ENDING_CLASSES
 # Counts of this many frequent words go to every task (4 MB); those of all others are joined.
 FREQUENT_WORDS = 1 << 18
 TOKENS_AT_ONCE = 400_000
+TEXTS_AT_ONCE = 2048
 SUM_BLOCK = 512
 
 
-
 @lru_cache(1 << 18)
 def word_code(word: bytes) -> int:
     """Ten bits for the word's ending, then 54 bits of its hash; above the ranks of frequent words."""
@@ -50,16 +52,22 @@ def word_code(word: bytes) -> int:
 END = word_code(b" ")  # no word holds a space
 
 
-def token_codes(text: str | None, code: Callable[[bytes], int] = word_code) -> np.ndarray:
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # of bytes, A-Z only
-    words.append(b" ")
-    return np.fromiter(map(code, words), dtype=np.uint64, count=len(words)).view(np.int64)
+def token_codes(texts: pa.Array, code: Callable[[bytes], int] = word_code) -> list[np.ndarray]:
+    """The codes of each text's tokens; every distinct word is looked up once."""
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # Split at white space, a text with one space after it gives an empty word last: the end.
+    ended = pc.if_else(pc.equal(bare, ""), "", pc.binary_join_element_wise(bare, "", " "))
+    words = pc.ascii_split_whitespace(ended)
+    distinct = words.flatten().dictionary_encode()
+    own = np.fromiter((code(w.encode() or b" ") for w in distinct.dictionary.to_pylist()), dtype=np.uint64, count=len(distinct.dictionary))
+    ends = np.cumsum(pc.list_value_length(words).to_numpy())
+    return np.split(own.view(np.int64)[distinct.indices.to_numpy()], ends[:-1])
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches, TEXTS_AT_ONCE):
         if batch.num_rows:
-            codes, counts = np.unique(np.concatenate([token_codes(t.as_py()) for t in batch.column(0)]), return_counts=True)
+            codes, counts = np.unique(np.concatenate(token_codes(batch.column(0))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
 
 
@@ -208,10 +216,10 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
             code = word_code.__wrapped__(word)
             return ranks.get(code, code)
 
-        for batch in batches:
+        for batch in few_rows(batches, TEXTS_AT_ONCE):
             out: dict[str, list] = {k: [] for k in ("classes", "n_tokens", "known", "logs", "class_logs", "rare", "rare_n")}
-            for t in batch.column(2):
-                own = token_codes(t.as_py(), rank_or_code).view(np.uint64)
+            for codes_of_text in token_codes(batch.column(2), rank_or_code) if batch.num_rows else ():
+                own = codes_of_text.view(np.uint64)
                 seen = own < FREQUENT_WORDS
                 classes = own.astype(np.int64)
                 other = own >= OWN_CLASSES

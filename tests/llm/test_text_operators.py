@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -163,3 +164,10 @@ def test_stages_take_odd_and_empty_tables(spark, odd, tmp_path):
         hidden_markov.score(docs).collect()
         personal_data.find_personal_data(docs).collect()
         packing.pack(docs).collect()
+
+
+def test_tokens_are_split_at_ascii_white_space():
+    texts = [None, "", " \t\n", "\x0b a\x0c", "A\x1cB é É \x00    x", "one one\r\nTWO"]
+    for text, codes in zip(texts, hidden_markov.token_codes(pa.array(texts, pa.string())), strict=True):
+        words = (text or "").encode().lower().split()
+        assert codes.view(np.uint64).tolist() == [hidden_markov.word_code(w) for w in [*words, b" "]]

@@ -51,7 +51,9 @@ def write_school_layers(spark: SparkSession, folder: str, out: str) -> DataFrame
         write_geopackage(school_block_shapes(prepared, layers.US), f"{out}/us", CENSUS_BLOCKS, crs.CONUS_ALBERS, "MultiPolygon"),
         write_geopackage(school_block_shapes(prepared, layers.CA), f"{out}/canada", CENSUS_BLOCKS, crs.CANADA_LAMBERT, "MultiPolygon"),
     ]
-    return written[0].unionByName(written[1]).unionByName(written[2])
+    report = written[0].unionByName(written[1]).unionByName(written[2])
+    # Writing the report writes all files, however little of it is then read.
+    return session.materialize(report, session.run_folder(spark, "written-layers"))
 
 
 def write_school_layers_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,13 @@ def geometry_blob(wkb: bytes, srid: int) -> bytes:
     return b"GP" + bytes([0, 0x01]) + struct.pack("<i", srid) + wkb
 
 
+def as_multi_polygon(wkb: bytes) -> bytes:
+    """A Polygon as a MultiPolygon of one part; other shapes as they are."""
+    order = "<" if wkb[0] else ">"
+    (code,) = struct.unpack_from(f"{order}I", wkb, 1)
+    return wkb[:1] + struct.pack(f"{order}II", code + 3, 1) + wkb if code % 1000 == 3 else wkb
+
+
 def _sql_type(dt: T.DataType) -> str:
     if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.BooleanType)):
         return "INTEGER"
@@ -168,7 +175,8 @@ def write_geopackage(df: DataFrame, folder: str, layer: str, srid: int, geometry
         for pdf in batches:
             rows = []
             for g, *values in zip(*(pdf[c].tolist() for c in [geometry, *names])):
-                blob = None if g is None else geometry_blob(bytes(g), srid)
+                shape = as_multi_polygon(bytes(g)) if g is not None and geometry_type == "MultiPolygon" else g
+                blob = None if g is None else geometry_blob(bytes(shape), srid)
                 rows.append((blob, *(_sqlite_value(v) for v in values)))
             con.executemany(f'INSERT INTO "{layer}" ({cols}) VALUES ({placeholders})', rows)
             n += len(rows)

@@ -1,36 +1,70 @@
 """Feature layers on shared storage: Parquet with WKB geometry, and a growing layer.
 
 A layer is a Parquet dataset of attributes and a WKB ``geometry`` column, with a sidecar
-``<layer>.meta`` dataset naming the layer and its EPSG code. The growing layer is
-partitioned by source file: appending a file replaces that file's partition only (dynamic
-partition overwrite, committed atomically per partition), so appending a file twice leaves
-one copy, and readers merge the schemas of all partitions, so a file that brings new
-attributes widens the layer and older rows read those columns as null.
+``<layer>.meta`` dataset naming the layer and its EPSG code.
+
+The growing layer never changes rows in place. Every addition writes its rows under ``data/``, then a
+new list of which addition holds each source file's rows under ``versions/``. A version counts once
+Spark has marked it complete, so readers see the layer before or after an addition, never a mix, and
+an addition that breaks off leaves the layer as it was. Adding a file again replaces its rows. Readers
+merge the schemas of all additions: new attributes widen the layer, and older rows have nulls there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_layer(df: DataFrame, folder: str, layer: str, srid: int) -> DataFrame:
     """Writes a named layer and its EPSG label; returns the layer as written."""
     path = f"{folder.rstrip('/')}/{layer}"
     df.write.mode("overwrite").parquet(path)
-    df.sparkSession.createDataFrame([(layer, srid)], "layer string, srid int").coalesce(1).write.mode("overwrite").json(f"{path}.meta")
+    write_label(df.sparkSession, path, layer, srid)
     return df.sparkSession.read.parquet(path)
 
 
+def write_label(spark: SparkSession, path: str, layer: str, srid: int) -> None:
+    """Writes the name and EPSG code of the layer at ``path`` beside it."""
+    spark.createDataFrame([(layer, srid)], "layer string, srid int").coalesce(1).write.mode("overwrite").json(f"{path}.meta")
+
+
 def layer_srid(spark, folder: str, layer: str) -> int:
     """The EPSG label a layer was written with."""
     return spark.read.json(f"{folder.rstrip('/')}/{layer}.meta").first()["srid"]
 
 
-def append_layer(df: DataFrame, path: str, key: str = "source_tile") -> None:
-    """Adds or replaces the partitions of ``df``'s ``key`` values in the growing layer."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the growing layer's last complete version; 0 before the first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/versions/*/_SUCCESS")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    return max((int(f.getPath().getParent().getName()) for f in found or []), default=0)
+
+
+def append_layer(df: DataFrame, path: str, key: str = "source_tile", replaced: DataFrame | None = None) -> None:
+    """Adds ``df`` to the growing layer, in place of all earlier rows with its ``key`` values.
+
+    ``replaced`` names further key values whose earlier rows go, though ``df`` may have none for them.
+    Of two additions at once, the one that is later to write its version fails and can be repeated.
+    """
+    spark = df.sparkSession
+    addition, version = f"a{uuid.uuid4().hex}", latest_version(spark, path)
+    data = f"{path}/data/addition={addition}"
+    # Rebalancing keeps a source file's rows together, and splits those of a hot one over tasks.
+    df.hint("rebalance", key).write.parquet(data)
+    keys = spark.read.parquet(data).select(key)
+    if replaced is not None:
+        keys = keys.union(replaced.select(key))
+    files = keys.distinct().withColumn("addition", F.lit(addition))
+    if version:
+        files = spark.read.parquet(f"{path}/versions/{version}").join(files, key, "left_anti").unionByName(files)
+    files.write.mode("errorifexists").parquet(f"{path}/versions/{version + 1}")
 
 
-def read_growing_layer(spark, path: str) -> DataFrame:
-    """The growing layer with every column any partition has (missing values are null)."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+def read_growing_layer(spark: SparkSession, path: str, key: str = "source_tile") -> DataFrame:
+    """The growing layer's latest version, with every column any addition has."""
+    files = spark.read.parquet(f"{path}/versions/{latest_version(spark, path)}")
+    rows = spark.read.option("mergeSchema", "true").parquet(f"{path}/data")
+    return rows.join(files, ["addition", key], "left_semi").drop("addition")

@@ -11,6 +11,7 @@ FACILITIES = "facilities"
 FOOTPRINTS = "footprints"
 TILE_LISTING = "tile_listing"
 LEDGER_LINES = "ledger_lines"
+TILE_FEATURES = "tile_features"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +61,10 @@ def ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LEDGER_LINES)
 
 
+def tile_features(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, TILE_FEATURES), ["feature_id"])
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -85,7 +85,7 @@ def _head(code: int) -> bytes:
     return struct.pack("<BI", 1, code)
 
 
-def _geojson_wkb(g: dict | None) -> bytes | None:
+def geojson_wkb(g: dict | None) -> bytes | None:
     if g is None:
         return None
     kind, c = g.get("type"), g.get("coordinates")
@@ -165,7 +165,7 @@ def _features_geojson(path: str) -> Iterator[tuple]:
                 eof = len(more) < CHUNK_CHARS
                 buf, pos = buf[pos:] + more, 0
                 continue
-            yield index, json.dumps(feat.get("properties"), sort_keys=True), srid, _geojson_wkb(feat.get("geometry"))
+            yield index, json.dumps(feat.get("properties"), sort_keys=True), srid, geojson_wkb(feat.get("geometry"))
             index += 1
             pos = end
 

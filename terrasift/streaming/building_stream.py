@@ -29,10 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrasift import session
+from terrasift.functions import crs
 from terrasift.operators.ledger import ledger_names
 from terrasift.plans import buildings as B
 from terrasift.plans import school_blocks as sb
 from terrasift.sources import tables
+from terrasift.sources.layer_files import write_label
 from terrasift.streaming import admission
 
 log = logging.getLogger(__name__)
@@ -200,9 +203,11 @@ class BuildingStream:
         matched = B.buildings_near_schools(rows, self.blocks, status=status_df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Data first: one partition per file, replaced as a whole.
-            matched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(
-                self.output_path
-            )
+            # Rebalancing gives each file few output files, and a hot one several tasks.
+            balanced = matched.hint("rebalance", "source_tile")
+            balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(self.output_path)
+            if not session.stage_exists(self.spark, f"{self.output_path}.meta"):
+                write_label(self.spark, self.output_path, "buildings", crs.WGS84)
             n_out = matched.groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n")).collect()
         finally:
             matched.unpersist()

@@ -36,6 +36,8 @@ def _parsed(features: pa.Array) -> pa.Array:
         try:
             feature = json.loads(text.as_py() or "")
         except json.JSONDecodeError:
+            feature = None
+        if not isinstance(feature, dict):
             rows.append({"valid": False})
             continue
         own = feature.get("properties") or {}
@@ -125,8 +127,8 @@ def refresh_building_layer(features: DataFrame, blocks: sb.SchoolBlocks, path: s
     A file that matches nothing any more loses its rows. Taking in a delivery again changes nothing.
     """
     sound, status = delivered(features)
-    extra = sound.select(F.col("feature_index"), "source_tile", "properties").distinct()
-    rows = layer_rows(B.footprint_matches(sound, blocks, status), newer=True).join(extra, ["source_tile", "feature_index"])
+    extra = sound.groupBy("source_tile", "feature_index").agg(F.min("properties").alias("properties"))
+    rows = layer_rows(B.footprint_matches(sound, blocks, status), newer=True).join(extra, ["source_tile", "feature_index"], "left")
     append_layer(rows, path, replaced=status.filter("error is null"))
     return read_growing_layer(features.sparkSession, path)
 

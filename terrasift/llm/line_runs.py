@@ -1,13 +1,13 @@
 """Removes passages that repeat across documents, as runs of equal lines.
 
-A passage counts when its lines hold ``MIN_WORDS`` words or more in all. Line hashes are winnowed:
-from each line on, the window reaches as far as it takes for ``MIN_WORDS`` words, and the smallest
-hash in it is a fingerprint. Windows depend on nothing but their own lines, so two copies of a
-passage always share a fingerprint. Each fingerprint is joined with its first occurrence, by
-document id and line; the match is extended line by line both ways, and the later run is deleted.
-The first copy of every line stays somewhere, since a line is only deleted for an earlier one.
-
-Blank lines are left out of runs and stay where they are. Null texts stay null. Rows equal in id
+A passage counts when its lines hold ``MIN_WORDS`` words or more in all. Its windows are the shortest
+runs of lines with so many words, from each line on and up to each line; together they cover every
+line of the passage. A window is known by a hash of all its lines, so two copies of a passage share
+all windows, however often single lines of it occur elsewhere. Windows are compared with the first
+place, by document id and line, that has the same one; all later ones are deleted. The first copy of
+every line stays somewhere, since a line is only deleted for an earlier one.
+
+Blank lines are left out of windows and stay where they are. Null texts stay null. Rows equal in id
 and text are one document: they are cut alike. A document whose every line with words was a copy
 is left with an empty text. Everything here is DataFrame functions.
 """
@@ -36,54 +36,31 @@ def window_length(words: Column, start: Column) -> Column:
     return F.when(grown["words"] >= MIN_WORDS, grown["lines"])
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """(h, doc, at, place) of each document's window minima; ``place`` indexes the lines with words."""
-    places = F.transform("h", lambda _, i: F.struct(i.alias("i"), window_length(F.col("n"), i).alias("len")))
-    starts = lines.select("doc", "h", F.filter(places, lambda w: w["len"].isNotNull()).alias("windows"))
+def windows(lines: DataFrame) -> DataFrame:
+    """(h, doc, from, to) of each window: a hash of its lines, and its first and last line number."""
+    size = F.size("h")
 
-    def smallest(w: Column) -> Column:
-        window = F.slice("h", w["i"] + 1, w["len"])
-        return (w["i"] + F.array_position(window, F.array_min(window)) - 1).cast("int")
+    def spans(end: Column, start: Column) -> Column:
+        # Up to the lines before the next window's end, the shortest run begins here too.
+        last = F.greatest(end, F.coalesce(F.get("ends", start + 1) - 1, size))
+        return F.when(end.isNull(), F.array().cast("array<struct<start:int,end:int>>")).otherwise(F.transform(F.sequence(end, last), lambda e: F.struct(start.alias("start"), e.alias("end"))))
 
-    return starts.select("doc", "h", F.explode(F.array_distinct(F.transform("windows", smallest))).alias("place")).select("doc", "place", F.element_at("h", F.col("place") + 1).alias("h"))
+    def window(s: Column) -> Column:
+        own = F.slice("h", s["start"] + 1, s["end"] - s["start"])
+        return F.struct(F.xxhash64(own).alias("h"), F.get("at", s["start"]).alias("from"), F.get("at", s["end"] - 1).alias("to"))
 
-
-def equal_ahead(own: Column, other: Column) -> Column:
-    """How many leading elements two arrays share."""
-    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    end = F.array_position(same, False)
-    return F.when(end > 0, end - 1).otherwise(F.size(same))
+    return lines.select("doc", F.explode(F.transform(F.flatten(F.transform("ends", spans)), window)).alias("w")).select("w.h", "doc", "w.from", "w.to")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc, lines): the line numbers to delete from each document."""
-    spark = docs.sparkSession
+    """(doc, lines): the line numbers to delete from each document, with blank lines between them."""
     lines = word_lines(docs, doc_id, text)
-    lines = materialize(lines, run_folder(spark, "line-hashes"))
-    prints = fingerprints(lines)
-    first = prints.groupBy("h").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    # Fingerprints that occur once end here; only the others need their surroundings.
-    found = prints.join(first, "h").where(F.struct("doc", "place") != F.col("first"))
-    pairs = found.select("doc", "place", F.col("first.doc").alias("source"), F.col("first.place").alias("source_place"))
-    # A run crosses its source on one diagonal; a window's reach around one fingerprint suffices,
-    # as the next window's fingerprint takes over from there.
-    around = lambda place: (F.reverse(F.slice("h", F.greatest(place + 1 - MIN_WORDS, F.lit(0)) + 1, F.least(place, F.lit(MIN_WORDS - 1)))), F.slice("h", place + 1, F.lit(MIN_WORDS)))
-    sources = pairs.select(F.col("source").alias("doc"), F.col("source_place").alias("p")).distinct().join(lines.select("doc", "h"), "doc")
-    back, ahead = around(F.col("p"))
-    sources = sources.select(F.col("doc").alias("source"), F.col("p").alias("source_place"), back.alias("source_back"), ahead.alias("source_ahead"))
-    grouped = pairs.join(sources, ["source", "source_place"]).groupBy("doc").agg(F.collect_list(F.struct("place", "source_back", "source_ahead")).alias("matches"))
-
-    def run(m: Column) -> Column:
-        own_back, own_ahead = around(m["place"])
-        return F.struct((m["place"] - equal_ahead(own_back, m["source_back"])).alias("from"), (m["place"] + equal_ahead(own_ahead, m["source_ahead"])).alias("to"))
-
-    def long_enough(r: Column) -> Column:
-        return F.aggregate(F.slice("n", r["from"] + 1, r["to"] - r["from"]), F.lit(0), lambda s, n: s + n) >= MIN_WORDS
-
-    runs = grouped.join(lines, "doc").select("doc", "n", "at", F.transform("matches", run).alias("runs"))
-    runs = runs.select("doc", "at", F.filter("runs", long_enough).alias("runs"))
-    covered = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.slice("at", (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")))))
-    return runs.select("doc", covered.alias("lines")).where(F.size("lines") > 0)
+    ends = F.transform("n", lambda _, i: (i + window_length(F.col("n"), i)).cast("int"))
+    lines = materialize(lines.select("doc", "h", "at", ends.alias("ends")), run_folder(docs.sparkSession, "line-hashes"))
+    found = windows(lines)
+    first = found.groupBy("h").agg(F.min(F.struct("doc", "from")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    later = found.join(first, "h").where(F.struct("doc", "from") != F.col("first"))
+    return later.groupBy("doc").agg(F.collect_set(F.struct("from", "to")).alias("runs")).select("doc", F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))).alias("lines"))
 
 
 def without_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,9 +68,11 @@ def without_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     cuts = repeated_lines(docs, doc_id, text).select("doc.*", F.col("lines").alias("_cut"))
     mine = docs.withColumn("_sig", F.xxhash64(text))
     joined = mine.join(cuts, mine[doc_id].eqNullSafe(cuts["id"]) & (mine["_sig"] == cuts["sig"]), "left")
-    kept = F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_cut", i))
+    own = F.split(F.col(text), "\n")
+    kept = F.filter(own, lambda line, i: ~(F.array_contains("_cut", i) & line.rlike(r"[^ \t-\r]")))
     shorter = F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[shorter.alias(c) if c == text else mine[c] for c in docs.columns], F.coalesce(F.size("_cut"), F.lit(0)).alias("_deleted"))
+    deleted = F.when(F.col("_cut").isNull(), 0).otherwise(F.size(own) - F.size(kept))
+    return joined.select(*[shorter.alias(c) if c == text else mine[c] for c in docs.columns], deleted.alias("_deleted"))
 
 
 def documents_without_repeated_runs_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,15 @@ def test_later_copies_of_long_passages_go(spark):
     assert got == {1: texts[0][1], 2: f"{short}\nc d\ne", 3: halves, 4: "f\n\ng", 5: None, 6: ""}
 
 
+def test_passages_of_common_lines_go(spark):
+    # Every line of the passage also stands alone in an earlier document; its last lines are short.
+    lines = [*(prose(20 + i, 9) for i in range(5)), prose(30, 45), prose(31, 6), prose(32, 2)]
+    passage = "\n".join(lines)
+    texts = [*enumerate(lines), (20, f"a\n{passage}\nb"), (21, f"c\n\n{passage}\nd"), (22, "\n".join(lines[:5]))]
+    got = {r["doc_id"]: (r["text"], r["_deleted"]) for r in line_runs.without_repeated_runs(table(spark, texts)).collect()}
+    assert got == {**{i: (t, 0) for i, t in texts}, 21: ("c\n\nd", len(lines))}
+
+
 def test_reparameterised_questions_are_found(spark):
     asked = "If the farmer Anna sells 12 kg of pears for 30 euros, how much does Anna get for 5 kg at the market?"
     other = asked.replace("Anna", "Boris").replace("12", "17").replace("pears", "pears")

@@ -5,6 +5,8 @@ digits generalised). Menus, headers, footers, sidebars, notices, adverts, forms,
 readers, scripts and styles are left out. Every page scores its containers by the running text in
 them and names the best path; votes are counted per host in Spark, and every page is extracted anew
 from the host's winning path that it has. Where none is present, the page's own best path holds.
+From there the text is widened to the outermost container that adds headings or running text, so that
+a headline beside sections, or paragraphs around a table, stay with the article.
 
 Null or empty html gives an empty text. Hosts are compared in lower case; a null url belongs to a
 host of its own. Repeated rows each vote and are extracted each.
@@ -40,6 +42,10 @@ OTHER_PARTS = re.compile(
     r"social|share|sharing|related|recommended|pagination|pager|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A block of so many characters outside links is running text, unless it is a legal notice.
+RUNNING_TEXT = 40
+LEGAL_NOTICE = re.compile(r"©|copyright|all rights reserved", re.I)
 TOKENS = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.I | re.S
 )
@@ -58,9 +64,9 @@ def opened(tag: str, attributes: str, path: str) -> tuple[str, bool]:
     return path, out
 
 
-def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
-    """(path, text, characters in links) of the page's blocks, in page order."""
-    blocks: list[tuple[str, str, int]] = []
+def text_blocks(page: str | None) -> list[tuple[str, str, int, bool]]:
+    """(path, text, characters in links, whether it is a heading) of the page's blocks, in page order."""
+    blocks: list[tuple[str, str, int, bool]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     parts: list[str] = []
     linked = 0
@@ -69,7 +75,7 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((stack[-1][1], text, linked))
+            blocks.append((stack[-1][1], text, linked, any(x[0] in HEADINGS for x in stack)))
         parts.clear()
         linked = 0
 
@@ -105,10 +111,10 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
     return blocks
 
 
-def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
+def best_path(blocks: list[tuple[str, str, int, bool]]) -> str | None:
     """The container with the most running text, near its own level; the outermost on a tie."""
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         worth = float(len(text) - 2 * min(linked, len(text)))
         while True:
             scores[path] += worth
@@ -118,15 +124,37 @@ def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
     return max(sorted(scores, key=len), key=scores.__getitem__) if scores else None
 
 
+def is_below(own: str, path: str) -> bool:
+    return own == path or own.startswith(f"{path}/")
+
+
+def widened(blocks: list[tuple[str, str, int, bool]], path: str) -> str:
+    """The outermost container around ``path`` whose further blocks hold more article than links."""
+    outer = path
+    while outer:
+        outer = outer.rpartition("/")[0]
+        article = links = 0
+        for own, text, linked, heading in blocks:
+            if is_below(own, outer) and not is_below(own, path):
+                links += linked
+                plain = len(text) - 2 * linked
+                if plain > 0 and (heading or plain >= RUNNING_TEXT and not LEGAL_NOTICE.search(text)):
+                    article += len(text)
+        if article > links:
+            path = outer
+    return path
+
+
 def main_text(page: str | None, winners: list[str]) -> str:
-    """The blocks below the first of the winning paths that the page has, else below its own best."""
+    """The blocks around the first of the winning paths that the page has, else around its own best."""
     blocks = text_blocks(page)
-    below = lambda path: [text for own, text, _ in blocks if own == path or own.startswith(f"{path}/")]
-    for path in winners:
-        if found := below(path):
-            return "\n\n".join(found)
-    own = best_path(blocks)
-    return "" if own is None else "\n\n".join(below(own) if own else [text for _, text, _ in blocks])
+    path = next((w for w in winners if any(is_below(b[0], w) for b in blocks)), None)
+    if path is None:
+        path = best_path(blocks)
+    if path is None:
+        return ""
+    path = widened(blocks, path)
+    return "\n\n".join(text for own, text, *_ in blocks if is_below(own, path))
 
 
 def extract(pages: DataFrame) -> DataFrame:

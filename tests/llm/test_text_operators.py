@@ -133,6 +133,28 @@ def test_main_text_follows_its_host(spark):
     assert got == {**{i: f"T & t\n\n{prose(i)} x" for i in range(5)}, 9: "", 10: ""}
 
 
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<section><p>{0}</p></section><section><p>{1}</p></section>",
+        "<table><tr><th>Year</th><th>Price</th></tr><tr><td>{0}</td><td>{1}</td></tr></table>",
+        "<div class='start'><p>{0}</p></div><div class='rest'><p>{1}</p></div>",
+    ],
+)
+def test_text_around_inner_containers_stays(spark, inner):
+    long, short = prose(3, 200), prose(4, 40)
+    article = f"<h1>Headline</h1><p>{prose(5, 12)}</p>{inner.format(long, short)}<p>{prose(6, 12)}</p>"
+    page = f"<body><div><a href='/'>Home</a> <a href='/x'>{prose(7, 9)}</a></div><article>{article}</article><div>© 2020 Example Ltd, all rights reserved everywhere</div></body>"
+    got = main_text.extract(spark.createDataFrame([("http://a.b/1", page)] * 2, "url string, html string")).first()["text"].split("\n\n")
+    table_head = ["Year", "Price"] if "<th>" in inner else []
+    assert got == ["Headline", prose(5, 12), *table_head, long, short, prose(6, 12)]
+
+
+def test_headline_beside_one_section_stays():
+    page = f"<body><article><h1>Headline</h1><section><p>{prose(3)}</p></section></article></body>"
+    assert main_text.main_text(page, ["/body/article/section"]) == f"Headline\n\n{prose(3)}"
+
+
 def test_numbers_run_into_each_other(spark):
     # Invented numbers; the card passes its checksum.
     texts = [(i, f"{prose(i, 9)} +1 (555) 555-{1000 + i} {prose(i, 3)} 4465758382889437 and {prose(i, 4)}") for i in range(300)]

@@ -6,6 +6,10 @@ documents and questions. A question is found when ``SHARE`` of its windows are i
 counting only stretches whose slots are consistent: one value of the question always stands for one
 value in the document, as when a question was given new parameters.
 
+A capital that begins a sentence or line may be a name or not. Texts are therefore read twice, with
+such words as they are and as names, and each reading is held against the same reading of the other
+text. Windows found in either count.
+
 Windows of documents are first held against a bitmap of the questions' window hashes, whose size is
 fixed (2 MB) whatever the number of questions; the join decides. Questions with fewer words than a
 window can't be told from chance and are never found. Null texts count as empty. Rows that share a
@@ -44,7 +48,9 @@ IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS = (np.uint64(1 << k) for k in range(4))
 FLAGS = np.uint64(15)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-WINDOWS = "array<struct<hash: bigint, at: int, slots: array<string>>>"
+# Readings of a window, as bits: sentence starts as plain words, and as names.
+PLAIN, NAMED = 1, 2
+WINDOWS = "array<struct<hash: bigint, at: int, readings: int, slots: array<string>>>"
 
 
 @lru_cache(1 << 17)
@@ -55,21 +61,32 @@ def word_code(word: str) -> int:
     return xxhash.xxh64_intdigest(bare.lower()) & ~15 | flags
 
 
-def template(words: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Template hashes of the words, and which of them are slots. ``starts``: words that begin a line."""
+def template(words: list[str], starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Template hashes of the words, and which of them are slots, in both readings. ``starts``: words that begin a line."""
     codes = np.fromiter(map(word_code, words), dtype=np.uint64, count=len(words))
     has = lambda flag: codes & flag != 0
     after = lambda marks: np.concatenate([[False], marks[:-1]])
     number = has(IS_NUMBER)
     unit = has(IS_UNIT) & after(number)
-    name = has(IS_CAPITAL) & ~number & ~unit & ~after(has(ENDS)) & ~starts
-    out = codes & ~FLAGS
-    out[number], out[unit], out[name] = NUMBER_SLOT, UNIT_SLOT, NAME_SLOT
-    return out, number | unit | name
+    capital = has(IS_CAPITAL) & ~number & ~unit
+    readings = []
+    for name in (capital & ~after(has(ENDS)) & ~starts, capital):
+        out = codes & ~FLAGS
+        out[number], out[unit], out[name] = NUMBER_SLOT, UNIT_SLOT, NAME_SLOT
+        readings.append((out, number | unit | name))
+    return readings
+
+
+def window_hashes(codes: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(codes) - WINDOW + 1, dtype=np.uint64)
+    for k in range(WINDOW):
+        hashes = (hashes ^ codes[k : k + len(hashes)]) * MIX
+        hashes ^= hashes >> np.uint64(31)
+    return hashes
 
 
 def text_windows(text: str | None, wanted: np.ndarray | None = None) -> list[dict]:
-    """The windows of a text's template; with a bitmap, only those that may be wanted."""
+    """The windows of a text's templates; with a bitmap, only those that may be wanted."""
     words: list[str] = []
     firsts = []
     for line in (text or "").split("\n"):
@@ -79,20 +96,24 @@ def text_windows(text: str | None, wanted: np.ndarray | None = None) -> list[dic
         return []
     starts = np.zeros(len(words) + 1, dtype=bool)
     starts[firsts] = True
-    codes, slots = template(words, starts[:-1])
-    hashes = np.zeros(len(words) - WINDOW + 1, dtype=np.uint64)
-    for k in range(WINDOW):
-        hashes = (hashes ^ codes[k : k + len(hashes)]) * MIX
-        hashes ^= hashes >> np.uint64(31)
-    places = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - BITMAP_BITS)])
-    signed = hashes.view(np.int64)
-    return [{"hash": int(signed[p]), "at": int(p), "slots": [words[i].strip(EDGES).lower() for i in range(p, p + WINDOW) if slots[i]]} for p in places.tolist()]
+    (plain, plain_slots), (named, named_slots) = template(words, starts[:-1])
+    hashes, others = window_hashes(plain), window_hashes(named)
+    differs = hashes != others
+    found = []
+    both = np.where(differs, PLAIN, PLAIN | NAMED)
+    for own, slots, readings in ((hashes, plain_slots, both), (others, named_slots, np.where(differs, NAMED, 0))):
+        use = readings > 0
+        if wanted is not None:
+            use &= wanted[own >> np.uint64(64 - BITMAP_BITS)]
+        signed = own.view(np.int64)
+        found += [{"hash": int(signed[p]), "at": p, "readings": int(readings[p]), "slots": [words[i].strip(EDGES).lower() for i in range(p, p + WINDOW) if slots[i]]} for p in np.flatnonzero(use).tolist()]
+    return found
 
 
 def windows_of(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(key, hash, at, slots) of every window."""
+    """(key, hash, at, readings, slots) of every window."""
     packed = None if wanted is None else np.packbits(wanted)
-    kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))]))
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("readings", pa.int32()), ("slots", pa.list_(pa.string()))]))
 
     @F.arrow_udf(WINDOWS)
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -119,10 +140,11 @@ def leaked_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_i
     asked = materialize(windows_of(questions, "item_id", "text"), run_folder(docs.sparkSession, "question-windows"))
     sizes = asked.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     found = windows_of(docs, doc_id, text, bitmap(asked))
-    theirs = asked.select("hash", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    pairs = found.join(theirs, "hash")
+    theirs = asked.select("hash", "item_id", F.col("at").alias("item_at"), F.col("readings").alias("item_readings"), F.col("slots").alias("item_slots"))
+    shared = F.filter(F.array(F.lit(PLAIN), F.lit(NAMED)), lambda r: F.col("readings").bitwiseAND(F.col("item_readings")).bitwiseAND(r) > 0)
+    pairs = found.join(theirs, "hash").withColumn("reading", F.explode(shared))
     # Windows of one stretch have one distance between their places in the two texts.
-    stretches = pairs.groupBy(doc_id, "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    stretches = pairs.groupBy(doc_id, "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "reading").agg(
         F.collect_set("item_at").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
     )

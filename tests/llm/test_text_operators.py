@@ -126,6 +126,15 @@ def test_reparameterised_questions_are_found(spark):
     assert {1, 3} <= found and not found & {2, 4}
 
 
+def test_changed_names_that_begin_sentences_are_found(spark):
+    asked = "Tom has 12 apples. Tom gives 5 apples to Anna. How many apples does Tom have left?"
+    other = "Ben has 17 apples. Ben gives 6 apples to Eva. How many apples does Ben have left?"
+    mixed = "Ben has 17 apples. Tim gives 6 apples to Eva. How many apples does Leo have left?"
+    texts = [(1, other), (2, f"{prose(1)} {other} {prose(2)}"), (3, asked.replace("How", "how")), (4, mixed), (5, prose(3))]
+    found = decontamination.leaked_questions(table(spark, texts), spark.createDataFrame([(7, asked)], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {1, 2, 3}
+
+
 def test_main_text_follows_its_host(spark):
     page = '<body><nav>Menu</nav><div class="post-{n}"><h1>T &amp; t</h1><p>{text}<br>x<div class="comments">c</div></div><aside>Side</aside><form>f</form></body>'
     rows = [(i, "http://a.b/1", page.format(n=i, text=prose(i))) for i in range(5)] + [(9, None, None), (10, "http://a.b/2", "")]

@@ -37,7 +37,6 @@ RUN = re.compile(r"[+(]{0,2}[0-9](?:[ ().+-]{0,3}[0-9])+")
 GROUP = re.compile(r"[+(]{0,2}[0-9]+\)?")
 AT_WORD = re.compile(r"[^\s@<>]+@[^\s@<>]+")
 CUES = re.compile(r"(?:phone|tel|call|fax|mobile|card|visa|credit|ip|host|server|mail|contact)\W*$", re.I)
-MAX_GROUPS = 6
 
 TRAINING_CANDIDATES = 20_000
 TREES, DEPTH = 10, 4
@@ -102,7 +101,7 @@ def run_candidates(text: str, start: int, end: int) -> Iterator[dict]:
     """Every sequence of neighbouring digit groups in a run that could be some kind of number."""
     groups = list(GROUP.finditer(text, start, end))
     for i, first in enumerate(groups):
-        for j in range(i, min(i + MAX_GROUPS, len(groups))):
+        for j in range(i, len(groups)):
             a, b = first.start(), groups[j].end()
             body = text[a:b]
             own = [g[0] for g in groups[i : j + 1]]

@@ -173,6 +173,13 @@ def test_numbers_run_into_each_other(spark):
     assert got[901]["spans"] == [] and got[902]["spans"] == []
 
 
+def test_numbers_of_many_groups_are_proposed():
+    # Invented numbers.
+    text = "+33 (0)1 23 45 67 89 4465758382889437"
+    spans = {text[c["start"] : c["end"]] for c in personal_data.run_candidates(text, 0, len(text))}
+    assert {"+33 (0)1 23 45 67 89", "4465758382889437"} <= spans
+
+
 def test_repeated_windows():
     text = " ".join([*prose(1, 10).split(), *prose(2, 9).split(), "x", *prose(2, 9).split()])
     words = text.split()

@@ -7,8 +7,9 @@ candidates; gradient-boosted trees judge them by format and context, and thresho
 held-out candidates select spans to add. What the patterns found always stays.
 
 The trees learn from the corpus itself: where a pattern matches a whole run, that candidate is right
-and the others of the run are wrong. At most ``TRAINING_CANDIDATES`` such labelled candidates are used,
-picked by hash over all documents. With one class only, nothing is added.
+and the others of the run are wrong. The trees are fitted to at most ``TRAINING_CANDIDATES`` such labelled
+candidates, picked by hash over all documents; the thresholds come from all others. With one class only,
+nothing is added.
 
 Null texts count as empty. Repeated rows are searched each on its own.
 """
@@ -149,13 +150,15 @@ def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def train(proposed: DataFrame) -> tuple[GBTClassificationModel | None, dict[int, float]]:
     """The trees, and per kind the lowest score that held-out candidates show to be precise enough."""
-    part = F.pmod(F.xxhash64("row", "start", "end"), F.lit(4))
-    labelled = proposed.where("label >= 0").orderBy(F.xxhash64("row", "start", "end", F.lit("pick"))).limit(TRAINING_CANDIDATES).withColumn("part", part)
-    labelled = materialize(labelled, run_folder(proposed.sparkSession, "labelled-candidates"))
-    if labelled.where("part > 0").select("label").distinct().count() < 2:
+    labelled = proposed.where("label >= 0").withColumn("pick", F.xxhash64("row", "start", "end", "kind"))
+    # A quarter is never trained on, so that a small corpus has candidates to test with, too.
+    held = F.pmod("pick", F.lit(4)) == 0
+    sample = materialize(labelled.where(~held).orderBy("pick").limit(TRAINING_CANDIDATES), run_folder(proposed.sparkSession, "labelled-candidates"))
+    last, classes = sample.agg(F.max("pick"), F.countDistinct("label")).first()
+    if classes < 2:
         return None, {}
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5).fit(labelled.where("part > 0"))
-    tested = model.transform(labelled.where("part = 0")).select("kind", "label", F.floor(100 * vector_to_array("probability")[1]).alias("score"))
+    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5).fit(sample)
+    tested = model.transform(labelled.where(held | (F.col("pick") > last))).select("kind", "label", F.floor(100 * vector_to_array("probability")[1]).alias("score"))
     bins = tested.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()  # at most 404 rows
     thresholds = {}
     for kind in range(len(KINDS)):

@@ -180,6 +180,14 @@ def test_numbers_of_many_groups_are_proposed():
     assert {"+33 (0)1 23 45 67 89", "4465758382889437"} <= spans
 
 
+def test_rare_kinds_get_a_threshold(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "TRAINING_CANDIDATES", 100)
+    rows = [(i, 0, 9, i % 2, 1.0 if i % 100 < 2 else 3.0, float(i % 2)) for i in range(3000)]
+    found = spark.createDataFrame(rows, "row long, start int, end int, label int, kind double, plus double")
+    found = personal_data.VectorAssembler(inputCols=["kind", "plus"], outputCol="features").transform(found)
+    assert set(personal_data.train(found)[1]) == {1, 3}
+
+
 def test_repeated_windows():
     text = " ".join([*prose(1, 10).split(), *prose(2, 9).split(), "x", *prose(2, 9).split()])
     words = text.split()

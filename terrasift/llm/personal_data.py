@@ -1,15 +1,17 @@
 """Finds e-mail and IP addresses, card and phone numbers in texts.
 
-Plain patterns find data that stands alone. They miss it where numbers run into each other: a card
-number right after a phone number is one long run of digits. So high-recall generators propose
-every sequence of neighbouring digit groups, and every word with an at sign, as overlapping
-candidates; gradient-boosted trees judge them by format and context, and thresholds calibrated on
-held-out candidates select spans to add. What the patterns found always stays.
-
-The trees learn from the corpus itself: where a pattern matches a whole run, that candidate is right
-and the others of the run are wrong. The trees are fitted to at most ``TRAINING_CANDIDATES`` such labelled
-candidates, picked by hash over all documents; the thresholds come from all others. With one class only,
-nothing is added.
+Plain patterns find data that stands alone in its usual form. They miss phone numbers without a
+country code, addresses with letters beyond ASCII, and numbers that run into each other. So
+high-recall generators propose every sequence of neighbouring digit groups, and every word with an
+at sign, as overlapping candidates; gradient-boosted trees judge them by format and context, and
+thresholds calibrated on held-out candidates select spans to add. What the patterns found always stays.
+
+The trees learn from the corpus itself. What a pattern confirms is right, and so is a confirmed phone
+number without its country code; other parts of confirmed data are wrong. So are numbers that can't be
+of their kind: cards with a wrong checksum, addresses with parts above 255, and as phone numbers dates,
+pieces of identifiers and plain digits that nothing announces. All other candidates have no label. The
+trees are fitted to at most ``TRAINING_CANDIDATES`` labelled candidates, picked by hash over all
+documents; the thresholds come from all others. With one class only, nothing is added.
 
 Null texts count as empty. Repeated rows are searched each on its own.
 """
@@ -39,10 +41,17 @@ GROUP = re.compile(r"[+(]{0,2}[0-9]+\)?")
 AT_WORD = re.compile(r"[^\s@<>]+@[^\s@<>]+")
 CUES = re.compile(r"(?:phone|tel|call|fax|mobile|card|visa|credit|ip|host|server|mail|contact)\W*$", re.I)
 
+COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]*")
+DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([ .-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([ .-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
+FOUR_FOURS = re.compile(r"(?<![0-9])[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])")
+# Letters between a number and further digits: both are pieces of one identifier.
+IDENTIFIER_BEFORE = re.compile(r"[0-9][A-Za-z]+$")
+IDENTIFIER_AFTER = re.compile(r"[A-Za-z]+[0-9]")
+
 TRAINING_CANDIDATES = 20_000
 TREES, DEPTH = 10, 4
 PRECISION = 0.99
-FEATURES = ("kind", "n_digits", "n_groups", "first_group", "last_group", "longest_group", "plus", "parens", "luhn", "octets", "separators", "letter_before", "letter_after", "cue")
+FEATURES = ("kind", "n_digits", "n_groups", "first_group", "last_group", "longest_group", "plus", "luhn", "octets", "separators", "letter_before", "letter_after", "cue", "domain_dot")
 
 SPAN = "struct<start: int, end: int, kind: int>"
 CANDIDATE = f"struct<start: int, end: int, label: int, {', '.join(f'{f}: double' for f in FEATURES)}>"
@@ -87,13 +96,14 @@ def candidate(text: str, start: int, end: int, kind: int, groups: list[str]) ->
         sizes[-1],
         max(sizes),
         body.startswith("+"),
-        "(" in body,
         kind == 2 and luhn(digits_of(body)),
         kind == 1 and octets(body),
-        len(set(re.findall(r"[ .-]", body))),
+        # Phone numbers are written with all kinds of separators and brackets; their groups tell more.
+        len(set(re.findall(r"[ .-]", body))) if kind != 3 else 0,
         text[start - 1 : start].isalpha(),
         text[end : end + 1].isalpha(),
         CUES.search(text, max(0, start - 20), start) is not None,
+        kind == 0 and "." in body.rpartition("@")[2],
     )
     return {"start": start, "end": end, **{f: float(v) for f, v in zip(FEATURES, values, strict=True)}}
 
@@ -101,6 +111,7 @@ def candidate(text: str, start: int, end: int, kind: int, groups: list[str]) ->
 def run_candidates(text: str, start: int, end: int) -> Iterator[dict]:
     """Every sequence of neighbouring digit groups in a run that could be some kind of number."""
     groups = list(GROUP.finditer(text, start, end))
+    fours = [FOUR_FOURS.match(text, g.start()) is not None for g in groups]
     for i, first in enumerate(groups):
         for j in range(i, len(groups)):
             a, b = first.start(), groups[j].end()
@@ -111,27 +122,47 @@ def run_candidates(text: str, start: int, end: int) -> Iterator[dict]:
                 break
             if re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", body):
                 yield candidate(text, a, b, 1, own)
-            elif n >= 12 and re.fullmatch(r"[0-9]+(?:[ -]?[0-9]+)*", body):
+            if n >= 12 and re.fullmatch(r"[0-9]+(?:[ -]?[0-9]+)*", body):
                 yield candidate(text, a, b, 2, own)
-            elif 7 <= n <= 15 and body[0] in "+(":
+            # Pieces of a number written like a card are no phone numbers, whatever its checksum.
+            if 7 <= n <= 15 and not any(fours[max(j - 3, 0) : i + 1]):
                 yield candidate(text, a, b, 3, own)
 
 
+def word_candidates(text: str, start: int, end: int) -> Iterator[dict]:
+    """A word with an at sign, and its part up to the first dot of the domain."""
+    dot = text.find(".", text.rindex("@", start, end), end)
+    for to in (end, dot) if dot > 0 else (end,):
+        yield candidate(text, start, to, 0, re.findall("[0-9]+", text[start:to]))
+
+
+def impossible(text: str, c: dict) -> bool:
+    """Whether a number can't be of the candidate's kind."""
+    start, end = c["start"], c["end"]
+    if c["kind"] == 3:
+        inside = IDENTIFIER_BEFORE.search(text, max(0, start - 12), start) or IDENTIFIER_AFTER.match(text, end, end + 12)
+        return bool(inside or DATE.match(text, start) or text[start:end].isdigit() and not c["cue"])
+    return c["kind"] == 2 and not c["luhn"] or c["kind"] == 1 and not c["octets"]
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """All candidates, labelled 1 or 0 where a pattern settles their whole run, else -1."""
+    """All candidates, labelled 1 where right, 0 where wrong, and -1 where neither is known."""
     found = []
-    exact = set(known)
-    runs = [(m.span(), list(run_candidates(text, *m.span()))) for m in RUN.finditer(text) if len(digits_of(m[0])) >= 7]
+    runs = [(m.span(), run_candidates(text, *m.span())) for m in RUN.finditer(text) if len(digits_of(m[0])) >= 7]
     for m in AT_WORD.finditer(text) if "@" in text else ():
         span = (m.start(), m.start() + len(m[0].rstrip(".,;:!?)\"'")))
-        runs.append((span, [candidate(text, *span, 0, re.findall("[0-9]+", m[0]))]))
+        if "@" in text[slice(*span)]:
+            runs.append((span, word_candidates(text, *span)))
     for (start, end), own in runs:
         inside = [k for k in known if k[0] < end and k[1] > start]
-        settled = any((k[0], k[1]) == (start, end) for k in inside) or (not inside and len(own) == 1)
         for c in own:
-            right = (c["start"], c["end"], int(c["kind"])) in exact
-            if settled or not any(k[0] < c["end"] and k[1] > c["start"] for k in inside):
-                found.append({**c, "label": int(right) if settled else -1})
+            span = (c["start"], c["end"], int(c["kind"]))
+            around = [k for k in inside if k[0] < span[1] and k[1] > span[0]]
+            if not around:
+                found.append({**c, "label": 0 if impossible(text, c) else -1})
+            elif any(k[0] <= span[0] and span[1] <= k[1] for k in around):
+                national = any(k[1:] == span[1:] and span[2] == 3 and COUNTRY_CODE.fullmatch(text, k[0], span[0]) for k in around)
+                found.append({**c, "label": int(span in around or national)})
     return found
 
 
@@ -172,13 +203,13 @@ def train(proposed: DataFrame) -> tuple[GBTClassificationModel | None, dict[int,
 
 
 def without_overlaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Known spans and, best first, the selected ones that overlap nothing chosen before."""
+    """Known spans and, best first, the selected ones that overlap nothing chosen before; of equal scores the leftmost, then shortest, as the trees know pieces to be wrong."""
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())])
     for known, added in batches:
         rows = []
         for k, a in zip(known.to_pylist(), added.to_pylist(), strict=True):
             chosen = list(k or [])
-            for c in sorted(a or [], key=lambda c: (-c["score"], c["start"] - c["end"], c["start"])):
+            for c in sorted(a or [], key=lambda c: (-round(c["score"], 2), c["start"], c["end"])):
                 if all(c["end"] <= s["start"] or c["start"] >= s["end"] for s in chosen):
                     chosen.append({f: c[f] for f in ("start", "end", "kind")})
             rows.append(sorted(chosen, key=lambda s: (s["start"], s["kind"], s["end"])))
@@ -198,7 +229,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     enough = F.lit(False)
     for kind, least in thresholds.items():
         enough = enough | ((F.col("kind") == kind) & (F.col("score") >= least))
-    scored = model.transform(proposed.where("label < 0")).withColumn("score", vector_to_array("probability")[1]).where(enough)
+    scored = model.transform(proposed.where("label < 1")).withColumn("score", vector_to_array("probability")[1]).where(enough)
     added = scored.groupBy("row").agg(F.collect_set(F.struct("start", "end", F.col("kind").cast("int").alias("kind"), "score")).alias("added"))
     choose = F.arrow_udf(without_overlaps, f"array<{SPAN}>")
     return found.select(doc_id, "known", "row").join(added, "row", "left").select(doc_id, "known", choose("known", "added").alias("spans"))

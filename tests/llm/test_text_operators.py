@@ -188,6 +188,18 @@ def test_rare_kinds_get_a_threshold(spark, monkeypatch):
     assert set(personal_data.train(found)[1]) == {1, 3}
 
 
+def test_unconfirmed_formats_are_scored(spark):
+    # Invented numbers and addresses.
+    texts = [(i, f"{prose(i, 5)} +1 ({200 + i}) 555-{1000 + i} {prose(i, 3)} {WORDS[i % 36]}{i}@mail.example.com and 4465758382889437 {prose(i, 4)}") for i in range(300)]
+    odd = {900: "(743) 555-3824", 901: "743-555-3824", 902: "anna@müller.example"}
+    plain = {910: "2024-05-12", 911: "1700000000", 912: "2321bac4d15ec8f904339559af9", 913: "a@b", 914: "4465 7583 8288 9438"}
+    texts += [(i, f"so {x} now") for i, x in (odd | plain).items()] + [(920, "743-555-3824 843-555-3825")]
+    got = {r["doc_id"]: [(s["start"], s["end"], s["kind"]) for s in r["spans"]] for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert {i: got[i] for i in odd} == {900: [(3, 17, 3)], 901: [(3, 15, 3)], 902: [(3, 22, 0)]}
+    assert {i: got[i] for i in plain} == dict.fromkeys(plain, [])
+    assert got[920] == [(0, 12, 3), (13, 25, 3)]
+
+
 def test_repeated_windows():
     text = " ".join([*prose(1, 10).split(), *prose(2, 9).split(), "x", *prose(2, 9).split()])
     words = text.split()

@@ -12,7 +12,7 @@ text. Windows found in either count.
 
 Windows of documents are first held against a bitmap of the questions' window hashes, whose size is
 fixed (2 MB) whatever the number of questions; the join decides. Questions with fewer words than a
-window can't be told from chance and are never found. Null texts count as empty. Rows that share a
+window are found where their lines are whole lines of a document, word for word. Null texts count as empty. Rows that share a
 document id are one document.
 """
 
@@ -85,21 +85,34 @@ def window_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def line_window(words: list[str], at: int) -> dict:
+    """A whole line as one window without slots."""
+    value = xxhash.xxh64_intdigest("line " + " ".join(w.strip(EDGES).lower() for w in words))
+    return {"hash": value - (value >> 63 << 64), "at": at, "readings": PLAIN | NAMED, "slots": []}
+
+
 def text_windows(text: str | None, wanted: np.ndarray | None = None) -> list[dict]:
     """The windows of a text's templates; with a bitmap, only those that may be wanted."""
     words: list[str] = []
     firsts = []
+    found = []
     for line in (text or "").split("\n"):
+        own = line.split()
+        if 0 < len(own) < WINDOW:
+            found.append(line_window(own, len(words)))
         firsts.append(len(words))
-        words += line.split()
+        words += own
+    if wanted is not None:
+        found = [w for w in found if wanted[(w["hash"] & (1 << 64) - 1) >> 64 - BITMAP_BITS]]
     if len(words) < WINDOW:
-        return []
+        return found
+    if wanted is None:  # longer questions are known by their other windows
+        found = []
     starts = np.zeros(len(words) + 1, dtype=bool)
     starts[firsts] = True
     (plain, plain_slots), (named, named_slots) = template(words, starts[:-1])
     hashes, others = window_hashes(plain), window_hashes(named)
     differs = hashes != others
-    found = []
     both = np.where(differs, PLAIN, PLAIN | NAMED)
     for own, slots, readings in ((hashes, plain_slots, both), (others, named_slots, np.where(differs, NAMED, 0))):
         use = readings > 0

@@ -135,6 +135,13 @@ def test_changed_names_that_begin_sentences_are_found(spark):
     assert {r["doc_id"] for r in found.collect()} == {1, 2, 3}
 
 
+def test_short_questions_are_found_as_whole_lines(spark):
+    texts = [(1, f"{prose(1)}\nWho wrote Faust?\n{prose(2)}"), (2, f"so who wrote Faust? {prose(3)}"), (3, "who wrote faust"), (4, "Who wrote Emma?")]
+    questions = spark.createDataFrame([(7, "Who wrote Faust?"), (8, "")], "item_id long, text string")
+    found = decontamination.leaked_questions(table(spark, texts), questions).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (3, 7)}
+
+
 def test_main_text_follows_its_host(spark):
     page = '<body><nav>Menu</nav><div class="post-{n}"><h1>T &amp; t</h1><p>{text}<br>x<div class="comments">c</div></div><aside>Side</aside><form>f</form></body>'
     rows = [(i, "http://a.b/1", page.format(n=i, text=prose(i))) for i in range(5)] + [(9, None, None), (10, "http://a.b/2", "")]

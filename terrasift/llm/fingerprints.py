@@ -10,7 +10,7 @@ that it gives.
 
 Texts count as if padded at both ends, so that the shortest have triplets too. A null text counts as empty;
 two empty texts are alike, an empty and another text aren't. Equal texts have equal digests. Long texts are
-counted in pieces, with bounded memory. All other columns pass by untouched.
+counted in pieces, with bounded memory. Both functions work on columns, so other columns and rows stay as they are.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from terrasift.llm.batches import few_rows
@@ -95,12 +95,3 @@ def likeness(a: Column, b: Column) -> Column:
 
     return compared(a, b)
 
-
-def likeness_to(texts: DataFrame, versions: dict[str, str], text: str = "text") -> DataFrame:
-    """``texts`` with the digest of ``text`` and, per column of ``versions``, that column's digest and likeness.
-
-    ``versions`` names text columns and the prefix of what is added for each.
-    """
-    digests = {"fingerprint": fingerprints(F.col(text))} | {f"{prefix}_fingerprint": fingerprints(F.col(c)) for c, prefix in versions.items()}
-    found = texts.withColumns(digests)
-    return found.withColumns({f"near_{prefix}": likeness(F.col("fingerprint"), F.col(f"{prefix}_fingerprint")) for prefix in versions.values()})

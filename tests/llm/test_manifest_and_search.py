@@ -81,13 +81,19 @@ def test_manifest_of_nothing_and_of_repeated_rows(spark):
     assert [r["subroot"] for r in twice] == [sha(sha("1:a"), sha("1:a"))] * 2
 
 
+def compared(docs):
+    """The digests of ``text`` and ``source``, and their likeness."""
+    found = docs.withColumns({"own": fingerprints.fingerprints(F.col("text")), "other": fingerprints.fingerprints(F.col("source"))})
+    return found.withColumn("near", fingerprints.likeness(F.col("own"), F.col("other")))
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     pick = random.Random(4)
     letters = [[a + b + c for a in pick.sample("bcdfghklmnprst", 6) for b in "aeiou" for c in pick.sample("lmnrst", 3)] for _ in range(20)]
     texts = [" ".join(pick.choice(words) for _ in range(300)) for words in letters]
     edited = [t[: len(t) * 3 // 4] + u[: len(t) // 4] for t, u in zip(texts, texts[1:] + texts[:1], strict=True)]
-    rows = table(spark, [(i, t, e) for i, (t, e) in enumerate(zip(texts, edited, strict=True))]).drop("fingerprint")
-    near = [r["near_edited"] for r in fingerprints.likeness_to(rows, {"source": "edited"}).collect()]
+    rows = table(spark, [(i, t, e) for i, (t, e) in enumerate(zip(texts, edited, strict=True))])
+    near = [r["near"] for r in compared(rows).collect()]
     digests = [fingerprints.fingerprint(t) for t in texts]
     other = fingerprints.likeness_of(digests, digests[1:] + digests[:1])
     assert min(near) > max(other)
@@ -95,12 +101,12 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
 
 def test_fingerprints_of_odd_texts(spark):
     long = "ab cd " * 400_000
-    rows = table(spark, [(1, None, ""), (2, "", "a"), (3, "a", "a"), (4, "ab", "xyz"), (5, long, long), (6, "日本", None)]).drop("fingerprint")
-    got = {r["doc_id"]: r for r in fingerprints.likeness_to(rows, {"source": "other"}).collect()}
-    assert got[1]["fingerprint"] == got[2]["fingerprint"] == fingerprints.fingerprint("")
-    assert [got[i]["near_other"] for i in (1, 2, 3, 4, 5)] == [1.0, 0.0, 1.0, 0.0, 1.0]
+    rows = table(spark, [(1, None, ""), (2, "", "a"), (3, "a", "a"), (4, "ab", "xyz"), (5, long, long), (6, "日本", None)])
+    got = {r["doc_id"]: r for r in compared(rows).collect()}
+    assert got[1]["own"] == got[2]["own"] == fingerprints.fingerprint("")
+    assert [got[i]["near"] for i in (1, 2, 3, 4, 5)] == [1.0, 0.0, 1.0, 0.0, 1.0]
     assert fingerprints.bucket_counts(long.encode()).sum() == len(long) + 2 * fingerprints.SPACING
-    assert fingerprints.likeness_to(rows.limit(0), {"source": "other"}).count() == 0
+    assert compared(rows.limit(0)).count() == 0
 
 
 def plain_ranking(texts: dict[int, str], item: str) -> list[tuple[int, int]]:

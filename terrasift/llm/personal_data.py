@@ -25,20 +25,22 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.session import materialize, run_folder
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = "".join(c for c in map(chr, range(128)) if re.match(r"[A-Za-z0-9._%+-]", c))
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# A number that fails from its first digit fails from all others, too.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 RUN = re.compile(r"[+(]{0,2}[0-9](?:[ ().+-]{0,3}[0-9])+")
 GROUP = re.compile(r"[+(]{0,2}[0-9]+\)?")
-AT_WORD = re.compile(r"[^\s@<>]+@[^\s@<>]+")
+WORD_END = re.compile(r"[\s@<>]")
 CUES = re.compile(r"(?:phone|tel|call|fax|mobile|card|visa|credit|ip|host|server|mail|contact)\W*$", re.I)
 
 COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]*")
@@ -75,9 +77,35 @@ def is_card(text: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn(digits)
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses, searched outwards from each at sign: text without white space isn't searched over and over."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = done + len(text[done:at].rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1)
+        done = at + 1
+        if start < at and domain:
+            done = domain.end()
+            yield start, done
+        at = text.find("@", done)
+
+
+def at_words(text: str) -> Iterator[tuple[int, int]]:
+    """Words around an at sign, of any characters but white space and angle brackets."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = max((m.end() for m in WORD_END.finditer(text, done, at)), default=done)
+        end = m.start() if (m := WORD_END.search(text, at + 1)) else len(text)
+        done = at + 1
+        if start < at and end > at + 1:
+            done = end
+            yield start, end
+        at = text.find("@", done)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, end, kind) of what the plain patterns find."""
-    found = [(*m.span(), 0) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = [(*span, 0) for span in emails(text)]
     found += [(*m.span(), 1) for m in IP.finditer(text) if octets(m[0])]
     found += [(*m.span(), 2) for m in CARD.finditer(text) if is_card(m[0])]
     if "+" in text:
@@ -149,8 +177,8 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """All candidates, labelled 1 where right, 0 where wrong, and -1 where neither is known."""
     found = []
     runs = [(m.span(), run_candidates(text, *m.span())) for m in RUN.finditer(text) if len(digits_of(m[0])) >= 7]
-    for m in AT_WORD.finditer(text) if "@" in text else ():
-        span = (m.start(), m.start() + len(m[0].rstrip(".,;:!?)\"'")))
+    for start, end in at_words(text):
+        span = (start, start + len(text[start:end].rstrip(".,;:!?)\"'")))
         if "@" in text[slice(*span)]:
             runs.append((span, word_candidates(text, *span)))
     for (start, end), own in runs:
@@ -235,10 +263,15 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     return found.select(doc_id, "known", "row").join(added, "row", "left").select(doc_id, "known", choose("known", "added").alias("spans"))
 
 
+def number_of(kind: int) -> Column:
+    """How many spans of a kind the patterns found."""
+    return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data: counts by kind and all spans."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     names = F.array(*[F.lit(k) for k in KINDS])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [number_of(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(written("known").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))

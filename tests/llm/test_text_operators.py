@@ -1,8 +1,11 @@
 """The text-corpus operators against brute force, round trips and odd rows. All texts are made up for the tests."""
 
+import hashlib
 import itertools
 import math
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -245,3 +248,38 @@ def test_tokens_are_split_at_ascii_white_space():
     for text, codes in zip(texts, hidden_markov.token_codes(pa.array(texts, pa.string())), strict=True):
         words = (text or "").encode().lower().split()
         assert codes.view(np.uint64).tolist() == [hidden_markov.word_code(w) for w in [*words, b" "]]
+
+
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+
+
+def test_personal_data_digests_equal_plain_patterns(spark, data_root):
+    got = personal_data.personal_data_job(spark, f"{data_root}/odd").collect()
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
+    assert len(got) == len(texts)
+    for r in got:
+        text, found = texts[r["doc_id"]], []
+        for kind, pattern in enumerate((EMAIL, IP, personal_data.CARD, personal_data.PHONE)):
+            digits = lambda m: re.sub("[^0-9]", "", m[0])
+            right = (lambda m: True, lambda m: all(int(p) <= 255 for p in m[0].split(".")), lambda m: personal_data.is_card(m[0]), lambda m: 9 <= len(digits(m)) <= 15)[kind]
+            found += [(*m.span(), kind) for m in pattern.finditer(text) if right(m)]
+        assert [r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]] == [sum(k == kind for *_, k in found) for kind in range(4)]
+        written = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, b, k in sorted(found, key=lambda s: (s[0], s[2])))
+        assert r["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+
+
+def test_personal_data_in_text_without_spaces():
+    pick = random.Random(2)
+    for _ in range(3000):
+        text = "".join(pick.choice("ab.@@ -1<é%") for _ in range(pick.randint(0, 30)))
+        assert list(personal_data.emails(text)) == [m.span() for m in EMAIL.finditer(text)]
+        assert list(personal_data.at_words(text)) == [m.span() for m in re.finditer(r"[^\s@<>]+@[^\s@<>]+", text)]
+        numbers = text.translate({97: "2", 98: "3", 64: "."})
+        assert [m.span() for m in personal_data.IP.finditer(numbers)] == [m.span() for m in IP.finditer(numbers)]
+    began = time.perf_counter()
+    for letter in ("a", "長", "1"):
+        text = letter * 100_000 + " a@b.example " + letter * 100_000
+        assert (text.index("@") - 1, text.index("@") + 10, 0) in personal_data.pattern_spans(text)
+        personal_data.candidates(text, [])
+    assert time.perf_counter() - began < 3

@@ -109,7 +109,7 @@ def geojson_wkb(g: dict | None) -> bytes | None:
 _CRS_CODE = re.compile(r"EPSG:{1,2}(\d+)")
 
 
-def _crs_srid(crs: dict | None) -> int | None:
+def crs_srid(crs: dict | None) -> int | None:
     if not crs:
         return None
     name = str((crs.get("properties") or {}).get("name", ""))
@@ -141,7 +141,7 @@ def _features_geojson(path: str) -> Iterator[tuple]:
         m = re.search(r'"crs"\s*:', buf[:start])
         if m:
             crs, _ = dec.raw_decode(buf, buf.index("{", m.end()))
-            srid = _crs_srid(crs)
+            srid = crs_srid(crs)
         pos = buf.index("[", start) + 1
         index = 0
         while True:

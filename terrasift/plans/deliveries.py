@@ -7,12 +7,8 @@ faulty are set aside: they match no school block. All others are matched like th
 
 from __future__ import annotations
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terrasift import session
 from terrasift.functions import crs
@@ -21,49 +17,26 @@ from terrasift.functions.wkb import from_wkb
 from terrasift.plans import buildings as B
 from terrasift.plans import layers
 from terrasift.plans import school_blocks as sb
+from terrasift.plans.attributes import attribute_types, with_attribute_columns
 from terrasift.sources import tables
+from terrasift.sources.geojson_features import parsed
 from terrasift.sources.layer_files import append_layer, read_growing_layer
-from terrasift.sources.vector_files import geojson_wkb
 
 BAD_JSON = "bad_json"
-FEATURE = T.StructType().add("valid", "boolean").add("building_id", "long").add("properties", "string").add("geometry", "binary")
-
-
-@F.arrow_udf(FEATURE)
-def _parsed(features: pa.Array) -> pa.Array:
-    rows = []
-    for text in features:
-        try:
-            feature = json.loads(text.as_py() or "")
-        except json.JSONDecodeError:
-            feature = None
-        if not isinstance(feature, dict):
-            rows.append({"valid": False})
-            continue
-        own = feature.get("properties") or {}
-        rows.append(
-            {
-                "valid": True,
-                "building_id": own.get("building_id"),
-                "properties": json.dumps(own, sort_keys=True, ensure_ascii=False),
-                "geometry": geojson_wkb(feature.get("geometry")),
-            }
-        )
-    kind = pa.struct([("valid", pa.bool_()), ("building_id", pa.int64()), ("properties", pa.string()), ("geometry", pa.binary())])
-    return pa.array(rows, kind)
 
 
 def parsed_features(features: DataFrame) -> DataFrame:
-    """Features as rows like those of the footprints table, with ``valid`` and ``properties``."""
-    return features.select("feature_id", "source_tile", "srid", _parsed("feature").alias("_f")).select(
+    """Features as rows like those of the footprints table, with ``valid`` and ``attributes``."""
+    height = F.get(F.filter("_f.attributes", lambda a: a["name"] == "height"), F.lit(0))["text"]
+    return features.select("feature_id", "source_tile", "srid", parsed("feature").alias("_f")).select(
         "_f.building_id",
         "source_tile",
         F.col("feature_id").alias("feature_index"),
-        F.get_json_object("_f.properties", "$.height").try_cast("double").alias("height"),
+        height.try_cast("double").alias("height"),
         F.lit(None).cast("timestamp").alias("ingested_at"),
         "srid",
         "_f.geometry",
-        "_f.properties",
+        "_f.attributes",
         "_f.valid",
     )
 
@@ -127,12 +100,19 @@ def refresh_building_layer(features: DataFrame, blocks: sb.SchoolBlocks, path: s
     A file that matches nothing any more loses its rows. Taking in a delivery again changes nothing.
     """
     sound, status = delivered(features)
-    extra = sound.groupBy("source_tile", "feature_index").agg(F.min("properties").alias("properties"))
-    rows = layer_rows(B.footprint_matches(sound, blocks, status), newer=True).join(extra, ["source_tile", "feature_index"], "left")
-    append_layer(rows, path, replaced=status.filter("error is null"))
+    append_layer(matched_rows(sound, status, blocks), path, replaced=status.filter("error is null"))
     return read_growing_layer(features.sparkSession, path)
 
 
+def matched_rows(sound: DataFrame, status: DataFrame, blocks: sb.SchoolBlocks) -> DataFrame:
+    """A delivery's footprints that touch school blocks, once per block, with a column for each attribute."""
+    usable = sound.join(status.filter("error is null").select("source_tile"), "source_tile", "left_semi")
+    types = [(r["name"], r["type"]) for r in attribute_types(usable).collect()]  # one per attribute
+    rows = layer_rows(B.footprint_matches(sound, blocks, status), newer=True)
+    own = usable.select("source_tile", "feature_index", "attributes")
+    return with_attribute_columns(rows.join(own, ["source_tile", "feature_index"]), types)
+
+
 def layer_rows(matches: DataFrame, newer: bool) -> DataFrame:
     return matches.select(*B.FOOTPRINT_ATTRIBUTES, "region", "geoid", B.degrees_wkb().alias("geometry"), F.lit(newer).alias("newer"))
 

@@ -3,20 +3,27 @@
 A layer is a Parquet dataset of attributes and a WKB ``geometry`` column, with a sidecar
 ``<layer>.meta`` dataset naming the layer and its EPSG code.
 
-The growing layer never changes rows in place. Every addition writes its rows under ``data/``, then a
-new list of which addition holds each source file's rows under ``versions/``. A version counts once
-Spark has marked it complete, so readers see the layer before or after an addition, never a mix, and
-an addition that breaks off leaves the layer as it was. Adding a file again replaces its rows. Readers
-merge the schemas of all additions: new attributes widen the layer, and older rows have nulls there.
+The growing layer never changes rows in place. Every addition writes its rows under ``data/``, then a list of
+which addition holds each source file's rows under ``lists/``, both under names of their own. A one-line file under
+``log/``, numbered by version, names the list that counts. It is put there by a rename that fails when the number is
+taken, so of two writers at once one finds the other's version and lists its rows anew on top of it. Whatever breaks
+off before the rename is never read and blocks nobody. Readers see the layer before or after an addition, never a mix.
+
+Adding a file again replaces its rows. New attributes widen the layer, and older rows have nulls there; a column whose
+type differs between additions is read in the type that fits all. For that, additions lie in folders by schema.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.operators.widening import widened_union
+
 
 def write_layer(df: DataFrame, folder: str, layer: str, srid: int) -> DataFrame:
     """Writes a named layer and its EPSG label; returns the layer as written."""
@@ -36,35 +43,59 @@ def layer_srid(spark, folder: str, layer: str) -> int:
     return spark.read.json(f"{folder.rstrip('/')}/{layer}.meta").first()["srid"]
 
 
-def latest_version(spark: SparkSession, path: str) -> int:
-    """The number of the growing layer's last complete version; 0 before the first."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/versions/*/_SUCCESS")
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
-    return max((int(f.getPath().getParent().getName()) for f in found or []), default=0)
+def latest_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """The number of the growing layer's last version and the name of its list; 0 before the first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/log/*.version")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    last = max((f.getPath().getName() for f in found or []), default="")
+    return (int(last.split(".")[0]), spark.read.text(f"{path}/log/{last}").first()["value"]) if last else (0, "")
+
+
+def publish_version(spark: SparkSession, path: str, version: int, listed: str) -> bool:
+    """Makes a list the given version of the layer, unless another writer has taken the number."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    draft, target = hadoop.Path(f"{path}/lists/{listed}.version"), hadoop.Path(f"{path}/log/{version:012d}.version")
+    files = draft.getFileSystem(conf)
+    files.mkdirs(target.getParent())
+    out = files.create(draft, True)
+    out.write(listed.encode())
+    out.close()
+    no_overwriting = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(draft, target, no_overwriting)
+    except Py4JJavaError as e:
+        if "FileAlreadyExists" in e.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
 def append_layer(df: DataFrame, path: str, key: str = "source_tile", replaced: DataFrame | None = None) -> None:
     """Adds ``df`` to the growing layer, in place of all earlier rows with its ``key`` values.
 
     ``replaced`` names further key values whose earlier rows go, though ``df`` may have none for them.
-    Of two additions at once, the one that is later to write its version fails and can be repeated.
     """
     spark = df.sparkSession
-    addition, version = f"a{uuid.uuid4().hex}", latest_version(spark, path)
-    data = f"{path}/data/addition={addition}"
+    addition, shape = f"a{uuid.uuid4().hex}", hashlib.sha256(df.schema.json().encode()).hexdigest()[:16]
+    data = f"{path}/data/{shape}/addition={addition}"
     # Rebalancing keeps a source file's rows together, and splits those of a hot one over tasks.
     df.hint("rebalance", key).write.parquet(data)
     keys = spark.read.parquet(data).select(key)
     if replaced is not None:
         keys = keys.union(replaced.select(key))
-    files = keys.distinct().withColumn("addition", F.lit(addition))
-    if version:
-        files = spark.read.parquet(f"{path}/versions/{version}").join(files, key, "left_anti").unionByName(files)
-    files.write.mode("errorifexists").parquet(f"{path}/versions/{version + 1}")
+    own = keys.distinct().select(key, F.lit(addition).alias("addition"), F.lit(shape).alias("shape"))
+    while True:
+        version, before = latest_version(spark, path)
+        files = spark.read.parquet(f"{path}/lists/{before}").join(own, key, "left_anti").unionByName(own) if version else own
+        listed = uuid.uuid4().hex
+        files.write.parquet(f"{path}/lists/{listed}")
+        if publish_version(spark, path, version + 1, listed):
+            return
 
 
 def read_growing_layer(spark: SparkSession, path: str, key: str = "source_tile") -> DataFrame:
     """The growing layer's latest version, with every column any addition has."""
-    files = spark.read.parquet(f"{path}/versions/{latest_version(spark, path)}")
-    rows = spark.read.option("mergeSchema", "true").parquet(f"{path}/data")
-    return rows.join(files, ["addition", key], "left_semi").drop("addition")
+    files = spark.read.parquet(f"{path}/lists/{latest_version(spark, path)[1]}")
+    shapes = sorted(r["shape"] for r in files.select("shape").distinct().collect())  # one for each schema
+    rows = [spark.read.parquet(f"{path}/data/{s}").join(files.where(F.col("shape") == s), ["addition", key], "left_semi").drop("addition") for s in shapes]
+    return widened_union(rows)

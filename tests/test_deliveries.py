@@ -12,7 +12,7 @@ from terrasift.functions.rings import faults
 from terrasift.plans import deliveries, layers
 from terrasift.plans import school_blocks as sb
 from terrasift.plans import tiles
-from terrasift.sources import tables
+from terrasift.sources import layer_files, tables
 from terrasift.sources.layer_files import append_layer, read_growing_layer
 
 SQUARE = [(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)]
@@ -79,14 +79,42 @@ def test_a_delivery_replaces_whole_files(spark, sf001):
     assert sorted(once) == sorted(again)
     assert [tuple(r) for r in once if not r["newer"]] == [old[1]]
     assert {r["source_tile"] for r in once if r["newer"]} <= usable
+    columns = dict(read_growing_layer(spark, path).dtypes)
+    assert {"levels", "built", "use", "units", "verified"} <= set(columns) and columns["newer"] == "boolean"
 
 
 def test_an_addition_that_breaks_off_changes_nothing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="grow-"), "buildings")
     rows = spark.createDataFrame([(1, "t")], "building_id long, source_tile string")
     append_layer(rows, path)
-    rows.write.parquet(f"{path}/data/addition=unfinished")
-    assert read_growing_layer(spark, path).count() == 1
+    # Two additions broke off: one within its list, one before its version was named.
+    os.makedirs(f"{path}/lists/half/_temporary")
+    rows.write.parquet(f"{path}/lists/unnamed")
+    append_layer(spark.createDataFrame([(2, "u")], "building_id long, source_tile string"), path)
+    assert read_growing_layer(spark, path).count() == 2
+
+
+def test_two_writers_at_once_lose_no_rows(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="grow-"), "buildings")
+    first, second = (spark.createDataFrame([(i, tile)], "building_id long, source_tile string") for i, tile in ((1, "t"), (2, "u")))
+    publish = layer_files.publish_version
+
+    def late(*args):
+        monkeypatch.setattr(layer_files, "publish_version", publish)
+        append_layer(second, path)  # another writer takes the version meanwhile
+        return publish(*args)
+
+    monkeypatch.setattr(layer_files, "publish_version", late)
+    append_layer(first, path)
+    assert sorted(r["building_id"] for r in read_growing_layer(spark, path).collect()) == [1, 2]
+
+
+def test_columns_of_the_layer_widen_to_fit_all_additions(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="grow-"), "buildings")
+    for row, schema in [((1, "t", 3), "levels int"), ((2, "u", "3b"), "levels string"), ((3, "v", True), "on boolean")]:
+        append_layer(spark.createDataFrame([row], f"building_id long, source_tile string, {schema}"), path)
+    rows = read_growing_layer(spark, path).select("building_id", "levels", "on").collect()
+    assert sorted(map(tuple, rows)) == [(1, "3", None), (2, "3b", None), (3, None, True)]
 
 
 def test_required_tile_status(spark, monkeypatch):

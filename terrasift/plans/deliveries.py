@@ -109,7 +109,7 @@ def matched_rows(sound: DataFrame, status: DataFrame, blocks: sb.SchoolBlocks) -
     usable = sound.join(status.filter("error is null").select("source_tile"), "source_tile", "left_semi")
     types = [(r["name"], r["type"]) for r in attribute_types(usable).collect()]  # one per attribute
     rows = layer_rows(B.footprint_matches(sound, blocks, status), newer=True)
-    own = usable.select("source_tile", "feature_index", "attributes")
+    own = usable.groupBy("source_tile", "feature_index").agg(F.any_value("attributes").alias("attributes"))  # copies are equal
     return with_attribute_columns(rows.join(own, ["source_tile", "feature_index"]), types)
 
 

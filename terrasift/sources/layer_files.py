@@ -70,8 +70,8 @@ def publish_version(spark: SparkSession, path: str, version: int, listed: str) -
     return True
 
 
-def append_layer(df: DataFrame, path: str, key: str = "source_tile", replaced: DataFrame | None = None) -> None:
-    """Adds ``df`` to the growing layer, in place of all earlier rows with its ``key`` values.
+def append_layer(df: DataFrame, path: str, key: str = "source_tile", replaced: DataFrame | None = None) -> DataFrame:
+    """Adds ``df`` to the growing layer, in place of all earlier rows with its ``key`` values; returns the rows as written.
 
     ``replaced`` names further key values whose earlier rows go, though ``df`` may have none for them.
     """
@@ -90,7 +90,7 @@ def append_layer(df: DataFrame, path: str, key: str = "source_tile", replaced: D
         listed = uuid.uuid4().hex
         files.write.parquet(f"{path}/lists/{listed}")
         if publish_version(spark, path, version + 1, listed):
-            return
+            return spark.read.parquet(data)
 
 
 def read_growing_layer(spark: SparkSession, path: str, key: str = "source_tile") -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CENSUS_BLOCKS = "census_blocks"
 PUBLIC_SCHOOLS = "public_schools"
 PRIVATE_SCHOOLS = "private_schools"
@@ -13,12 +17,29 @@ TILE_LISTING = "tile_listing"
 LEDGER_LINES = "ledger_lines"
 TILE_FEATURES = "tile_features"
 
+# The columns of tables that a job can do without.
+_SHARED = "NAME string, STREET string, CITY string, STATE string, ZIP string, STFIP string, CNTY string, NMCNTY string, LOCALE string, LAT double, LON double"
+OPTIONAL = {
+    PUBLIC_SCHOOLS: f"NCESSCH string, {_SHARED}, SCHOOLYEAR string, geometry binary",
+    PRIVATE_SCHOOLS: f"PPIN string, {_SHARED}, SCHOOLYEAR string, geometry binary",
+    FACILITIES: "Index string, Facility_Name string, Facility_Type string, ISCED010 string, ISCED020 string, ISCED1 string, ISCED2 string, ISCED3 string, ISCED4Plus string, Latitude string, Longitude string",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table, or an empty one with a warning when it is absent."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return read_table(spark, folder, name)
+    log.warning("no table %s in %s: going on without it", name, folder)
+    return spark.createDataFrame([], OPTIONAL[name])
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partitions a scan over the cluster's cores when it has fewer input partitions.
 
@@ -38,15 +59,15 @@ def census_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def public_schools(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, PUBLIC_SCHOOLS), ["NCESSCH"])
+    return spread(table_or_empty(spark, folder, PUBLIC_SCHOOLS), ["NCESSCH"])
 
 
 def private_schools(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, PRIVATE_SCHOOLS), ["PPIN"])
+    return spread(table_or_empty(spark, folder, PRIVATE_SCHOOLS), ["PPIN"])
 
 
 def facilities(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FACILITIES)
+    return table_or_empty(spark, folder, FACILITIES)
 
 
 def footprints(spark: SparkSession, folder: str) -> DataFrame:

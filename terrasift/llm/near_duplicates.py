@@ -35,12 +35,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.llm.batches import few_rows
+from terrasift.llm.bitmaps import possible_matches
 from terrasift.session import materialize, run_folder
 
 COORDINATES = 48
 MATCHES = 22
 BLOCK = 4096
-MEMBER_BITS = 26  # 8 MB
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -196,19 +196,6 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
         before = now
 
 
-def possible_members(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc`` may be among ``members``, so that few other texts are shuffled to join them.
-
-    The filter is a bitmap of hashes, of the same size for any number of members.
-    """
-    place = F.shiftrightunsigned(F.xxhash64("doc"), 64 - MEMBER_BITS) + 1
-    bits = members.groupBy(F.bitmap_bucket_number(place).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = byte.bitwiseAND(F.element_at(F.lit([1, 2, 4, 8, 16, 32, 64, 128]), (at % 8 + 1).cast("int"))) > 0
-    return docs.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_part").where(marked).drop("_part", "_bits")
-
-
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -241,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 found += confirmed_links(frame["doc"].to_numpy()[a:b], frame["shingles"].tolist()[a:b], percent)
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    texts = possible_members(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), members)
+    texts = possible_matches(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), members, "doc")
     wanted = texts.join(in_parts(members, "block", F.xxhash64("doc")), "doc")
     sets = wanted.select("block", "parts", "doc", shingles("text").alias("shingles"))
     groups = sets.select("block", F.explode("parts").alias("part"), "doc", "shingles").repartition("block", "part").sortWithinPartitions("block", "part")

@@ -283,3 +283,49 @@ def test_personal_data_in_text_without_spaces():
         assert (text.index("@") - 1, text.index("@") + 10, 0) in personal_data.pattern_spans(text)
         personal_data.candidates(text, [])
     assert time.perf_counter() - began < 3
+
+
+def plainly_cut(texts: list[tuple[int, str]]) -> dict[int, str]:
+    """Texts without later copies of 50 words or more: every run of lines is compared with every earlier place."""
+    rows = {i: t.split("\n") for i, t in texts}
+    places = {i: [k for k, line in enumerate(rows[i]) if line.split()] for i in rows}
+    first, cut = {}, {i: set() for i in rows}
+    for i in sorted(rows):
+        own = places[i]
+        for a in range(len(own)):
+            words, run = 0, []
+            for b in range(a, len(own)):
+                run.append(rows[i][own[b]])
+                words += len(run[-1].split())
+                if words < 50:
+                    continue
+                doc, end = first.setdefault(tuple(run), (i, own[b]))
+                if (doc, end) != (i, own[b]):
+                    cut[i] |= {k for k in own[a : b + 1] if doc != i or k > end}
+                if words - len(run[0].split()) >= 50:  # longer runs are covered by shorter ones
+                    break
+    return {i: "\n".join(line for k, line in enumerate(rows[i]) if k not in cut[i]) for i in rows}
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    pick = random.Random(12)
+    lines = [prose(200 + i, pick.choice([1, 4, 9, 15, 60])) for i in range(25)] + [""] * 2
+    texts = []
+    for i in range(60):
+        text = [pick.choice(lines) for _ in range(pick.randint(1, 12))]
+        if i > 5 and pick.random() < 0.7:
+            other = texts[pick.randrange(len(texts))][1].split("\n")
+            at = pick.randrange(len(other))
+            text[pick.randrange(len(text)) :] = other[at : at + pick.randint(1, 9)]
+        texts.append((i, "\n".join(text)))
+    texts.append((60, "\n".join([prose(1, 10)] * 12)))  # the first copy of 50 words stays
+    got = {r["doc_id"]: r["text"] for r in line_runs.without_repeated_runs(table(spark, texts)).collect()}
+    want = plainly_cut(texts)
+    assert got == want and want[60].count("\n") == 4 and sum(want[i] != t for i, t in texts) > 20
+
+
+def test_many_equal_lines_take_seconds(spark):
+    text = "\n".join([prose(1, 10)] * 32_000)
+    began = time.perf_counter()
+    got = {r["doc_id"]: r["_deleted"] for r in line_runs.without_repeated_runs(table(spark, [(1, text), (2, text)])).collect()}
+    assert got == {1: 31_995, 2: 32_000} and time.perf_counter() - began < 30

@@ -329,3 +329,31 @@ def test_many_equal_lines_take_seconds(spark):
     began = time.perf_counter()
     got = {r["doc_id"]: r["_deleted"] for r in line_runs.without_repeated_runs(table(spark, [(1, text), (2, text)])).collect()}
     assert got == {1: 31_995, 2: 32_000} and time.perf_counter() - began < 30
+
+
+ARTICLE = f"<h1>Headline</h1><p>{prose(50)}</p><p>{prose(51)}</p>"
+ARTICLE_TEXT = f"Headline\n\n{prose(50)}\n\n{prose(51)}"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<div class="content has-sidebar">{ARTICLE}</div><div class="sidebar">Other pages</div>', ARTICLE_TEXT),
+        (f'<div class="elementor-widget">{ARTICLE}</div><footer>The end</footer>', ARTICLE_TEXT),
+        (f'<form id="page"><nav>Menu</nav>{ARTICLE}</form>', ARTICLE_TEXT),
+        (f'<article>{ARTICLE}</article><div class="comments"><p>{prose(52)}</p><p>{prose(53, 100)}</p></div>', ARTICLE_TEXT),
+        (f'<div><img alt="5" tall">{ARTICLE}</div>', ARTICLE_TEXT),
+        ("<p>if a <b and c then fine</p>", "if a <b and c then fine"),
+        ("<p title='a > b' id=x>kept&nbsp;&lt;b&gt;</p>", "kept <b>"),
+        ('<nav><a href="/">Home</a></nav><div class="menu"><a href="/x">More</a></div>', ""),
+    ],
+)
+def test_articles_whatever_their_containers_are_called(page, text):
+    assert main_text.main_text(page, []) == text
+
+
+def test_deeply_nested_pages_take_no_time():
+    began = time.perf_counter()
+    for start in ("<div>x", "<div class='comments a'>", "<p", '<p a="', "<ul><li>"):
+        main_text.main_text(start * 10_000 + ARTICLE, ["/div/div"])
+    assert time.perf_counter() - began < 5

@@ -3,8 +3,8 @@
 Texts are reduced to templates: numbers, names (capitals inside a sentence) and units after a
 number become typed placeholders. Windows of ``WINDOW`` template words are hash-joined between
 documents and questions. A question is found when ``SHARE`` of its windows are in the document,
-counting only stretches whose slots are consistent: one value of the question always stands for one
-value in the document, as when a question was given new parameters.
+counting only stretches whose slots are consistent: one name of the question always stands for one
+name in the document, as when a question was given new parameters.
 
 A capital that begins a sentence or line may be a name or not. Texts are therefore read twice, with
 such words as they are and as names, and each reading is held against the same reading of the other
@@ -161,7 +161,9 @@ def leaked_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_i
         F.collect_set("item_at").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
     )
-    consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
+    # A name stands for one name throughout. Equal numbers may be equal by chance, so they may part.
+    names = F.filter("values", lambda v: ~v["item_slots"].rlike("[0-9]"))
+    consistent = F.size(F.array_distinct(F.transform(names, lambda v: v["item_slots"]))) == F.size(names)
     shares = stretches.where(consistent).groupBy(doc_id, "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit"))
     share = F.col("hit") / F.col("windows")
     return shares.join(sizes, "item_id").select(doc_id, "item_id", share.alias("share")).where(share >= SHARE)

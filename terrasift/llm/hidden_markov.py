@@ -184,6 +184,25 @@ def baum_welch_step(training: DataFrame, model: StateModel, class_counts: np.nda
     return StateModel.from_counts(flat.reshape(STATES, -1), class_counts)
 
 
+def frequent_words(counts: DataFrame) -> pd.DataFrame:
+    """Codes and counts of the ``FREQUENT_WORDS`` commonest words, or slightly fewer, by falling count.
+
+    A histogram of the counts says from which one on words are few enough, so no more than these leave Spark. Of the
+    words with the last count, a share picked by hash fills the rest.
+    """
+    n = F.col("n")
+    size = F.when(n < 4096, n).otherwise(F.floor(F.log2("n") * 64) + 4096)
+    found, last, share = 0, 0, 1.0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):  # at most 8,200 rows
+        last, share = row["size"], min(1.0, 0.99 * (FREQUENT_WORDS - found) / row["count"]) if found + row["count"] > FREQUENT_WORDS else 1.0
+        found += row["count"]
+        if found >= FREQUENT_WORDS:
+            break
+    picked = F.pmod(F.xxhash64("code"), F.lit(1 << 20)) < int(share * (1 << 20))
+    words = counts.where((size > last) | ((size == last) & picked)).toPandas()
+    return words.sort_values(["n", "code"], ascending=[False, True], ignore_index=True)[:FREQUENT_WORDS]
+
+
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, ``held_out``, token counts, ``base_score`` and ``score``."""
     spark = docs.sparkSession
@@ -193,7 +212,7 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     counts = materialize(counted.groupBy("code").agg(F.sum("n").alias("n")), run_folder(spark, "word-counts"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    frequent = counts.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toPandas()
+    frequent = frequent_words(counts)
     own_codes = frequent["code"].to_numpy()[:OWN_CLASSES]
     ending = F.shiftrightunsigned("code", 54).cast("int")
     by_ending = counts.groupBy(ending.alias("ending")).agg((F.sum("n") + F.count("*")).alias("mass")).collect()  # one row for each ending class

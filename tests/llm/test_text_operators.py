@@ -6,6 +6,8 @@ import math
 import random
 import re
 import time
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +131,14 @@ def test_reparameterised_questions_are_found(spark):
     assert {1, 3} <= found and not found & {2, 4}
 
 
+def test_equal_numbers_may_part(spark):
+    asked = "If Anna has 5 apples and 5 pears and buys 3 more apples, how many pieces of fruit does Anna have?"
+    other = asked.replace("5 apples", "6 apples").replace("5 pears", "9 pears")
+    questions = spark.createDataFrame([(7, asked)], "item_id long, text string")
+    found = decontamination.leaked_questions(table(spark, [(1, other), (2, prose(3))]), questions).collect()
+    assert [r["doc_id"] for r in found] == [1]
+
+
 def test_changed_names_that_begin_sentences_are_found(spark):
     asked = "Tom has 12 apples. Tom gives 5 apples to Anna. How many apples does Tom have left?"
     other = "Ben has 17 apples. Ben gives 6 apples to Eva. How many apples does Ben have left?"
@@ -357,3 +367,24 @@ def test_deeply_nested_pages_take_no_time():
     for start in ("<div>x", "<div class='comments a'>", "<p", '<p a="', "<ul><li>"):
         main_text.main_text(start * 10_000 + ARTICLE, ["/div/div"])
     assert time.perf_counter() - began < 5
+
+
+def test_frequent_words_by_histogram(spark, monkeypatch):
+    counts = spark.createDataFrame([(i, 10_000 - i if i < 50 else 1) for i in range(1000)], "code long, n long")
+    assert hidden_markov.frequent_words(counts)["code"].tolist() == list(range(1000))
+    monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", 200)
+    few = hidden_markov.frequent_words(counts)["code"].tolist()
+    assert few[:50] == list(range(50)) and 150 < len(few) <= 200
+    assert len(hidden_markov.frequent_words(counts.limit(0))) == 0
+
+
+def test_scores_rest_on_plain_counts(spark, odd):
+    rows = odd.collect()
+    held = {r["doc_id"]: zlib.crc32(str(r["doc_id"]).encode()) % 7 == 2 for r in rows}
+    tokens = {r["doc_id"]: [*re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").lower()), "</end>"] for r in rows}
+    counts = Counter(t for r in rows if not held[r["doc_id"]] for t in tokens[r["doc_id"]])
+    total, distinct = counts.total(), len(counts)
+    for r in hidden_markov.score(odd).collect():
+        own = tokens[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
+        assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own))

@@ -28,7 +28,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasift import session
+
 MAX_CELLS = 16
+# Points are expanded to every grid level before they are broadcast, so they take some ten times their files' size.
+POINT_BYTES = 8 << 20
 # Level 0 cells are 250 m: a city block covers a few of them and a dense cell holds tens of
 # buildings, so few candidate pairs fail the box test. Level k has cells of
 # DEFAULT_CELL * 4**k, up to 4,096 km for the largest northern blocks.
@@ -106,6 +110,7 @@ def grid_join(
     levels: Sequence[int] | None = None,
     levels_by_key: dict | None = None,
     broadcast_indexed: bool = False,
+    broadcast_probe: bool = False,
 ) -> DataFrame:
     """Candidate pairs whose boxes overlap, each pair once.
 
@@ -113,8 +118,8 @@ def grid_join(
     equality keys such as the region. ``levels`` lists the indexed side's levels in use when
     known (a small, bounded list); otherwise the probe side is expanded to every level.
     ``levels_by_key`` narrows that per value of the first key: a probe row is expanded only to
-    the levels the indexed rows with its key use. ``broadcast_indexed`` is for a caller that
-    has measured the indexed side and found it small. Rows with a null or non-finite box
+    the levels the indexed rows with its key use. ``broadcast_indexed`` and ``broadcast_probe`` are
+    for a caller that has measured that side and found it small. Rows with a null or non-finite box
     never match.
     """
     probe_levels = list(levels) if levels is not None else list(range(LEVELS))
@@ -138,6 +143,7 @@ def grid_join(
     pr = pr.filter(F.col("_cell").isNotNull())
     ix = ix.select("*", F.col("_cell.level").alias("_level"), F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
     pr = pr.select("*", F.col("_cell.level").alias("_level"), F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
+    pr = F.broadcast(pr) if broadcast_probe else pr
     joined = pr.join(F.broadcast(ix) if broadcast_indexed else ix, on=[*keys, "_level", "_cx", "_cy"], how="inner")
     s = cell_size(F.col("_level"), base)
     ref_x = F.greatest(F.col(f"{probe_bbox}.xmin"), F.col(f"{indexed_bbox}.xmin"))
@@ -148,3 +154,27 @@ def grid_join(
         & (F.floor(ref_y / s) == F.col("_cy"))
     )
     return kept.drop("_level", "_cx", "_cy")
+
+
+def grid_join_of_points(points: DataFrame, point_box: str, polygons: DataFrame, polygon_box: str) -> DataFrame:
+    """``grid_join`` for points that are few beside the polygons.
+
+    The points are written once. When their files are small, every task gets them all, and no polygon is shuffled.
+    """
+    spark = points.sparkSession
+    path = session.run_folder(spark, "points")
+    written = session.materialize(points, path)
+    return grid_join(written, point_box, polygons, polygon_box, broadcast_probe=session.stage_bytes(spark, path) <= POINT_BYTES)
+
+
+def late_shape_join(probe: DataFrame, probe_bbox: str, probe_keys: Sequence[str], indexed: DataFrame, indexed_bbox: str, indexed_keys: Sequence[str], keys: Sequence[str], **options) -> DataFrame:
+    """``grid_join`` in two phases, for two sides too large to broadcast.
+
+    Only keys and boxes are repeated per cell and shuffled to meet; both sides' other columns, shapes among them,
+    are attached to the pairs that survive. Rows with equal keys must have equal boxes: they have one pair in the
+    first phase, and all their pairs in the result.
+    """
+    thin = probe.select(*keys, *probe_keys, probe_bbox), indexed.select(*keys, *indexed_keys, indexed_bbox)
+    pairs = grid_join(thin[0], probe_bbox, thin[1], indexed_bbox, keys=keys, **options)
+    pairs = pairs.select(*keys, *probe_keys, *indexed_keys).distinct()
+    return pairs.join(indexed, [*keys, *indexed_keys]).join(probe, [*keys, *probe_keys])

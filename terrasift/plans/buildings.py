@@ -16,7 +16,8 @@ Plan shape, per job:
 2. The school-block layer is a materialised table with its grid levels measured.
 3. Each footprint is decoded once and exploded to one row per country with its shape in
    that country's system, then grid-joined on (region, level, cell) to the blocks; the
-   exact test runs only on candidate pairs whose boxes overlap.
+   exact test runs only on candidate pairs whose boxes overlap. When the blocks are too large to
+   broadcast, only keys and boxes are shuffled by cell; shapes are attached to the candidate pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from terrasift.functions import geometry as G
 from terrasift.functions.predicates import polygons_intersect
 from terrasift.functions.wkb import from_wkb, to_wkb, wkb_decodes
 from terrasift.operators.ledger import not_in_ledger
-from terrasift.operators.spatial_join import grid_join
+from terrasift.operators.spatial_join import grid_join, late_shape_join
 from terrasift.plans import layers
 from terrasift.plans import school_blocks as sb
 from terrasift.sources import tables
@@ -124,17 +125,14 @@ def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks, status: Da
     )
     regions = sorted(blocks.rows) if blocks.rows else [layers.US, layers.CA]
     probe = _per_region(usable_footprints(footprints, status), regions, blocks.tiles)
-    small = blocks.bytes is not None and blocks.bytes <= BROADCAST_BYTES
-    pairs = grid_join(
-        probe,
-        "_fbox",
-        layer,
-        "_gbox",
-        keys=["region"],
-        levels=blocks.levels,
-        levels_by_key=blocks.levels_by_region,
-        broadcast_indexed=small,
-    )
+    options = {"keys": ["region"], "levels": blocks.levels, "levels_by_key": blocks.levels_by_region}
+    if blocks.bytes is not None and blocks.bytes <= BROADCAST_BYTES:
+        pairs = grid_join(probe, "_fbox", layer, "_gbox", broadcast_indexed=True, **options)
+    else:
+        probe = probe.withColumn("_fkey", F.xxhash64("_fsrid", "geometry"))
+        layer = layer.withColumn("_bkey", F.xxhash64("_geom"))
+        pairs = late_shape_join(probe, "_fbox", ["source_tile", "feature_index", "_fkey"], layer, "_gbox", ["geoid", "block_source_file", "_bkey"], **options)
+        pairs = pairs.drop("_fkey", "_bkey")
     return pairs.filter(polygons_intersect("_fgeom", "_geom")).drop("_fgeom", "_fbox", "_geom", "_gbox")
 
 
@@ -161,8 +159,9 @@ def buildings_near_schools(
 
 def tile_outcomes(footprints: DataFrame, blocks: sb.SchoolBlocks) -> DataFrame:
     """Per file: ``matched``, ``empty`` or ``error``, the rows it contributes and the error."""
-    status = tile_status(footprints)
-    contributed = footprint_matches(footprints, blocks).groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n"))
+    spark = footprints.sparkSession
+    status = session.materialize(tile_status(footprints), session.run_folder(spark, "tile-status"))
+    contributed = footprint_matches(footprints, blocks, status).groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n"))
     joined = status.join(contributed, "source_tile", "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     st = F.when(F.col("error").isNotNull(), F.lit(ERROR)).when(n > 0, F.lit(MATCHED)).otherwise(F.lit(EMPTY))

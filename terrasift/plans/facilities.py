@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terrasift.functions import crs
 from terrasift.operators import cleaning
-from terrasift.operators.spatial_join import grid_join
+from terrasift.operators.spatial_join import grid_join_of_points
 from terrasift.functions.predicates import point_in_polygon
 from terrasift.plans import layers
 from terrasift.sources import tables
@@ -102,7 +102,7 @@ def facility_block_matches(facilities: DataFrame, blocks: DataFrame) -> DataFram
     """
     points = clean_facilities(facilities).withColumn("_pbox", layers.point_box("x", "y"))
     polys = layers.projected_blocks(blocks, layers.CA)
-    pairs = grid_join(points, "_pbox", polys, "_gbox")
+    pairs = grid_join_of_points(points, "_pbox", polys, "_gbox")
     return pairs.filter(point_in_polygon("_geom", "x", "y")).drop("_pbox", "_gbox", "_geom")
 
 

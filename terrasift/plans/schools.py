@@ -17,7 +17,7 @@ from terrasift.functions.predicates import point_in_polygon
 from terrasift.functions.wkb import from_wkb
 from terrasift.operators import profiling
 from terrasift.operators.dedupe import first_per_geometry
-from terrasift.operators.spatial_join import grid_join
+from terrasift.operators.spatial_join import grid_join_of_points
 from terrasift.plans import layers
 from terrasift.sources import tables
 
@@ -59,7 +59,7 @@ def school_block_matches(public: DataFrame, private: DataFrame, blocks: DataFram
     """Every (school, US block row) pair with the school inside or on the block, tested in EPSG:5070."""
     points = school_points(public, private, extra).withColumn("_pbox", layers.point_box("x", "y"))
     polys = layers.projected_blocks(blocks, layers.US)
-    pairs = grid_join(points, "_pbox", polys, "_gbox")
+    pairs = grid_join_of_points(points, "_pbox", polys, "_gbox")
     return pairs.filter(point_in_polygon("_geom", "x", "y")).drop("_pbox", "_gbox", "_geom")
 
 

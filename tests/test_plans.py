@@ -1,6 +1,8 @@
 """Physical plans: scans read only the columns used, joins are equi-joins on grid cells."""
 
 import re
+from collections import Counter
+from dataclasses import replace
 
 from terrasift.plans import buildings as B
 from terrasift.plans import downloads, facilities, schools
@@ -37,3 +39,31 @@ def test_school_joins_are_cell_equi_joins(spark, sf001):
 def test_listing_reports_read_few_columns(spark, sf001):
     plan = plan_of(downloads.stable_files(tables.tile_listing(spark, sf001)))
     assert all("modified_at" not in s for s in read_schemas(plan))
+
+
+def cell_exchanges(df) -> list[str]:
+    """The input columns of every exchange by grid cell."""
+    lines = plan_of(df).splitlines()
+    at = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "_cx" in line]
+    return [next(x for x in lines[i + 1 :] if "Project [" in x) for i in at]
+
+
+def test_no_shape_is_shuffled_by_cell(spark, sf01):
+    blocks = sb.prepared_job_layer(spark, sf01)
+    small = B.footprint_block_pairs(tables.footprints(spark, sf01), blocks)
+    large = B.footprint_block_pairs(tables.footprints(spark, sf01), replace(blocks, bytes=None))
+    assert Counter(map(tuple, small.collect())) == Counter(map(tuple, large.collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = cell_exchanges(B.footprint_block_pairs(tables.footprints(spark, sf01), replace(blocks, bytes=None)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(shuffled) >= 2 and not [x for x in shuffled if re.search(r"geom|_raw|parts", x)]
+
+
+def test_few_schools_are_broadcast_to_the_blocks(spark, sf001):
+    blocks = tables.census_blocks(spark, sf001)
+    for df in (schools.school_block_pairs(tables.public_schools(spark, sf001), tables.private_schools(spark, sf001), blocks), facilities.facility_block_pairs(tables.facilities(spark, sf001), blocks)):
+        plan = plan_of(df)
+        assert not re.search(r"Exchange hashpartitioning\([^\n]*_cx", plan) and "BroadcastHashJoin" in plan

@@ -14,36 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from terrasift import session
 from terrasift.plans import buildings as B
 from terrasift.sources import tables
-from terrasift.streaming.building_stream import BuildingStream, MatchCountStream
+from terrasift.streaming.building_stream import BuildingLayer, MatchCountStream
+from terrasift.streaming.tile_completion import TileCompletionStream
 
 log = logging.getLogger(__name__)
 
 
 def buildings_near_schools_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every footprint of an unlisted file touching a school block, once per block, in degrees."""
-    blocks = B._blocks(spark, folder)
-    footprints = tables.footprints(spark, folder)
-    ledger = tables.ledger_lines(spark, folder)
-    root = session.run_folder(spark, "buildings")
-    layer = BuildingStream(spark, root, blocks, footprints.schema, ledger_lines=ledger, source=footprints)
-    layer.process_pending()
+    layer = BuildingLayer(spark, session.run_folder(spark, "buildings"), B._blocks(spark, folder))
+    layer.add_table(tables.footprints(spark, folder), tables.ledger_lines(spark, folder))
     return layer.result()
 
 
+def _drained(spark: SparkSession, folder: str) -> TileCompletionStream:
+    root = session.run_folder(spark, "building-stream")
+    stream = TileCompletionStream(spark, root, B._blocks(spark, folder), tables.ledger_lines(spark, folder))
+    footprints, listing = (tables.stream_table(spark, folder, t) for t in (tables.FOOTPRINTS, tables.TILE_LISTING))
+    stream.start(footprints, listing).awaitTermination()
+    return stream
+
+
 def buildings_near_schools_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The building layer built by the listing and footprint streams, drained to the end."""
-    root = session.run_folder(spark, "building-stream")
-    blocks = B._blocks(spark, folder)
-    footprints = tables.stream_table(spark, folder, tables.FOOTPRINTS)
-    listing = tables.stream_table(spark, folder, tables.TILE_LISTING)
-    layer = BuildingStream(
-        spark, root, blocks, spark.read.parquet(f"{folder}/{tables.FOOTPRINTS}.parquet").schema, ledger_lines=tables.ledger_lines(spark, folder)
-    )
-    layer.start_admission(listing).awaitTermination()
-    layer.start_processing(footprints).awaitTermination()
-    # Files admitted after their rows landed are picked up by one more pass.
-    layer.process_pending()
-    return layer.result()
+    return _drained(spark, folder).result()
+
+
+def tile_completion_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tile file that the streams finished: when its listing and its last row came, and its outcome."""
+    return _drained(spark, folder).finished()
 
 
 def stream_match_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,47 +1,28 @@
-"""Incremental building layer: footprints matched to school blocks as tile files arrive.
+"""The building layer as files are added to it, and running match counts.
 
-Two streams cooperate through tables in one output folder:
-
-* the admission stream turns directory listings into admitted file names (``admitted/``);
-* the footprint stream lands each micro-batch of footprint rows (``landing/batch_id=N``,
-  overwritten on replay) and then processes every landed file that is admitted, not named
-  by the input ledger and not yet processed with all of its landed rows.
-
-A file is the unit of work: it is matched whole against the school blocks, which are loaded
-once before the streams start and reused by every batch. Its output rows are written to
-``buildings/source_tile=<name>`` by dynamic partition overwrite, so a replayed or
-re-processed file replaces its rows instead of adding to them. Only after the rows are
-committed is the file's outcome (``matched``, ``empty`` or ``error``) appended to
-``outcomes/``. An error file is recorded but never counted as done, so it is tried again
-when more of its rows land. A failed write raises and fails the batch; the stream's
-checkpoint then replays it.
-
-Source files are never deleted here: the files that may be retired are a query
-(``retirable``), for the operator of the download folder to act on.
+A tile file is the unit of work: it is matched whole against the school blocks, which are loaded once and reused.
+Its rows are written to ``buildings/source_tile=<name>`` by dynamic partition overwrite, so a file processed again
+replaces its rows instead of adding to them. Only after the rows are committed is the file's outcome (``matched``,
+``empty`` or ``error``) appended to ``outcomes/``. An error file is recorded but never counted as done.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrasift import session
 from terrasift.functions import crs
-from terrasift.operators.ledger import ledger_names
+from terrasift.operators.ledger import not_in_ledger
 from terrasift.plans import buildings as B
 from terrasift.plans import school_blocks as sb
 from terrasift.sources import tables
 from terrasift.sources.layer_files import write_label
-from terrasift.streaming import admission
 
-log = logging.getLogger(__name__)
-
-OUTCOME_SCHEMA = "name string, status string, n_rows bigint, error string, n_input bigint, batch_id bigint"
-STATUS_SCHEMA = "source_tile string, srid int, n_input bigint, n_bad bigint, error string"
+ARRIVALS_SCHEMA = "name string, admitted_at timestamp, last_row_at timestamp, paths array<string>"
+OUTCOME_SCHEMA = f"{ARRIVALS_SCHEMA}, status string, n_rows bigint, error string, n_input bigint, batch_id bigint"
+LAYER_SCHEMA = "building_id bigint, source_tile string, feature_index bigint, height double, ingested_at timestamp, geometry binary"
 COUNT_SCHEMA = "source_tile string, region string, pairs bigint, blocks bigint, buildings bigint"
 
 
@@ -85,164 +66,74 @@ class Landing:
         return tables.spread(df.select(*self.schema.fieldNames()), ["source_tile", "feature_index"])
 
 
-class BuildingStream:
-    """The building layer of one output folder, fed by the footprint and listing streams."""
+class BuildingLayer:
+    """The building layer of one output folder, with a record of every file's outcome."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        blocks: sb.SchoolBlocks,
-        footprint_schema,
-        ledger_lines: DataFrame | None = None,
-        source: DataFrame | None = None,
-    ):
-        """``source``, when given, is a table of complete files processed as they are, without
-        landing or admission: the batch form of the same pipeline."""
+    def __init__(self, spark: SparkSession, root: str, blocks: sb.SchoolBlocks):
         self.spark = spark
         self.root = root.rstrip("/")
         self.blocks = blocks
-        self.ledger_lines = ledger_lines
-        self.source = source
-        self.landing = Landing(spark, f"{self.root}/landing", footprint_schema)
-        self.admitted_path = f"{self.root}/admitted"
         self.output_path = f"{self.root}/buildings"
         self.outcomes_path = f"{self.root}/outcomes"
 
-    # Streams.
-
-    def start_admission(self, listing: DataFrame, available_now: bool = True):
-        return admission.start_admission(listing, self.admitted_path, f"{self.root}/_checkpoints/admission", available_now)
-
-    def start_processing(self, footprints: DataFrame, available_now: bool = True):
-        writer = footprints.writeStream.foreachBatch(self._batch).option(
-            "checkpointLocation", f"{self.root}/_checkpoints/footprints"
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
-        return writer.start()
-
-    def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = [r["source_tile"] for r in batch.select("source_tile").distinct().collect()]
-        self.landing.land(batch, batch_id)
-        self.process_pending(batch_id, touched)
-
-    # Per-file processing.
-
     def outcomes(self) -> DataFrame:
         """The latest outcome per file name."""
-        all_ = _read_or_empty(self.spark, self.outcomes_path, OUTCOME_SCHEMA)
-        latest = all_.groupBy("name").agg(F.max_by(F.struct(*[c for c in all_.columns if c != "name"]), "batch_id").alias("o"))
+        recorded = _read_or_empty(self.spark, self.outcomes_path, OUTCOME_SCHEMA)
+        order = F.struct("batch_id", "n_input")
+        latest = recorded.groupBy("name").agg(F.max_by(F.struct(*[c for c in recorded.columns if c != "name"]), order).alias("o"))
         return latest.select("name", "o.*")
 
-    def rows(self, names: list[str] | None = None) -> DataFrame:
-        if self.source is None:
-            return self.landing.rows(names)
-        return self.source if names is None else self.source.filter(F.col("source_tile").isin(sorted(names)))
-
-    def _recorded(self) -> dict:
-        """Latest outcome per file name: (status, rows the file had then). One row per file."""
-        return {r["name"]: (r["status"], r["n_input"]) for r in self.outcomes().select("name", "status", "n_input").collect()}
-
-    def _listed(self) -> set:
-        if self.ledger_lines is None:
-            return set()
-        return {r["name"] for r in ledger_names(self.ledger_lines).select("name").collect()}
-
-    def _admitted(self) -> set:
-        return {r["name"] for r in admission.admitted_names(admission.read_admitted(self.spark, self.admitted_path)).collect()}
-
-    def _sets(self) -> dict:
-        """The small per-file sets a pass decides with: admitted names (none for a given
-        table), recorded outcomes and ledger names. Each holds file names only, bounded by the
-        tile grid."""
-        return {
-            "admitted": None if self.source is not None else self._admitted(),
-            "recorded": self._recorded(),
-            "listed": self._listed(),
-        }
-
-    def candidates(self, touched: list[str] | None, sets: dict | None = None) -> list[str] | None:
-        """Files worth checking now: those the batch touched, and admitted files with no outcome.
+    def add_table(self, footprints: DataFrame, ledger_lines: DataFrame | None = None) -> int:
+        """Adds a table of complete files; returns how many of them weren't done yet.
 
-        ``None`` means every file of a given source table.
+        Files that the ledger names are skipped, and so are those recorded with all the rows they have now.
         """
-        if self.source is not None:
-            return None
-        sets = self._sets() if sets is None else sets
-        admitted, recorded = sets["admitted"], sets["recorded"]
-        out = (set(touched or []) & admitted) | {a for a in admitted if a not in recorded}
-        return sorted(out - sets["listed"])
-
-    def pending(self, status: list, sets: dict | None = None) -> list[str]:
-        """Files of ``status`` that are admitted, not in the input ledger, and not done with all
-        the rows they have now."""
-        sets = self._sets() if sets is None else sets
-        names = {r["source_tile"]: r["n_input"] for r in status}
-        if sets["admitted"] is not None:
-            names = {k: v for k, v in names.items() if k in sets["admitted"]}
-        recorded = sets["recorded"]
-        return sorted(
-            k for k, v in names.items() if k not in sets["listed"] and recorded.get(k) not in ((B.MATCHED, v), (B.EMPTY, v))
-        )
-
-    def process_pending(self, batch_id: int = -1, touched: list[str] | None = None) -> list[str]:
-        """Processes the pending files among the candidates; returns their names."""
-        sets = self._sets()
-        candidates = self.candidates(touched, sets)
-        if candidates is not None and not candidates:
-            return []
-        status = B.tile_status(self.rows(candidates)).collect()
-        names = self.pending(status, sets)
-        if not names:
-            return []
-        chosen = [r for r in status if r["source_tile"] in set(names)]
-        status_df = self.spark.createDataFrame(chosen, STATUS_SCHEMA)
-        rows = self.rows(names)
-        # The pass's matched rows are kept (memory, then disk) so that their per-file counts
-        # come from the rows just written instead of a second match or a re-read.
-        matched = B.buildings_near_schools(rows, self.blocks, status=status_df).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Data first: one partition per file, replaced as a whole.
-            # Rebalancing gives each file few output files, and a hot one several tasks.
-            balanced = matched.hint("rebalance", "source_tile")
-            balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(self.output_path)
-            if not session.stage_exists(self.spark, f"{self.output_path}.meta"):
-                write_label(self.spark, self.output_path, "buildings", crs.WGS84)
-            n_out = matched.groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n")).collect()
-        finally:
-            matched.unpersist()
-        n_out = self.spark.createDataFrame([tuple(r) for r in n_out], "source_tile string, _n bigint")
-        joined = status_df.join(n_out, "source_tile", "left")
-        n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-        outcome = joined.select(
+        status = B.tile_status(footprints)
+        if ledger_lines is not None:
+            status = not_in_ledger(status, "source_tile", ledger_lines)
+        done = self.outcomes().filter(F.col("status") != B.ERROR).select(F.col("name").alias("source_tile"), "n_input")
+        status = session.materialize(status.join(done, ["source_tile", "n_input"], "left_anti"), session.run_folder(self.spark, "tile-status"))
+        n = status.count()
+        if n:
+            self.add_files(footprints, status)
+        return n
+
+    def add_files(self, footprints: DataFrame, status: DataFrame, batch_id: int = -1, arrivals: DataFrame | None = None) -> None:
+        """Matches the files of ``status``, replaces their part of the layer, then records their outcomes.
+
+        ``arrivals`` holds what is known of the files' arrival: ``name``, ``admitted_at``, ``last_row_at``, ``paths``.
+        """
+        status = session.materialize(status, session.run_folder(self.spark, "tile-status"))
+        matched = B.buildings_near_schools(footprints, self.blocks, status=status)
+        # Rebalancing gives each file few output files, and a hot one several tasks.
+        balanced = matched.hint("rebalance", "source_tile")
+        balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_tile").parquet(self.output_path)
+        if not session.stage_exists(self.spark, f"{self.output_path}.meta"):
+            write_label(self.spark, self.output_path, "buildings", crs.WGS84)
+        usable = status.filter(F.col("error").isNull()).select("source_tile")
+        written = self._written().join(usable, "source_tile", "left_semi").groupBy("source_tile").agg(F.count(F.lit(1)).alias("_n"))
+        n = F.coalesce("_n", F.lit(0))
+        outcome = status.join(written, "source_tile", "left").select(
             F.col("source_tile").alias("name"),
             F.when(F.col("error").isNotNull(), F.lit(B.ERROR)).when(n > 0, F.lit(B.MATCHED)).otherwise(F.lit(B.EMPTY)).alias("status"),
-            F.when(F.col("error").isNull(), n).otherwise(F.lit(0).cast("long")).alias("n_rows"),
+            n.alias("n_rows"),
             "error",
-            F.col("n_input").cast("long").alias("n_input"),
+            "n_input",
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        outcome.write.mode("append").parquet(self.outcomes_path)
-        log.info("processed %d tile files in batch %d", len(names), batch_id)
-        return names
+        if arrivals is None:
+            arrivals = self.spark.createDataFrame([], ARRIVALS_SCHEMA)
+        outcome.join(arrivals, "name", "left").write.mode("append").parquet(self.outcomes_path)
 
-    # Results.
+    def _written(self) -> DataFrame:
+        return self.spark.read.schema(LAYER_SCHEMA).parquet(self.output_path)
 
     def result(self) -> DataFrame:
         """The building layer: matched rows of every processed file, in output column order."""
-        out = _read_or_empty(self.spark, self.output_path, "source_tile string")
-        if "building_id" not in out.columns:
-            return self.spark.createDataFrame(
-                [], "building_id bigint, source_tile string, feature_index bigint, height double, ingested_at timestamp, geometry binary"
-            )
+        if not session.stage_exists(self.spark, f"{self.output_path}.meta"):
+            return self.spark.createDataFrame([], LAYER_SCHEMA)
         done = self.outcomes().filter(F.col("status") != B.ERROR).select(F.col("name").alias("source_tile"))
-        return out.join(done, "source_tile", "left_semi").select(*B.OUTPUT_COLUMNS)
-
-    def retirable(self) -> DataFrame:
-        """Admitted paths whose file is done (matched or empty): safe to delete or archive."""
-        adm = admission.read_admitted(self.spark, self.admitted_path).select("path", "name")
-        done = self.outcomes().filter(F.col("status").isin(B.MATCHED, B.EMPTY)).select("name", "status")
-        return adm.join(done, "name").select("path", "name", "status").distinct()
+        return self._written().join(done, "source_tile", "left_semi").select(*B.OUTPUT_COLUMNS)
 
 
 class MatchCountStream:

@@ -13,7 +13,8 @@ from terrasift.functions.predicates import polygons_intersect
 from terrasift.plans import buildings as B
 from terrasift.plans import school_blocks as sb
 from terrasift.sources import tables
-from terrasift.streaming.building_stream import BuildingStream, MatchCountStream
+from terrasift.streaming.building_stream import BuildingLayer, MatchCountStream
+from terrasift.streaming.tile_completion import TileCompletionStream
 
 KEY = ["building_id", "source_tile", "feature_index", "region", "geoid"]
 
@@ -54,14 +55,14 @@ def test_layer_equals_plan_and_replay_adds_nothing(spark, sf001, blocks):
     ledger = tables.ledger_lines(spark, sf001)
     expected = bag(B.buildings_near_schools(fp, blocks, ledger), B.OUTPUT_COLUMNS)
     root = tempfile.mkdtemp(prefix="layer-")
-    layer = BuildingStream(spark, root, blocks, fp.schema, ledger_lines=ledger, source=fp)
-    layer.process_pending()
+    layer = BuildingLayer(spark, root, blocks)
+    assert layer.add_table(fp, ledger) > 0
     assert bag(layer.result(), B.OUTPUT_COLUMNS) == expected
-    assert layer.process_pending() == []  # nothing left to do
+    assert layer.add_table(fp, ledger) == 0  # nothing left to do
     # A crash after the rows were written and before the outcomes were recorded: the outcome
     # table made by this test is removed, and the files are processed again.
     shutil.rmtree(os.path.join(root, "outcomes"))
-    layer.process_pending()
+    layer.add_table(fp, ledger)
     assert bag(layer.result(), B.OUTPUT_COLUMNS) == expected
 
 
@@ -81,17 +82,15 @@ def test_stream_restart_equals_batch(spark, sf001, blocks):
     fp_parts = _split(sf001, stage, tables.FOOTPRINTS, "ingested_at", 3)
     ls_parts = _split(sf001, stage, tables.TILE_LISTING, "listed_at", 3)
     ledger = tables.ledger_lines(spark, sf001)
-    schema = tables.footprints(spark, sf001).schema
     root = tempfile.mkdtemp(prefix="stream-")
     for upto in (1, 3):
         for path, part in fp_parts[:upto] + ls_parts[:upto]:
             if not os.path.exists(path):
                 pq.write_table(part, path)
         # A new stream object on every run: only the folder and its checkpoints carry over.
-        stream = BuildingStream(spark, root, blocks, schema, ledger_lines=ledger)
-        stream.start_admission(tables.stream_table(spark, stage, tables.TILE_LISTING, 1)).awaitTermination()
-        stream.start_processing(tables.stream_table(spark, stage, tables.FOOTPRINTS, 1)).awaitTermination()
-        stream.process_pending()
+        stream = TileCompletionStream(spark, root, blocks, ledger)
+        footprints, listing = (tables.stream_table(spark, stage, t, 1) for t in (tables.FOOTPRINTS, tables.TILE_LISTING))
+        stream.start(footprints, listing).awaitTermination()
     from terrasift.plans.downloads import admitted_files
 
     admitted = {r.name for r in admitted_files(tables.tile_listing(spark, sf001)).collect()}
@@ -185,18 +184,17 @@ def test_stream_error_and_ledger_files(spark, sf001, blocks):
     pq.write_table(listing, os.path.join(stage, "tile_listing.parquet", "part-000.parquet"))
     ledger = spark.createDataFrame([(1, f"  {listed}\r"), (2, "   ")], "line_no long, line string")
     root = tempfile.mkdtemp(prefix="stream-")
-    schema = tables.footprints(spark, sf001).schema
-    stream = BuildingStream(spark, root, blocks, schema, ledger_lines=ledger)
-    stream.start_admission(tables.stream_table(spark, stage, tables.TILE_LISTING)).awaitTermination()
-    stream.start_processing(tables.stream_table(spark, stage, tables.FOOTPRINTS)).awaitTermination()
-    stream.process_pending()
-    got = {r.name: r.status for r in stream.outcomes().collect()}
+    stream = TileCompletionStream(spark, root, blocks, ledger)
+    arriving = [tables.stream_table(spark, stage, t) for t in (tables.FOOTPRINTS, tables.TILE_LISTING)]
+    stream.start(*arriving).awaitTermination()
+    got = {r.name: r.status for r in stream.finished().collect()}
     assert got == {good: "matched", broken: "error"}
     assert {r.source_tile for r in stream.result().select("source_tile").distinct().collect()} == {good}
     assert {r.name for r in stream.retirable().collect()} == {good}
     before = bag(stream.result(), B.OUTPUT_COLUMNS)
-    # Replaying the processing of the last batch adds nothing.
-    stream.process_pending(batch_id=0, touched=[good, broken])
+    # Adding the files again, as a batch that broke off does, leaves one copy of each row.
+    rows = spark.read.parquet(os.path.join(stage, "footprints.parquet")).filter(F.col("source_tile").isin(good, broken))
+    stream.layer.add_files(rows, B.tile_status(rows), batch_id=0)
     assert bag(stream.result(), B.OUTPUT_COLUMNS) == before
 
 

@@ -5,8 +5,8 @@ Every reader turns a listing of files (``list_files``) into one table of feature
     source_file string, feature_index long, properties string (JSON), srid int,
     geometry binary (WKB), error string
 
-A file is read by one task, streaming through it with bounded memory, so a listing of many
-files spreads over the cluster. A file that cannot be read yields one row with ``error`` set
+A GeoJSON file or GeoPackage is read by one task, streaming through it with bounded memory, so a
+listing of many files spreads over the cluster; shapefiles are split by their records. A file that cannot be read yields one row with ``error`` set
 and no feature rows; ``split_errors`` separates the two, dropping every row of a failed file,
 so a half-read file never contributes rows. Attributes travel as a JSON string because files
 of one listing may disagree on their columns; ``with_properties`` types them with a schema.
@@ -15,7 +15,6 @@ of one listing may disagree on their columns; ``with_properties`` types them wit
 from __future__ import annotations
 
 import json
-import os
 import re
 import sqlite3
 import struct
@@ -28,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrasift.sources.shapefiles import FEATURE_SCHEMA, read_shapefiles
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FEATURE_SCHEMA = "source_file string, feature_index long, properties string, srid int, geometry binary, error string"
 BATCH_ROWS = 10_000
 CHUNK_CHARS = 8 << 20
 
@@ -170,158 +170,6 @@ def _features_geojson(path: str) -> Iterator[tuple]:
             pos = end
 
 
-# Shapefiles (ESRI Shapefile Technical Description, 1998) with their .dbf, .prj and .cpg.
-
-# Names of coordinate systems as they appear in .prj files, and their EPSG codes.
-PRJ_NAMES = {
-    "GCS_WGS_1984": 4326,
-    "GCS_North_American_1983": 4269,
-    "NAD_1983_Contiguous_USA_Albers": 5070,
-    "NAD83_Conus_Albers": 5070,
-    "NAD_1983_Statistics_Canada_Lambert": 3347,
-    "NAD83_Statistics_Canada_Lambert": 3347,
-    "WGS_1984_Web_Mercator_Auxiliary_Sphere": 3857,
-}
-
-
-def prj_srid(text: str | None) -> int | None:
-    """EPSG code of a .prj text: an AUTHORITY entry, else the outermost system's name."""
-    if not text:
-        return None
-    m = re.findall(r'AUTHORITY\["EPSG",\s*"?(\d+)"?\]', text)
-    if m:
-        return int(m[-1])
-    name = re.match(r'\s*(?:PROJCS|GEOGCS)\["([^"]+)"', text)
-    if not name:
-        return None
-    key = name.group(1).replace(" ", "_").replace("/", "").replace("__", "_")
-    return PRJ_NAMES.get(key)
-
-
-def _sidecar(shp: str, ext: str) -> str | None:
-    base = shp[: -len(".shp")]
-    for e in (ext, ext.upper()):
-        if os.path.exists(base + e):
-            return base + e
-    return None
-
-
-def _signed_area2(xy: list) -> float:
-    return sum(xy[i][0] * xy[i + 1][1] - xy[i + 1][0] * xy[i][1] for i in range(len(xy) - 1))
-
-
-def _ring_holds(ring: list, point: tuple) -> bool:
-    """Whether a ray from the point to the right crosses the ring an odd number of times."""
-    x, y = point
-    crossed = False
-    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
-        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
-            crossed = not crossed
-    return crossed
-
-
-def _polygons(rings: list[list]) -> list[list]:
-    """Shells, each with its holes: a hole joins the smallest shell around it, in whatever order rings come.
-
-    A shell runs clockwise (negative signed area), a hole the other way. A hole that no shell
-    holds is taken as a shell.
-    """
-    shells = [[r] for r in rings if _signed_area2(r) <= 0]
-    for hole in (r for r in rings if _signed_area2(r) > 0):
-        around = [s for s in shells if 2 * sum(_ring_holds(s[0], p) for p in hole) > len(hole)]
-        if around:
-            min(around, key=lambda s: abs(_signed_area2(s[0]))).append(hole)
-        else:
-            shells.append([hole])
-    return shells
-
-
-def _shape_wkb(content: bytes) -> bytes | None:
-    (shape_type,) = struct.unpack_from("<i", content, 0)
-    if shape_type == 0:
-        return None
-    if shape_type in (1, 11, 21):
-        x, y = struct.unpack_from("<dd", content, 4)
-        return struct.pack("<BIdd", 1, 1, x, y)
-    if shape_type in (8, 18, 28):
-        (n,) = struct.unpack_from("<i", content, 36)
-        pts = struct.unpack_from(f"<{2 * n}d", content, 40)
-        return struct.pack("<BII", 1, 4, n) + b"".join(struct.pack("<BIdd", 1, 1, pts[2 * i], pts[2 * i + 1]) for i in range(n))
-    if shape_type in (3, 13, 23, 5, 15, 25):
-        n_parts, n_points = struct.unpack_from("<ii", content, 36)
-        starts = list(struct.unpack_from(f"<{n_parts}i", content, 44)) + [n_points]
-        flat = struct.unpack_from(f"<{2 * n_points}d", content, 44 + 4 * n_parts)
-        rings = [[(flat[2 * i], flat[2 * i + 1]) for i in range(starts[k], starts[k + 1])] for k in range(n_parts)]
-        if shape_type in (3, 13, 23):
-            lines = [struct.pack("<BI", 1, 2) + _ring(r) for r in rings]
-            return lines[0] if len(lines) == 1 else struct.pack("<BII", 1, 5, len(lines)) + b"".join(lines)
-        polys = _polygons(rings)
-        body = [struct.pack("<BII", 1, 3, len(p)) + b"".join(_ring(r) for r in p) for p in polys]
-        return body[0] if len(body) == 1 else struct.pack("<BII", 1, 6, len(body)) + b"".join(body)
-    raise ValueError(f"unsupported shape type {shape_type}")
-
-
-def _dbf_records(path: str | None, encoding: str) -> Iterator[dict]:
-    if path is None:
-        while True:
-            yield {}
-    with open(path, "rb") as f:
-        head = f.read(32)
-        n_records, header_len, record_len = struct.unpack_from("<IHH", head, 4)
-        fields = []
-        raw = f.read(header_len - 32)
-        for i in range(0, len(raw) - 1, 32):
-            d = raw[i : i + 32]
-            if d[0] == 0x0D:
-                break
-            name = d[:11].split(b"\x00")[0].decode("ascii", "replace")
-            fields.append((name, chr(d[11]), d[16], d[17]))
-        f.seek(header_len)
-        for _ in range(n_records):
-            rec = f.read(record_len)
-            out, pos = {}, 1
-            for name, kind, size, decimals in fields:
-                text = rec[pos : pos + size].decode(encoding, "replace").strip()
-                pos += size
-                if kind in "NF":
-                    try:
-                        out[name] = (int(text) if decimals == 0 and "." not in text else float(text)) if text else None
-                    except ValueError:
-                        out[name] = None
-                elif kind == "L":
-                    out[name] = None if text in ("", "?") else text in ("Y", "y", "T", "t")
-                else:
-                    out[name] = text
-            yield out
-
-
-def _features_shapefile(path: str) -> Iterator[tuple]:
-    shp = _local(path)
-    prj = _sidecar(shp, ".prj")
-    cpg = _sidecar(shp, ".cpg")
-    srid = prj_srid(open(prj, encoding="latin-1").read()) if prj else None
-    encoding = open(cpg, encoding="ascii").read().strip() if cpg else "latin-1"
-    records = _dbf_records(_sidecar(shp, ".dbf"), encoding)
-    with open(shp, "rb") as f:
-        head = f.read(100)
-        (file_code,) = struct.unpack_from(">i", head, 0)
-        if file_code != 9994:
-            raise ValueError("not a shapefile")
-        index = 0
-        while True:
-            rh = f.read(8)
-            if not rh:
-                return
-            if len(rh) < 8:
-                raise ValueError("truncated record header")
-            _, words = struct.unpack(">ii", rh)
-            content = f.read(2 * words)
-            if len(content) < 2 * words:
-                raise ValueError("truncated record")
-            yield index, json.dumps(next(records), sort_keys=True, default=str), srid, _shape_wkb(content)
-            index += 1
-
-
 # GeoPackage (OGC 12-128r18): features of one layer, geometry after the GeoPackage header.
 
 
@@ -354,14 +202,14 @@ def _features_geopackage(path: str, layer: str | None) -> Iterator[tuple]:
         con.close()
 
 
-READERS = {"geojson": _features_geojson, "shapefile": _features_shapefile}
-
-
 def read_features(files: DataFrame, kind: str, layer: str | None = None) -> DataFrame:
-    """Feature rows of every file in ``files`` (a ``path`` column), one task per file.
+    """Feature rows of every file in ``files`` (a ``path`` column).
 
-    ``kind`` is ``geojson``, ``shapefile`` or ``geopackage``.
+    ``kind`` is ``geojson``, ``shapefile`` or ``geopackage``. Shapefiles are split over tasks; a file of the other
+    kinds is read by one.
     """
+    if kind == "shapefile":
+        return read_shapefiles(files)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["source_file", "feature_index", "properties", "srid", "geometry", "error"]
@@ -369,7 +217,7 @@ def read_features(files: DataFrame, kind: str, layer: str | None = None) -> Data
             for path in pdf["path"]:
                 rows = []
                 try:
-                    gen = _features_geopackage(path, layer) if kind == "geopackage" else READERS[kind](path)
+                    gen = _features_geopackage(path, layer) if kind == "geopackage" else _features_geojson(path)
                     for index, props, srid, wkb in gen:
                         rows.append((path, index, props, srid, wkb, None))
                         if len(rows) >= BATCH_ROWS:

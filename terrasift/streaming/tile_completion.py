@@ -13,10 +13,12 @@ shape. The rows of emitted names are then read from the input files themselves,
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,8 @@ from terrasift.plans import school_blocks as sb
 from terrasift.plans.downloads import MIN_BYTES, is_tile
 from terrasift.streaming.building_stream import BuildingLayer
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Times are microseconds since 1970, so that no time zone applies to them in Python.
 ARRIVAL_SCHEMA = "name string, file string, row_at bigint"
 FINISHED_SCHEMA = "name string, admitted_at bigint, last_row_at bigint, paths array<string>, files array<string>"

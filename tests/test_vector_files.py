@@ -6,6 +6,7 @@ import struct
 import tempfile
 
 from terrasift.functions.wkb import parse_wkb
+from terrasift.sources import shapefiles
 from terrasift.sources import vector_files as V
 from terrasift.sources.geopackage import write_geopackage
 
@@ -56,12 +57,15 @@ def _shp_polygon(rings):
 
 
 def _write_shapefile(base, shapes, records, fields, prj):
-    recs = b""
+    recs, index = b"", b""
     for i, content in enumerate(shapes, 1):
+        index += struct.pack(">2i", (100 + len(recs)) // 2, len(content) // 2)
         recs += struct.pack(">2i", i, len(content) // 2) + content
     header = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(recs)) // 2) + struct.pack("<2i", 1000, 5) + struct.pack("<8d", *([0.0] * 8))
     with open(base + ".shp", "wb") as f:
         f.write(header + recs)
+    with open(base + ".shx", "wb") as f:
+        f.write(header + index)
     rec_len = 1 + sum(size for _, _, size in fields)
     head_len = 32 + 32 * len(fields) + 1
     dbf = struct.pack("<B3BIHH20x", 3, 26, 1, 1, len(records), head_len, rec_len)
@@ -103,6 +107,26 @@ def test_shapefile_polygons_with_holes(spark):
     assert (kind1, len(parts1), [len(p) for p in parts1]) == ("MultiPolygon", 2, [2, 1])
 
 
+def test_shapefiles_are_split_by_records(spark, monkeypatch):
+    monkeypatch.setattr(shapefiles, "RANGE_BYTES", 500)
+    folder = tempfile.mkdtemp(prefix="shp-")
+    squares = [[(x, 0.0), (x, 1.0), (x + 1.0, 1.0), (x + 1.0, 0.0), (x, 0.0)] for x in map(float, range(40))]
+    shapes, names = [_shp_polygon([s]) for s in squares], [(f"{i:03d}",) for i in range(40)]
+    for name in ("whole", "damaged"):
+        _write_shapefile(os.path.join(folder, name), shapes, names, [("ID", "C", 3)], 'GEOGCS["GCS_WGS_1984"]')
+    # The last record's type is overwritten with an unknown one, made up for the test.
+    with open(os.path.join(folder, "damaged.shp"), "r+b") as f:
+        f.seek(-len(shapes[-1]), os.SEEK_END)
+        f.write(struct.pack("<i", 99))
+    files = V.list_files(spark, [folder], "*.shp")
+    ranges = files.select("path").mapInPandas(shapefiles._ranges, shapefiles.RANGE_SCHEMA).groupBy("path").count().collect()
+    assert [r["count"] for r in ranges] == [11, 11]  # 40 records of 136 bytes
+    rows, errors = V.split_errors(V.read_features(files, "shapefile"))
+    got = sorted((r.feature_index, json.loads(r.properties)["ID"], parse_wkb(bytes(r.geometry))[1][0][0][0][0]) for r in rows.collect())
+    assert got == [(i, f"{i:03d}", float(i)) for i in range(40)]
+    assert [os.path.basename(r.source_file) for r in errors.collect()] == ["damaged.shp"]
+
+
 def test_geopackage_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="gpkg-")
     wkb = struct.pack("<BIdd", 1, 1, 1.5, 2.5)
@@ -115,10 +139,10 @@ def test_geopackage_round_trip(spark):
 
 
 def test_prj_names():
-    assert V.prj_srid('PROJCS["NAD_1983_Contiguous_USA_Albers",GEOGCS["x"]]') == 5070
-    assert V.prj_srid('GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984"]]') == 4326
-    assert V.prj_srid('PROJCS["x",AUTHORITY["EPSG","3347"]]') == 3347
-    assert V.prj_srid("") is None
+    assert shapefiles.prj_srid('PROJCS["NAD_1983_Contiguous_USA_Albers",GEOGCS["x"]]') == 5070
+    assert shapefiles.prj_srid('GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984"]]') == 4326
+    assert shapefiles.prj_srid('PROJCS["x",AUTHORITY["EPSG","3347"]]') == 3347
+    assert shapefiles.prj_srid("") is None
 
 
 def test_ingest_layers_isolates_bad_files(spark):

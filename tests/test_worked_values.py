@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrasift.functions import crs, tiles
 from terrasift.functions import geometry as G
 from terrasift.functions.wkb import from_wkb
-from terrasift.sources import vector_files
+from terrasift.sources import shapefiles
 
 
 def test_sizes_are_rounded_once(spark):
@@ -47,8 +47,8 @@ def test_holes_join_the_shell_around_them():
     square = lambda x, size, step: [(x, 0.0), (x, size), (x + size, size), (x + size, 0.0), (x, 0.0)][::step]
     first, second = square(0.0, 10.0, 1), square(20.0, 10.0, 1)
     hole = [(a + 2, b + 2) for a, b in square(0.0, 3.0, -1)]
-    assert vector_files._polygons([first, second, hole]) == [[first, hole], [second]]
-    assert vector_files._polygons([hole, second, first]) == [[second], [first, hole]]
+    assert shapefiles._polygons([first, second, hole]) == [[first, hole], [second]]
+    assert shapefiles._polygons([hole, second, first]) == [[second], [first, hole]]
 
 
 def test_tiles_past_the_date_line_are_those_of_the_other_side(spark):

@@ -37,7 +37,7 @@ ENDING_CLASSES = 1024
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 # Counts of this many frequent words go to every task (4 MB); those of all others are joined.
 FREQUENT_WORDS = 1 << 18
-TOKENS_AT_ONCE = 400_000
+TOKENS_AT_ONCE = 200_000
 TEXTS_AT_ONCE = 2048
 SUM_BLOCK = 512
 
@@ -59,7 +59,7 @@ def token_codes(texts: pa.Array, code: Callable[[bytes], int] = word_code) -> li
     ended = pc.if_else(pc.equal(bare, ""), "", pc.binary_join_element_wise(bare, "", " "))
     words = pc.ascii_split_whitespace(ended)
     distinct = words.flatten().dictionary_encode()
-    own = np.fromiter((code(w.encode() or b" ") for w in distinct.dictionary.to_pylist()), dtype=np.uint64, count=len(distinct.dictionary))
+    own = np.fromiter((code(w or b" ") for w in distinct.dictionary.cast(pa.binary()).to_pylist()), dtype=np.uint64, count=len(distinct.dictionary))
     ends = np.cumsum(pc.list_value_length(words).to_numpy())
     return np.split(own.view(np.int64)[distinct.indices.to_numpy()], ends[:-1])
 
@@ -94,6 +94,7 @@ class StateModel:
 
     def __init__(self, first: np.ndarray, steps: np.ndarray, emits: np.ndarray):
         self.first, self.steps, self.emits = first, steps, emits
+        self.by_class = np.ascontiguousarray(emits.T)  # a class's probabilities lie side by side
 
     @classmethod
     def start(cls, class_counts: np.ndarray) -> StateModel:
@@ -104,15 +105,14 @@ class StateModel:
 
     def forward(self, flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """State probabilities given the tokens so far, and each token's probability given those before."""
-        alpha = self.emits.T[flat]
-        scale = np.empty(len(flat))
+        alpha = self.by_class.take(flat, axis=0)
+        scale, ones = np.empty(len(flat)), np.ones(STATES)
         before = None
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-            now = alpha[a:b]
+            now, total = alpha[a:b], scale[a:b]
             now *= self.first if before is None else before[: b - a] @ self.steps
-            total = now.sum(axis=1)
+            np.matmul(now, ones, out=total)
             now /= total[:, None]
-            scale[a:b] = total
             before = now
         return alpha, scale
 
@@ -130,20 +130,22 @@ class StateModel:
         out = np.zeros((STATES, 1 + STATES + CLASSES))
         for group in by_length(np.array([len(s) for s in sequences])):
             flat, starts = side_by_side([sequences[i] for i in group])
-            gamma, scale = self.forward(flat, starts)
-            pairs = np.zeros((STATES, STATES))
-            ahead = np.ones((0, STATES))
-            for t in range(len(starts) - 2, -1, -1):
-                here = slice(starts[t], starts[t + 1])
-                now, n = gamma[here], len(ahead)  # n sequences go on after this position
-                beta = np.ones((len(now), STATES))
-                if n:
-                    pairs += now[:n].T @ ahead
-                    beta[:n] = ahead @ self.steps.T
-                now *= beta
-                ahead = self.emits.T[flat[here]] * beta / scale[here, None]
+            alpha, scale = self.forward(flat, starts)
+            # Of each token: its emission, then that times the probability of all after it, given the state.
+            onward = self.by_class.take(flat, axis=0)
+            onward /= scale[:, None]
+            beta = np.ones_like(alpha)
+            back, ahead, edges = np.ascontiguousarray(self.steps.T), onward[:0], starts.tolist()
+            for a, b in zip(edges[-2::-1], edges[:0:-1], strict=True):
+                if len(ahead):  # as many sequences go on after this position
+                    np.matmul(ahead, back, out=beta[a : a + len(ahead)])
+                ahead = onward[a:b]
+                ahead *= beta[a:b]
+            active = np.diff(starts)
+            previous = np.arange(starts[1], len(flat)) - np.repeat(active[:-1], active[1:])
+            out[:, 1 : 1 + STATES] += alpha.take(previous, axis=0).T @ onward[starts[1] :] * self.steps
+            gamma = np.multiply(alpha, beta, out=beta)
             out[:, 0] += gamma[: starts[1]].sum(axis=0)
-            out[:, 1 : 1 + STATES] += pairs * self.steps
             for k in range(STATES):
                 out[k, 1 + STATES :] += np.bincount(flat, weights=gamma[:, k], minlength=CLASSES)
         return out

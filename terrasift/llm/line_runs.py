@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.llm.bitmaps import possible_matches
+from terrasift.operators.bitmaps import possible_matches
 from terrasift.session import materialize, run_folder
 
 MIN_WORDS = 50

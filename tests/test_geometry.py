@@ -156,6 +156,18 @@ def test_grid_join_equals_brute_force(spark, seed):
     assert got == want
 
 
+def test_wide_probes_take_few_cells(spark):
+    """Boxes across a continent meet small and large polygons once each, without a row for every 250 m."""
+    rnd = random.Random(4)
+    boxes = [_box(rnd.uniform(-4e6, 4e6), rnd.uniform(-4e6, 4e6), s, s) for s in (20, 3000, 70000, 900000) for _ in range(60)]
+    probes = [(-5e6, -5e6, 5e6, 5e6), (-1e6, 0.0, 3e6, 2e6), (0.0, 0.0, 9000.0, 2e5), (16000.0, 16000.0, 16000.0, 4e6)]
+    box = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+    p = spark.createDataFrame(list(enumerate(boxes)), f"pid int, pbox {box}")
+    q = spark.createDataFrame(list(enumerate(probes)), f"qid int, qbox {box}")
+    got = sorted((r.qid, r.pid) for r in grid_join(q, "qbox", p, "pbox").select("qid", "pid").collect())
+    assert got == sorted((i, j) for i, a in enumerate(probes) for j, b in enumerate(boxes) if _overlap(a, b))
+
+
 def test_grid_join_plan_has_no_nested_loop(spark):
     box = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
     p = spark.createDataFrame([(1, (0.0, 0.0, 5.0, 5.0))], f"pid int, pbox {box}")

@@ -97,7 +97,8 @@ def posting_lists(sets: DataFrame) -> DataFrame:
     tokens = sets.select("doc", F.posexplode("signature").alias("at", "value"))
     tokens = tokens.select("doc", F.xxhash64("at", "value").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1")
-    ordered = tokens.join(shared, "token").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("own"))
+    # Spark takes an array for one element, so it would broadcast millions of exploded rows as a small table.
+    ordered = tokens.join(shared.hint("merge"), "token").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("own"))
     # Values that no other set has are the shortest lists: they count among those posted first.
     posted = F.size("own") - (MATCHES - 1)
     kept = ordered.where(posted > 0).select("doc", F.explode(F.slice("own", F.lit(1), posted)).alias("post"))

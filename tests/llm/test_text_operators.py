@@ -57,6 +57,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == label
 
 
+def test_exploded_signatures_are_never_broadcast(spark):
+    """Made-up signatures: the optimizer takes them for a small table, and 48 rows come out of each."""
+    sets = spark.range(200).selectExpr("id AS doc", "transform(sequence(1, 48), i -> CAST(i * (id % 3) AS INT)) AS signature")
+    posts = near_duplicates.posting_lists(sets)
+    assert posts.count() > 0
+    assert "BroadcastHashJoin" not in posts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pieces_equal_the_library(odd):
     codec = sentencepiece_codec.PieceCodec(sentencepiece_codec.model_bytes())
     pick = random.Random(3)

@@ -93,27 +93,34 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
     """
     from terrasift.functions import tiles as T
 
-    def option(r: str, keep) -> Column:
-        # The projection is evaluated only for a kept region.
-        g = F.when(keep, crs.ensure_crs("_raw", "_fsrid", layers.REGION_SRID[r]))
-        return F.struct(F.lit(r).alias("region"), keep.alias("keep"), g.alias("g"))
+    def option(r: str) -> Column:
+        return F.struct(F.lit(r).alias("region"), region_shape(r).alias("g"))
+
+    def near(r: str) -> Column:
+        return F.exists("_cover", lambda key: key.isin(*tiles[r]))
 
     if tiles is None:
-        options = F.array(*[option(r, F.lit(True)) for r in regions])
+        options = F.array(*[option(r) for r in regions])
     else:
+        regions = [r for r in regions if tiles.get(r)]
         cover = F.transform(
             T.exact_cover(F.col("_dbox.xmin"), F.col("_dbox.ymin"), F.col("_dbox.xmax"), F.col("_dbox.ymax")),
             # Block tiles lie in [-180, 180); a footprint's box may reach past it.
             lambda t: T.tile_key(t["south"], F.pmod(t["west"] + 180, F.lit(360)) - 180),
         )
-        fp = fp.withColumn("_dbox", G.bounds(crs.ensure_crs("_raw", "_fsrid", crs.WGS84)))
-        keep = {r: F.coalesce(F.arrays_overlap(cover, F.array(*[F.lit(k) for k in tiles.get(r, [])])), F.lit(False)) for r in regions}
-        options = F.filter(F.array(*[option(r, keep[r]) for r in regions if tiles.get(r)]), lambda o: o["keep"])
+        fp = fp.withColumn("_dbox", G.bounds(crs.ensure_crs("_raw", "_fsrid", crs.WGS84))).withColumn("_cover", cover)
+        # The projection is evaluated only for a kept region.
+        options = F.array_compact(F.array(*[F.when(near(r), option(r)) for r in regions]))
     exploded = fp.select("*", F.explode(options).alias("_r"))
-    out = exploded.select("*", F.col("_r.region").alias("region"), F.col("_r.g").alias("_fgeom")).drop("_r", "_dbox")
+    out = exploded.select("*", F.col("_r.region").alias("region"), F.col("_r.g").alias("_fgeom")).drop("_r", "_dbox", "_cover")
     return out.withColumn("_fbox", G.bounds("_fgeom"))
 
 
+def region_shape(region: str) -> Column:
+    """The footprint in a region's working system."""
+    return crs.ensure_crs("_raw", "_fsrid", layers.REGION_SRID[region])
+
+
 def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks, status: DataFrame | None = None) -> DataFrame:
     """Every (usable footprint row, touching school-block row) pair.
 
@@ -125,15 +132,17 @@ def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks, status: Da
     )
     regions = sorted(blocks.rows) if blocks.rows else [layers.US, layers.CA]
     probe = _per_region(usable_footprints(footprints, status), regions, blocks.tiles)
-    options = {"keys": ["region"], "levels": blocks.levels, "levels_by_key": blocks.levels_by_region}
+    probe = probe.withColumn("_fboxes", G.part_bounds("_fgeom")).drop("_fbox")
+    options = {"keys": ["region"], "levels": blocks.levels, "levels_by_key": blocks.levels_by_region, "parts": True}
     if blocks.bytes is not None and blocks.bytes <= BROADCAST_BYTES:
-        pairs = grid_join(probe, "_fbox", layer, "_gbox", broadcast_indexed=True, **options)
+        pairs = grid_join(probe, "_fboxes", layer, "_gbox", broadcast_indexed=True, **options)
     else:
-        probe = probe.withColumn("_fkey", F.xxhash64("_fsrid", "geometry"))
-        layer = layer.withColumn("_bkey", F.xxhash64("_geom"))
-        pairs = late_shape_join(probe, "_fbox", ["source_tile", "feature_index", "_fkey"], layer, "_gbox", ["geoid", "block_source_file", "_bkey"], **options)
-        pairs = pairs.drop("_fkey", "_bkey")
-    return pairs.filter(polygons_intersect("_fgeom", "_geom")).drop("_fgeom", "_fbox", "_geom", "_gbox")
+        # Footprints are shuffled as WKB, and decoded again where they have met a block.
+        layer = layer.withColumn("_bkey", F.xxhash64("geoid", "block_source_file", "_geom"))
+        pairs = late_shape_join(probe.drop("_raw", "_fgeom"), "_fboxes", layer, "_gbox", "_bkey", **options).drop("_bkey")
+        shape = F.coalesce(*[F.when(F.col("region") == r, region_shape(r)) for r in regions])
+        pairs = pairs.withColumn("_raw", from_wkb("geometry")).withColumn("_fgeom", shape)
+    return pairs.filter(polygons_intersect("_fgeom", "_geom")).drop("_fgeom", "_fboxes", "_geom", "_gbox")
 
 
 def degrees_wkb() -> Column:

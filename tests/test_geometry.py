@@ -174,3 +174,12 @@ def test_grid_join_plan_has_no_nested_loop(spark):
     q = spark.createDataFrame([(1, (1.0, 1.0, 2.0, 2.0))], f"qid int, qbox {box}")
     plan = grid_join(q, "qbox", p, "pbox")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_parts_far_apart_meet_only_polygons_near_them(spark):
+    box = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
+    probe = spark.createDataFrame([(1, [(0.0, 0.0, 10.0, 10.0), (9000.0, 0.0, 9010.0, 10.0)])], f"qid int, qboxes array<{box}>")
+    near, between, other, around = (2.0, 2.0, 8.0, 8.0), (4000.0, 2.0, 4010.0, 8.0), (9002.0, 2.0, 9008.0, 8.0), (-5.0, -5.0, 9500.0, 50.0)
+    polygons = spark.createDataFrame(list(enumerate([near, between, other, around])), f"pid int, pbox {box}")
+    got = grid_join(probe, "qboxes", polygons, "pbox", parts=True).select("pid").collect()
+    assert sorted(r.pid for r in got) == [0, 2, 3]

@@ -39,6 +39,14 @@ def test_pairs_equal_brute_force(spark, sf001, blocks):
     assert sum(got.values()) > 0
 
 
+def test_shuffled_blocks_give_the_same_pairs(spark, sf001, blocks, monkeypatch):
+    fp = tables.footprints(spark, sf001)
+    twice = fp.union(fp.limit(200))
+    expected = bag(B.footprint_block_pairs(twice, blocks), KEY)
+    monkeypatch.setattr(B, "BROADCAST_BYTES", 0)
+    assert bag(B.footprint_block_pairs(twice, blocks), KEY) == expected
+
+
 def test_outcomes_cover_every_file(spark, sf001, blocks):
     fp = tables.footprints(spark, sf001)
     out = B.tile_outcomes(fp, blocks)

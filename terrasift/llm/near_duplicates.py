@@ -18,6 +18,9 @@ and the few pairs that are alike by chance fail on the full sets.
 
 Lists and blocks above ``BLOCK`` members are dealt out as pairs of parts.
 
+Tables with a row per document, digest or token are joined by ``merged``: their files are small beside their rows in
+memory, so Spark would collect and broadcast millions of them.
+
 Documents without words (null, empty or white-space texts) have an empty set and link with
 nothing. A text shorter than a shingle is one shingle. Rows that share an id are one document
 with the union of the rows' links.
@@ -84,12 +87,17 @@ def with_signatures(docs: DataFrame, doc_id: str, text: str, words: int) -> Data
     return docs.select(F.col(doc_id).alias("doc"), features(F.col(text)).alias("f")).select("doc", "f.*")
 
 
+def merged(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A sort-merge join, whatever the size of its sides: no side is collected by Spark's driver."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def in_parts(rows: DataFrame, key: str, item: Column) -> DataFrame:
     """Adds ``parts``, for groups of two or more: those above ``BLOCK`` rows are dealt out so that any two rows meet in some part."""
     sizes = rows.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / BLOCK).cast("int").alias("_n"))
     own = F.pmod(item, F.col("_n")).cast("int")
     parts = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda i: F.least(i, own) * F.col("_n") + F.greatest(i, own))
-    return rows.join(sizes, key).withColumn("parts", parts).drop("_n")
+    return merged(rows, sizes, key).withColumn("parts", parts).drop("_n")
 
 
 def posting_lists(sets: DataFrame) -> DataFrame:
@@ -97,8 +105,7 @@ def posting_lists(sets: DataFrame) -> DataFrame:
     tokens = sets.select("doc", F.posexplode("signature").alias("at", "value"))
     tokens = tokens.select("doc", F.xxhash64("at", "value").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1")
-    # Spark takes an array for one element, so it would broadcast millions of exploded rows as a small table.
-    ordered = tokens.join(shared.hint("merge"), "token").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("own"))
+    ordered = merged(tokens, shared, "token").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("own"))
     # Values that no other set has are the shortest lists: they count among those posted first.
     posted = F.size("own") - (MATCHES - 1)
     kept = ordered.where(posted > 0).select("doc", F.explode(F.slice("own", F.lit(1), posted)).alias("post"))
@@ -186,10 +193,10 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        large = merged(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         low = down.groupBy("a").agg(F.min("b").alias("m"))
-        small = down.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        small = merged(down, low, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = materialize(small.select("e.a", "e.b").where("a <> b").distinct(), run_folder(spark, label))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
@@ -208,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     equal = features.where("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     equal = materialize(equal, run_folder(spark, "shingle-sets"))
     posts = materialize(posting_lists(equal.select(F.col("first").alias("doc"), "signature")), run_folder(spark, "posting-lists"))
-    lists = in_parts(posts, "token", F.xxhash64("doc")).join(equal.select(F.col("first").alias("doc"), "sketch"), "doc")
+    lists = merged(in_parts(posts, "token", F.xxhash64("doc")), equal.select(F.col("first").alias("doc"), "sketch"), "doc")
     lists = lists.select("token", F.explode("parts").alias("part"), "doc", "sketch")
     lists = lists.repartition("token", "part").sortWithinPartitions("token", "part", "doc")
     pairs = materialize(lists.mapInPandas(chains, "a bigint, b bigint").distinct(), run_folder(spark, "chains"))
@@ -230,13 +237,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     texts = possible_matches(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), members, "doc")
-    wanted = texts.join(in_parts(members, "block", F.xxhash64("doc")), "doc")
+    wanted = merged(texts, in_parts(members, "block", F.xxhash64("doc")), "doc")
     sets = wanted.select("block", "parts", "doc", shingles("text").alias("shingles"))
     groups = sets.select("block", F.explode("parts").alias("part"), "doc", "shingles").repartition("block", "part").sortWithinPartitions("block", "part")
     near = materialize(groups.mapInPandas(links, "a bigint, b bigint"), run_folder(spark, "links"))
     labels = components(near).select(F.col("doc").alias("first"), "component")
-    firsts = equal.select("digest", "first").join(labels, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
-    found = features.join(firsts, "digest", "left")
+    firsts = merged(equal.select("digest", "first"), labels, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
+    found = merged(features, firsts, "digest", "left")
     component = F.coalesce("component", "doc")
     return found.select(F.col("doc").alias(doc_id), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc")).alias("kept"))
 

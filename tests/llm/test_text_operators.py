@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from terrasift.llm import chat_format, decontamination, hidden_markov, line_runs, main_text, near_duplicates, packing, personal_data, quality_rules, sentencepiece_codec
@@ -65,6 +66,15 @@ def test_exploded_signatures_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in posts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_table_of_documents_is_broadcast(spark):
+    """Small made-up texts: the optimizer would broadcast each side, as it would the small files of millions of rows."""
+    groups = near_duplicates.near_duplicate_groups(table(spark, [(i, prose(i % 3, 40)) for i in range(9)]), words=2)
+    assert {r["component_id"] for r in groups.collect()} == {0, 1, 2}
+    parts = near_duplicates.in_parts(spark.range(9).selectExpr("id % 3 AS block", "id AS doc"), "block", F.col("doc"))
+    for df in (groups, parts):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pieces_equal_the_library(odd):
     codec = sentencepiece_codec.PieceCodec(sentencepiece_codec.model_bytes())
     pick = random.Random(3)

@@ -381,9 +381,13 @@ def _blocks(spark: SparkSession, folder: str) -> sb.SchoolBlocks:
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs with the footprint's height, for the reports built on them."""
+    """The pairs with the footprint's height, for the reports built on them.
+
+    They are written once: a report may read them several times, and would match all footprints again each time.
+    """
     m = footprint_matches(tables.footprints(spark, folder), _blocks(spark, folder))
-    return m.select("building_id", "source_tile", "feature_index", "region", "geoid", "height")
+    pairs = m.select("building_id", "source_tile", "feature_index", "region", "geoid", "height")
+    return session.materialize(pairs, session.run_folder(spark, "footprint-pairs"))
 
 
 def footprint_block_pairs_job(spark: SparkSession, folder: str) -> DataFrame:

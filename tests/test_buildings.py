@@ -222,3 +222,11 @@ def test_sketches_within_their_error(spark, sf001, blocks):
         for q, value in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             ranks = [i for i, x in enumerate(h, 1) if x == value]
             assert ranks and min(abs(i - q * n) for i in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("job", [B.buildings_per_school_block_job])
+def test_reports_match_the_footprints_once(spark, sf001, job):
+    """The reports read written pairs several times: no shape is decoded in their own plans."""
+    report = job(spark, sf001)
+    assert report.count() > 0
+    assert "ArrowEvalPython" not in report._jdf.queryExecution().executedPlan().toString()

@@ -302,7 +302,8 @@ def buildings_per_school(school_pairs: DataFrame, us_kept: DataFrame, facility_p
     ca = facility_pairs.select(
         F.col("Index").alias("school_id"), F.lit("facility").alias("source"), F.lit(layers.CA).alias("region"), "geoid"
     )
-    placed = us.unionByName(ca).distinct()
+    # Read three times below, so the spatial joins behind it aren't repeated.
+    placed = session.materialize(us.unionByName(ca).distinct(), session.run_folder(pairs.sparkSession, "placed-schools"))
     per_school = placed.groupBy("school_id", "source").agg(
         F.count(F.lit(1)).alias("n_blocks"), F.min(F.struct("region", "geoid")).alias("_only")
     )

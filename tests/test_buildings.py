@@ -224,7 +224,7 @@ def test_sketches_within_their_error(spark, sf001, blocks):
             assert ranks and min(abs(i - q * n) for i in ranks) <= max(1, 0.01 * n)
 
 
-@pytest.mark.parametrize("job", [B.buildings_per_school_block_job])
+@pytest.mark.parametrize("job", [B.buildings_per_school_block_job, B.buildings_per_school_job])
 def test_reports_match_the_footprints_once(spark, sf001, job):
     """The reports read written pairs several times: no shape is decoded in their own plans."""
     report = job(spark, sf001)

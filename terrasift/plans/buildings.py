@@ -14,7 +14,8 @@ Plan shape, per job:
 1. The per-file status is one hash aggregation over the footprints (map-side combined, one
    row per file afterwards, so a tile holding a third of all rows is still split over tasks).
 2. The school-block layer is a materialised table with its grid levels measured.
-3. Each footprint is decoded once and exploded to one row per country with its shape in
+3. Footprints far from every school block are left out by their bytes alone (``operators.nearby``).
+   Each of the others is decoded once and exploded to one row per country with its shape in
    that country's system, then grid-joined on (region, level, cell) to the blocks; the
    exact test runs only on candidate pairs whose boxes overlap. When the blocks are too large to
    broadcast, only keys and boxes are shuffled by cell; shapes are attached to the candidate pairs.
@@ -22,6 +23,8 @@ Plan shape, per job:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +70,11 @@ def tile_status(footprints: DataFrame) -> DataFrame:
     return per_file.withColumn("error", error)
 
 
-def usable_footprints(footprints: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def usable_footprints(footprints: DataFrame, status: DataFrame | None = None, near: Callable | None = None) -> DataFrame:
     """Rows of usable files with non-null geometry: attributes, WKB, ``_fsrid`` and ``_raw``.
 
+    With ``near``, as in ``SchoolBlocks``, only those that may touch a school block, and the regions of these, ``_near``.
+
     ``status`` is ``tile_status`` of the same rows when it is already known. It is written
     first: one row per file, of measured size, is broadcast from the start, so the footprints
     aren't shuffled on their file.
@@ -79,7 +84,10 @@ def usable_footprints(footprints: DataFrame, status: DataFrame | None = None) ->
         status = session.materialize(tile_status(footprints), session.run_folder(spark, "tile-status"))
     ok = status.filter(F.col("error").isNull()).select("source_tile", F.col("srid").alias("_fsrid"))
     rows = footprints.filter(F.col("geometry").isNotNull()).join(ok, "source_tile")
-    return rows.select(*FOOTPRINT_ATTRIBUTES, "geometry", "_fsrid", from_wkb("geometry").alias("_raw")).filter(
+    extra = []
+    if near is not None:
+        rows, extra = rows.withColumn("_near", near("geometry", "_fsrid")).filter(F.size("_near") > 0), ["_near"]
+    return rows.select(*FOOTPRINT_ATTRIBUTES, "geometry", "_fsrid", *extra, from_wkb("geometry").alias("_raw")).filter(
         F.col("_raw").isNotNull()
     )
 
@@ -90,6 +98,7 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
     With ``tiles`` (per region, the tile keys its school blocks touch, with a margin), a
     footprint is kept for a region only when one of the 5-degree tiles its degree box
     touches is among them, so most footprints go to one country's join instead of both.
+    Footprints that come with their regions, ``_near``, are kept for these.
     """
     from terrasift.functions import tiles as T
 
@@ -99,7 +108,9 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
     def near(r: str) -> Column:
         return F.exists("_cover", lambda key: key.isin(*tiles[r]))
 
-    if tiles is None:
+    if "_near" in fp.columns:
+        options = F.array_compact(F.array(*[F.when(F.array_contains("_near", r), option(r)) for r in regions]))
+    elif tiles is None:
         options = F.array(*[option(r) for r in regions])
     else:
         regions = [r for r in regions if tiles.get(r)]
@@ -112,7 +123,7 @@ def _per_region(fp: DataFrame, regions: list[str], tiles: dict[str, list[int]] |
         # The projection is evaluated only for a kept region.
         options = F.array_compact(F.array(*[F.when(near(r), option(r)) for r in regions]))
     exploded = fp.select("*", F.explode(options).alias("_r"))
-    out = exploded.select("*", F.col("_r.region").alias("region"), F.col("_r.g").alias("_fgeom")).drop("_r", "_dbox", "_cover")
+    out = exploded.select("*", F.col("_r.region").alias("region"), F.col("_r.g").alias("_fgeom")).drop("_r", "_dbox", "_cover", "_near")
     return out.withColumn("_fbox", G.bounds("_fgeom"))
 
 
@@ -131,7 +142,7 @@ def footprint_matches(footprints: DataFrame, blocks: sb.SchoolBlocks, status: Da
         "region", "geoid", F.col("source_file").alias("block_source_file"), "_geom", "_gbox"
     )
     regions = sorted(blocks.rows) if blocks.rows else [layers.US, layers.CA]
-    probe = _per_region(usable_footprints(footprints, status), regions, blocks.tiles)
+    probe = _per_region(usable_footprints(footprints, status, blocks.near), regions, blocks.tiles)
     probe = probe.withColumn("_fboxes", G.part_bounds("_fgeom")).drop("_fbox")
     options = {"keys": ["region"], "levels": blocks.levels, "levels_by_key": blocks.levels_by_region, "parts": True}
     if blocks.bytes is not None and blocks.bytes <= BROADCAST_BYTES:

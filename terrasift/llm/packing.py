@@ -85,13 +85,14 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row_length
 
     def packed(pieces: list[tuple[object, int, np.ndarray]], kind: np.dtype, out: pa.Schema) -> pa.RecordBatch:
         columns: dict[str, list] = {name: [] for name in out.names}
+        steps = np.arange(row_length, dtype=kind)
         for row in best_fit_decreasing(np.array([len(ids) for _, _, ids in pieces]), row_length):
             parts = [pieces[i][2] for i in row]
             ends = np.cumsum([0, *map(len, parts)])
             line = np.full(row_length, pad_id, dtype=kind)
             line[: ends[-1]] = np.concatenate(parts)
             places = np.zeros(row_length, dtype=kind)
-            places[: ends[-1]] = np.concatenate([np.arange(len(p)) for p in parts])
+            places[: ends[-1]] = np.concatenate([steps[: len(p)] for p in parts])
             columns["token_ids"].append(line.tobytes())
             columns["cumulative_lengths"].append(ends.tolist())
             columns["position_ids"].append(places.tobytes())
@@ -112,7 +113,8 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row_length
                 ]
             )
             for doc, content in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.array(own.encode(content.as_py() or "", add_eos=True), dtype=kind)
+                encoded = own.encode(content.as_py() or "", add_eos=True)
+                ids = np.fromiter(encoded, kind, len(encoded))
                 pieces += [(doc.as_py(), k, ids[at : at + row_length]) for k, at in enumerate(range(0, len(ids), row_length))]
                 held += len(ids)
                 if held >= TOKENS_AT_ONCE:

@@ -24,7 +24,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from terrasift.functions import crs
+from terrasift.functions.crs import NAD83, PROJECTIONS, WGS84, Albers, LambertConformal, UnsupportedCRS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,12 +42,12 @@ _GEOGCS_WGS84 = (
 
 def srs_definition(srid: int) -> tuple[str, str]:
     """(name, WKT) of a supported system, written from the parameters the projections use."""
-    if srid == crs.WGS84:
+    if srid == WGS84:
         return "WGS 84", _GEOGCS_WGS84[:-1] + ',AUTHORITY["EPSG","4326"]]'
-    if srid == crs.NAD83:
+    if srid == NAD83:
         return "NAD83", _GEOGCS_NAD83[:-1] + ',AUTHORITY["EPSG","4269"]]'
-    p = crs.PROJECTIONS.get(srid)
-    if isinstance(p, crs.Albers):
+    p = PROJECTIONS.get(srid)
+    if isinstance(p, Albers):
         name = "NAD83 / Conus Albers"
         params = [
             ("latitude_of_center", p.lat0),
@@ -58,7 +58,7 @@ def srs_definition(srid: int) -> tuple[str, str]:
             ("false_northing", p.y0),
         ]
         method = "Albers_Conic_Equal_Area"
-    elif isinstance(p, crs.LambertConformal):
+    elif isinstance(p, LambertConformal):
         name = "NAD83 / Statistics Canada Lambert"
         params = [
             ("standard_parallel_1", p.lat1),
@@ -70,7 +70,7 @@ def srs_definition(srid: int) -> tuple[str, str]:
         ]
         method = "Lambert_Conformal_Conic_2SP"
     else:
-        raise crs.UnsupportedCRS(f"no GeoPackage definition for EPSG:{srid}")
+        raise UnsupportedCRS(f"no GeoPackage definition for EPSG:{srid}")
     body = ",".join(f'PARAMETER["{k}",{v!r}]' for k, v in params)
     wkt = f'PROJCS["{name}",{_GEOGCS_NAD83},PROJECTION["{method}"],{body},UNIT["metre",1],AUTHORITY["EPSG","{srid}"]]'
     return name, wkt
@@ -115,7 +115,7 @@ def _create(con: sqlite3.Connection, layer: str, columns: list[tuple[str, str]],
             ("Undefined geographic SRS", 0, "NONE", 0, "undefined", None),
             (name, srid, "EPSG", srid, wkt, None),
         ]
-        + ([] if srid == crs.WGS84 else [("WGS 84", crs.WGS84, "EPSG", crs.WGS84, srs_definition(crs.WGS84)[1], None)]),
+        + ([] if srid == WGS84 else [("WGS 84", WGS84, "EPSG", WGS84, srs_definition(WGS84)[1], None)]),
     )
     con.execute(
         "CREATE TABLE gpkg_contents (table_name TEXT NOT NULL PRIMARY KEY, data_type TEXT NOT NULL,"
